@@ -1,0 +1,87 @@
+"""Bounded-memory heavy hitters: a mergeable space-saving summary.
+
+Each task keeps at most ``m`` counters per group (here a day) while it reads
+its partition: a monitored shop adds its weight, a new shop takes a free
+counter or replaces the smallest one and inherits its count. A task's counter
+overestimates a shop's true count in that task by at most the task's smallest
+counter, which is at most (rows of the task) / m. Summaries are merged with
+a group-by: a shop's estimate is the sum of its counters plus the smallest
+counter of every task that did not monitor it. So true <= estimate <= true +
+total / m, for any data order and any partitioning.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+
+class SpaceSaving:
+    """Weighted space-saving counters with at most ``m`` entries."""
+
+    def __init__(self, m: int):
+        self.m = m
+        self.counts: dict[str, int] = {}
+
+    def add(self, item: str, weight: int) -> None:
+        if item in self.counts:
+            self.counts[item] += weight
+        elif len(self.counts) < self.m:
+            self.counts[item] = weight
+        else:
+            victim = min(self.counts, key=self.counts.__getitem__)
+            floor = self.counts.pop(victim)
+            self.counts[item] = floor + weight
+
+    @property
+    def floor(self) -> int:
+        """Largest possible count of an unmonitored item in this summary."""
+        return min(self.counts.values()) if len(self.counts) >= self.m else 0
+
+
+SUMMARY_SCHEMA = StructType([
+    StructField("grp", StringType()),
+    StructField("item", StringType()),
+    StructField("count", LongType()),
+    StructField("floor", LongType()),
+])
+
+
+def partial_summaries(df: DataFrame, group: str, item: str, m: int) -> DataFrame:
+    """One space-saving summary per (task, group): rows (grp, item, count, floor),
+    plus an item-less row carrying the floor for groups whose floor is positive."""
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summaries: dict[str, SpaceSaving] = {}
+        for pdf in batches:
+            # Combine equal (group, item) rows of the batch first; the sketch
+            # then sees one weighted update per distinct pair.
+            agg = pdf.groupby(["g", "i"], dropna=False, sort=False).size()
+            for (g, i), w in agg.items():
+                summaries.setdefault(g, SpaceSaving(m)).add(i, int(w))
+        rows = []
+        for g, s in summaries.items():
+            fl = s.floor
+            rows.extend((g, i, c, fl) for i, c in s.counts.items())
+            rows.append((g, None, 0, fl))
+        yield pd.DataFrame(rows, columns=["grp", "item", "count", "floor"])
+
+    return df.select(F.col(group).alias("g"), F.col(item).alias("i")).mapInPandas(summarise, SUMMARY_SCHEMA)
+
+
+def heavy_hitters(df: DataFrame, group: str, item: str, m: int) -> DataFrame:
+    """(group, item, est) with true <= est <= true + rows_of_group / m."""
+    parts = partial_summaries(df, group, item, m)
+    floors = parts.where(F.col("item").isNull()).groupBy("grp").agg(F.sum("floor").alias("_total_floor"))
+    items = parts.where(F.col("item").isNotNull()).groupBy("grp", "item").agg(
+        F.sum(F.col("count") - F.col("floor")).alias("_over")
+    )
+    floors = floors.withColumnRenamed("grp", "_g")
+    return items.join(floors, items["grp"].eqNullSafe(floors["_g"])).select(
+        F.col("grp").alias(group), F.col("item").alias(item),
+        (F.col("_over") + F.col("_total_floor")).cast("long").alias("est"),
+    )
