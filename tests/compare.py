@@ -61,3 +61,8 @@ def assert_same(df, source: str, sql: str):
     missing = list((cw - cg).items())[:5]
     extra = list((cg - cw).items())[:5]
     assert cg == cw, f"rows {len(got)} vs oracle {len(want)}; missing {missing}; extra {extra}"
+
+
+def rows_equal(a, b) -> bool:
+    """Two DataFrames hold the same multiset of rows."""
+    return Counter(spark_rows(a)) == Counter(spark_rows(b))
