@@ -165,12 +165,17 @@ def exposure_rate_all_shops(log: DataFrame, shops: DataFrame, codes: DataFrame)
         .join(F.broadcast(hier), "small")
     )
     cell = ["local_day", "middle_cd", "category_id"]
-    candidates = reqs.groupBy(*cell).agg(F.count(F.lit(1)).alias("candidates"))
-    shown = (
-        elements.shop_hits(reqs, *cell, ids=elements.json_shop_ids(F.col("resultshops")))
+    # One pass over the requests: each row counts once under a null shop (its
+    # cell's candidates) and once under every distinct shop its list shows.
+    ids = F.array_distinct(F.filter(elements.json_shop_ids(F.col("resultshops")), lambda x: x.isNotNull()))
+    marks = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(ids, F.array().cast("array<string>")))
+    per_cell = (
+        reqs.select(*cell, F.explode(marks).alias("shop_id"))
         .groupBy(*cell, "shop_id")
-        .agg(F.count(F.lit(1)).alias("shown"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    candidates = per_cell.where(F.col("shop_id").isNull()).select(*cell, F.col("n").alias("candidates"))
+    shown = per_cell.where(F.col("shop_id").isNotNull()).select(*cell, "shop_id", F.col("n").alias("shown"))
     listable = dimensions.active_shops(shops, codes).select(
         "shop_no", F.col("rgn2_cd").alias("middle_cd"), "category_id"
     )

@@ -7,14 +7,15 @@ day as a grouping key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from listinglens import config
 from listinglens.functions.labels import relabel
-from listinglens.functions.timefmt import bucket, local_day, local_time, shift_day
+from listinglens.functions.timefmt import bucket, local_time
 from listinglens.operators import filters, peaks
+from listinglens.operators.topk import top_k
 from listinglens.plans import defaults
 from listinglens.session import output_dir
 from listinglens.sources.sinks import read_partitioned, write_partitioned
@@ -138,12 +139,8 @@ def peak_seconds_top(log: DataFrame, top: int = 10) -> DataFrame:
         .groupBy("log_dt", bucket(F.col("log_date"), "second").alias("second"))
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    w = Window.partitionBy("log_dt").orderBy(F.col("cnt").desc(), F.col("second").asc())
-    return (
-        per_second.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= top)
-        .select("log_dt", F.col("rank").cast("int").alias("rank"), "second", "cnt")
-    )
+    ranked = top_k(per_second, ["log_dt"], [F.col("cnt").desc(), F.col("second").asc()], top, ["second"])
+    return ranked.select("log_dt", "rank", "second", "cnt")
 
 
 def run_peak_seconds_top(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
