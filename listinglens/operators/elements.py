@@ -44,23 +44,24 @@ def json_shop_ids(resultshops: Column) -> Column:
 
 
 def shop_hits(log: DataFrame, *keep: str, ids: Column | None = None) -> DataFrame:
-    """One row per (log row, distinct shop id in its list): hits (positions holding
-    the shop), best (smallest position) and pos_sum (sum of those positions).
+    """One row per displayed position with a non-null shop id: (keep..., shop_id,
+    hits=1, best=position, pos_sum=position, first) where ``first`` marks the
+    shop's first position in its list.
 
-    Evaluated inside each row with array functions (lists are short), so
-    "requests holding the shop" needs neither a row id nor a shuffle.
+    Summing ``hits`` and ``pos_sum``, taking the min of ``best`` and counting
+    ``first`` per key gives impressions, position statistics and the number of
+    requests holding the shop, without a row id or a per-row shuffle.
     """
     ids = shop_ids(F.col("resultshops")) if ids is None else ids
     staged = log.select(*keep, ids.alias("_ids"))
-    indexed = F.transform(F.col("_ids"), lambda x, i: F.struct(x.alias("id"), (i + 1).alias("pos")))
-    per_shop = staged.select(
-        *keep, indexed.alias("_ix"),
-        F.explode(F.array_distinct(F.filter(F.col("_ids"), lambda x: x.isNotNull()))).alias("shop_id"),
+    items = staged.select(*keep, "_ids", F.posexplode("_ids").alias("_p", "shop_id")).where(
+        F.col("shop_id").isNotNull()
     )
-    matches = F.filter(F.col("_ix"), lambda s: s["id"] == F.col("shop_id"))
-    return per_shop.select(
+    pos = (F.col("_p") + 1).cast("int")
+    return items.select(
         *keep, "shop_id",
-        F.size(matches).cast("long").alias("hits"),
-        F.array_min(F.transform(matches, lambda s: s["pos"])).cast("int").alias("best"),
-        F.aggregate(matches, F.lit(0).cast("long"), lambda acc, s: acc + s["pos"]).alias("pos_sum"),
+        F.lit(1).cast("long").alias("hits"),
+        pos.alias("best"),
+        pos.cast("long").alias("pos_sum"),
+        (F.array_position(F.col("_ids"), F.col("shop_id")) == pos).alias("first"),
     )

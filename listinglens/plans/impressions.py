@@ -42,7 +42,7 @@ def shop_daily_impressions(log: DataFrame) -> DataFrame:
 def shop_day_summary(hits: DataFrame) -> DataFrame:
     return hits.groupBy("local_day", "shop_id").agg(
         F.sum("hits").alias("impressions"),
-        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("first")).alias("requests"),
         F.min("best").cast("int").alias("best_position"),
         (F.sum("pos_sum") / F.sum("hits")).alias("avg_position"),
     )

@@ -20,7 +20,22 @@ def table_path(source: str, name: str, suffix: str = ".parquet") -> str:
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The request log with its declared schema (partition columns not inferred)."""
-    return spark.read.schema(schemas.REQUEST_LOG).parquet(path)
+    return spread(spark.read.schema(schemas.REQUEST_LOG).parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan with fewer input splits than the cluster has cores a
+    round-robin repartition to that many.
+
+    A small log (a single Parquet row group) is otherwise read, parsed and
+    judged by one task. A large log has far more splits than cores, so this is
+    a no-op there. Filters and column pruning still reach the scan, since
+    Catalyst pushes them below a repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_codes(spark: SparkSession, path: str) -> DataFrame:
