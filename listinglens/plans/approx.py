@@ -33,7 +33,7 @@ def approx_distinct_shops_daily(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def run_approx_distinct_shops_daily(spark: SparkSession, source: str) -> DataFrame:
-    return approx_distinct_shops_daily(Tables.at(spark, source).log)
+    return approx_distinct_shops_daily(Tables.at(spark, source).spread_log)
 
 
 def approx_distinct_requests(log: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -45,7 +45,7 @@ def approx_distinct_requests(log: DataFrame, rsd: float = 0.005) -> DataFrame:
 
 
 def run_approx_distinct_requests(spark: SparkSession, source: str) -> DataFrame:
-    return approx_distinct_requests(Tables.at(spark, source).log)
+    return approx_distinct_requests(Tables.at(spark, source).spread_log)
 
 
 def approx_second_load_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -65,7 +65,7 @@ def approx_second_load_quantiles(log: DataFrame, accuracy: int = 10_000) -> Data
 
 
 def run_approx_second_load_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    return approx_second_load_quantiles(Tables.at(spark, source).log)
+    return approx_second_load_quantiles(Tables.at(spark, source).spread_log)
 
 
 def approx_top_shops(log: DataFrame, top: int = 20, error: float = 0.01) -> DataFrame:
@@ -78,4 +78,4 @@ def approx_top_shops(log: DataFrame, top: int = 20, error: float = 0.01) -> Data
 
 
 def run_approx_top_shops(spark: SparkSession, source: str) -> DataFrame:
-    return approx_top_shops(Tables.at(spark, source).log)
+    return approx_top_shops(Tables.at(spark, source).spread_log)

@@ -49,7 +49,7 @@ def shop_day_summary(hits: DataFrame) -> DataFrame:
 
 
 def run_shop_daily_impressions(spark: SparkSession, source: str) -> DataFrame:
-    return shop_daily_impressions(Tables.at(spark, source).log)
+    return shop_daily_impressions(Tables.at(spark, source).spread_log)
 
 
 def shop_position_histogram(log: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def shop_position_histogram(log: DataFrame) -> DataFrame:
 
 
 def run_shop_position_histogram(spark: SparkSession, source: str) -> DataFrame:
-    return shop_position_histogram(Tables.at(spark, source).log)
+    return shop_position_histogram(Tables.at(spark, source).spread_log)
 
 
 def ad_kind_mix(log: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def ad_kind_mix(log: DataFrame) -> DataFrame:
 
 
 def run_ad_kind_mix(spark: SparkSession, source: str) -> DataFrame:
-    return ad_kind_mix(Tables.at(spark, source).log)
+    return ad_kind_mix(Tables.at(spark, source).spread_log)
 
 
 # ---------------------------------------------------------------- districts
@@ -121,7 +121,7 @@ def shop_share_of_voice(log: DataFrame, codes: DataFrame) -> DataFrame:
 
 def run_shop_share_of_voice(spark: SparkSession, source: str) -> DataFrame:
     t = Tables.at(spark, source)
-    return shop_share_of_voice(t.log, t.codes)
+    return shop_share_of_voice(t.spread_log, t.codes)
 
 
 def top_shops_by_district(log: DataFrame, codes: DataFrame, top: int = 10) -> DataFrame:
@@ -138,7 +138,7 @@ def top_shops_by_district(log: DataFrame, codes: DataFrame, top: int = 10) -> Da
 
 def run_top_shops_by_district(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
     t = Tables.at(spark, source)
-    return top_shops_by_district(t.log, t.codes, top)
+    return top_shops_by_district(t.spread_log, t.codes, top)
 
 
 # ---------------------------------------------------------------- exposure rate of every shop
@@ -201,7 +201,7 @@ def exposure_rate_all_shops(log: DataFrame, shops: DataFrame, codes: DataFrame)
 
 def run_exposure_rate_all_shops(spark: SparkSession, source: str) -> DataFrame:
     t = Tables.at(spark, source)
-    return exposure_rate_all_shops(t.log, t.shops, t.codes)
+    return exposure_rate_all_shops(t.spread_log, t.shops, t.codes)
 
 
 # ---------------------------------------------------------------- co-exposure
@@ -230,7 +230,7 @@ def co_exposure_pairs(log: DataFrame, min_together: int = 10) -> DataFrame:
 
 
 def run_co_exposure_pairs(spark: SparkSession, source: str, min_together: int = 10) -> DataFrame:
-    return co_exposure_pairs(Tables.at(spark, source).log, min_together)
+    return co_exposure_pairs(Tables.at(spark, source).spread_log, min_together)
 
 
 def _id_order(col):
@@ -249,7 +249,7 @@ def competitor_groups(log: DataFrame, min_together: int = 50) -> DataFrame:
 
 
 def run_competitor_groups(spark: SparkSession, source: str, min_together: int = 50) -> DataFrame:
-    return competitor_groups(Tables.at(spark, source).log, min_together)
+    return competitor_groups(Tables.at(spark, source).spread_log, min_together)
 
 
 # ---------------------------------------------------------------- search keywords
@@ -271,4 +271,4 @@ def search_keywords_top(log: DataFrame, top: int = 20) -> DataFrame:
 
 
 def run_search_keywords_top(spark: SparkSession, source: str, top: int = 20) -> DataFrame:
-    return search_keywords_top(Tables.at(spark, source).log, top)
+    return search_keywords_top(Tables.at(spark, source).spread_log, top)

@@ -92,7 +92,7 @@ def hourly_demand_forecast(log: DataFrame, codes: DataFrame, history_weeks: int
 
 def run_hourly_demand_forecast(spark: SparkSession, source: str, history_weeks: int = 3) -> DataFrame:
     t = Tables.at(spark, source)
-    return hourly_demand_forecast(t.log, t.codes, history_weeks)
+    return hourly_demand_forecast(t.spread_log, t.codes, history_weeks)
 
 
 # ---------------------------------------------------------------- minute anomalies
@@ -140,7 +140,7 @@ def traffic_anomalies(log: DataFrame, threshold: float = 4.0, min_count: int = 3
 
 
 def run_traffic_anomalies(spark: SparkSession, source: str) -> DataFrame:
-    return traffic_anomalies(Tables.at(spark, source).log)
+    return traffic_anomalies(Tables.at(spark, source).spread_log)
 
 
 # ---------------------------------------------------------------- list position model
@@ -206,4 +206,4 @@ def position_model_from_features(data: DataFrame, seed: int = 7) -> DataFrame:
 
 
 def run_exposure_position_model(spark: SparkSession, source: str) -> DataFrame:
-    return exposure_position_model(Tables.at(spark, source).log)
+    return exposure_position_model(Tables.at(spark, source).spread_log)

@@ -174,7 +174,7 @@ def run_exposure_audit_batch(spark: SparkSession, source: str, out_dir: str | No
     """Store the rows per ticket (a rerun replaces those tickets) and return them."""
     t = Tables.at(spark, source)
     path = output_dir(spark, source, "exposure_audit_batch", out_dir)
-    rows = exposure_audit_batch(t.tickets, t.log, t.shops, t.codes)
+    rows = exposure_audit_batch(t.tickets, t.spread_log, t.shops, t.codes)
     write_partitioned(rows, path, ["ticket_id"])
     ids = cleaned_tickets(t.tickets).where(F.col("valid") & (F.col("report_kind") == "shown")).select("ticket_id")
     stored = read_partitioned(spark, path, AUDIT_SCHEMA).join(F.broadcast(ids), "ticket_id", "left_semi")
@@ -203,4 +203,4 @@ def ticket_exposure_summary(tickets: DataFrame, audit_rows: DataFrame) -> DataFr
 
 def run_ticket_exposure_summary(spark: SparkSession, source: str) -> DataFrame:
     t = Tables.at(spark, source)
-    return ticket_exposure_summary(t.tickets, exposure_audit_batch(t.tickets, t.log, t.shops, t.codes))
+    return ticket_exposure_summary(t.tickets, exposure_audit_batch(t.tickets, t.spread_log, t.shops, t.codes))

@@ -20,7 +20,7 @@ def table_path(source: str, name: str, suffix: str = ".parquet") -> str:
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The request log with its declared schema (partition columns not inferred)."""
-    return spread(spark.read.schema(schemas.REQUEST_LOG).parquet(path))
+    return spark.read.schema(schemas.REQUEST_LOG).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -68,6 +68,12 @@ class Tables:
     def log(self) -> DataFrame:
         return read_log(self.spark, self.path("request_log"))
 
+    @property
+    def spread_log(self) -> DataFrame:
+        """The log for jobs that parse every body or result element: spread over
+        the cores when the input has fewer splits than that (see ``spread``)."""
+        return spread(self.log)
+
     @property
     def codes(self) -> DataFrame:
         return read_codes(self.spark, self.path("codes"))
