@@ -14,11 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions of ``path`` that ``df`` holds rows for."""
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], cluster: bool = True) -> None:
+    """Replace the partitions of ``path`` that ``df`` holds rows for.
+
+    ``cluster`` gathers each partition's rows into one task first, giving one
+    file per partition; use it for reports, whose partitions are small. Large
+    tables (the log itself) are written without it, each task writing its own
+    files, so no partition ever funnels through a single task.
+    """
+    if cluster:
+        df = df.repartition(*partition_by)
     (
-        df.repartition(*partition_by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

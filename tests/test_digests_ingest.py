@@ -53,7 +53,7 @@ def test_nightly_reports_counts(spark, odd, out_dir):
 
 def test_load_splits_every_row(spark, odd, out_dir):
     good = ingest.load_request_log(spark, odd, out_dir=out_dir)
-    bad = ingest.read_quarantine(spark, f"{out_dir}/quarantine")
+    bad = ingest.read_quarantine_of_load(spark, out_dir)
     total = spark.read.parquet(f"{odd}/request_log.parquet").count()
     n_good = good.count()
     assert n_good + bad.count() == total
@@ -62,5 +62,5 @@ def test_load_splits_every_row(spark, odd, out_dir):
     # Reloading one partition replaces it and duplicates nothing.
     one = good.select("log_dt", "log_hour").first()
     ingest.load_request_log(spark, odd, out_dir=out_dir, partitions=[(one.log_dt, one.log_hour)])
-    again = spark.read.schema(ingest.GOOD_SCHEMA).parquet(f"{out_dir}/good").count()
+    again = spark.read.schema(ingest.ROWS_SCHEMA).parquet(f"{out_dir}/rows").where("status = 'good'").count()
     assert again == n_good
