@@ -37,9 +37,14 @@ def _tag(source: str) -> str:
     return f"{tail}-{digest}"
 
 
+# Version of the stored layouts (tables and stream state) kept under the shared
+# folder; raised when a layout changes, so old state is never resumed by new code.
+LAYOUT_VERSION = "1"
+
+
 def output_dir(spark: SparkSession, source: str, job: str, out_dir: str | None = None) -> str:
     """Folder for a job's stored tables: ``out_dir`` when given, else one per source
     under the shared checkpoint folder."""
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{checkpoint_root(spark)}/listinglens/{_tag(source)}/{job}"
+    return f"{checkpoint_root(spark)}/listinglens-v{LAYOUT_VERSION}/{_tag(source)}/{job}"
