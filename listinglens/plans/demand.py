@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens import config
-from listinglens.functions.extract import regex_id
+from listinglens.functions.extract import parse_request, regex_id
 from listinglens.functions.labels import relabel
 from listinglens.operators import dimensions, filters
 from listinglens.plans import defaults
@@ -66,32 +66,42 @@ def courier_listing(log: DataFrame) -> DataFrame:
     return filters.traffic(log, service=config.COURIER_SERVICE, include=[config.COURIER_LISTING_LOGTYPE])
 
 
-def with_regex_keys(log: DataFrame) -> DataFrame:
-    return log.select(
-        "log_dt",
-        regex_id(F.col("request"), config.SMALL_REGION_KEY).alias("small"),
-        regex_id(F.col("request"), config.CATEGORY_KEY).alias("cat"),
-    )
+def with_regex_keys(log: DataFrame, extract: str = "regex") -> DataFrame:
+    """Region and category keys of each request.
+
+    ``extract='regex'`` is the legacy pattern reading the reports were built on
+    (a blank or quote after the colon makes the key match nothing);
+    ``extract='json'`` reads the body as JSON and tolerates both.
+    """
+    if extract == "json":
+        body = parse_request(F.col("request"))
+        small, cat = body.getField(config.SMALL_REGION_KEY), body.getField(config.CATEGORY_KEY)
+    elif extract == "regex":
+        small = regex_id(F.col("request"), config.SMALL_REGION_KEY)
+        cat = regex_id(F.col("request"), config.CATEGORY_KEY)
+    else:
+        raise ValueError(f"extract must be 'regex' or 'json', not {extract!r}")
+    return log.select("log_dt", small.alias("small"), cat.alias("cat"))
 
 
 # ---------------------------------------------------------------- by province
 
-def province_counts(rows: DataFrame, codes: DataFrame, keys=("log_dt",)) -> DataFrame:
+def province_counts(rows: DataFrame, codes: DataFrame, keys=("log_dt",), extract: str = "regex") -> DataFrame:
     prov = F.broadcast(dimensions.region_to_province(codes))
-    joined = with_regex_keys(rows).join(prov, F.col("small") == prov["small_cd"])
+    joined = with_regex_keys(rows, extract).join(prov, F.col("small") == prov["small_cd"])
     return joined.groupBy(F.col("large_nm").alias("province"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def province_trend(log: DataFrame, codes: DataFrame, as_of: str,
-                   lookback: int = defaults.SHORT_LOOKBACK) -> DataFrame:
+                   lookback: int = defaults.SHORT_LOOKBACK, extract: str = "regex") -> DataFrame:
     rows = filters.lookback(main_non_search(log), as_of, lookback)
-    out = province_counts(rows, codes).select("province", "log_dt", "cnt")
+    out = province_counts(rows, codes, extract=extract).select("province", "log_dt", "cnt")
     return _order_trend(out, F.col("province").asc_nulls_last())
 
 
-def province_day(log: DataFrame, codes: DataFrame, day: str) -> DataFrame:
+def province_day(log: DataFrame, codes: DataFrame, day: str, extract: str = "regex") -> DataFrame:
     rows = filters.partition_day(main_non_search(log), day, hours=False)
-    return province_counts(rows, codes, keys=()).orderBy(F.col("cnt").desc())
+    return province_counts(rows, codes, keys=(), extract=extract).orderBy(F.col("cnt").desc())
 
 
 def run_province_trend(spark: SparkSession, source: str, as_of: str = defaults.AS_OF,
@@ -107,24 +117,24 @@ def run_province_day(spark: SparkSession, source: str, day: str = defaults.DAY)
 
 # ---------------------------------------------------------------- by district
 
-def district_counts(rows: DataFrame, codes: DataFrame, keys=("log_dt",)) -> DataFrame:
+def district_counts(rows: DataFrame, codes: DataFrame, keys=("log_dt",), extract: str = "regex") -> DataFrame:
     """Courier listing rows per district name; a null name counts 0."""
     dist = F.broadcast(dimensions.region_to_district(codes))
-    joined = with_regex_keys(rows).join(dist, F.col("small") == dist["small_cd"])
+    joined = with_regex_keys(rows, extract).join(dist, F.col("small") == dist["small_cd"])
     return joined.groupBy(*keys, F.col("middle_nm").alias("district")).agg(
         F.count("middle_nm").alias("cnt")
     )
 
 
 def district_trend(log: DataFrame, codes: DataFrame, as_of: str,
-                   lookback: int = defaults.LONG_LOOKBACK) -> DataFrame:
+                   lookback: int = defaults.LONG_LOOKBACK, extract: str = "regex") -> DataFrame:
     rows = filters.lookback(courier_listing(log), as_of, lookback)
-    return _order_trend(district_counts(rows, codes), F.col("district").asc_nulls_last())
+    return _order_trend(district_counts(rows, codes, extract=extract), F.col("district").asc_nulls_last())
 
 
-def district_day(log: DataFrame, codes: DataFrame, day: str) -> DataFrame:
+def district_day(log: DataFrame, codes: DataFrame, day: str, extract: str = "regex") -> DataFrame:
     rows = filters.partition_day(courier_listing(log), day, hours=False)
-    return district_counts(rows, codes, keys=()).orderBy(
+    return district_counts(rows, codes, keys=(), extract=extract).orderBy(
         F.col("cnt").desc(), F.col("district").asc_nulls_last()
     )
 
@@ -155,9 +165,9 @@ def category_counts(keyed: DataFrame, codes: DataFrame, keys) -> DataFrame:
 
 
 def category_trend(log: DataFrame, codes: DataFrame, as_of: str,
-                   lookback: int = defaults.LONG_LOOKBACK) -> DataFrame:
+                   lookback: int = defaults.LONG_LOOKBACK, extract: str = "regex") -> DataFrame:
     rows = filters.lookback(main_non_search(log), as_of, lookback)
-    return _order_trend(category_counts(with_regex_keys(rows), codes, ["log_dt"]))
+    return _order_trend(category_counts(with_regex_keys(rows, extract), codes, ["log_dt"]))
 
 
 def province_category_trend(log: DataFrame, codes: DataFrame, as_of: str,

@@ -43,3 +43,11 @@ def test_strict_hierarchy_is_subset_of_loose(spark, odd):
     strict = set(codes.run_region_hierarchy(spark, odd, strict=True).collect())
     loose = set(codes.run_region_hierarchy(spark, odd, strict=False).collect())
     assert strict <= loose
+
+
+def test_json_extraction_is_a_superset_on_tolerant_bodies(spark, odd):
+    from listinglens.sources.tables import Tables
+    t = Tables.at(spark, odd)
+    rx = demand.category_trend(t.log, t.codes, "2025-06-22").groupBy().sum("cnt").first()[0]
+    js = demand.category_trend(t.log, t.codes, "2025-06-22", extract="json").groupBy().sum("cnt").first()[0]
+    assert js >= rx
