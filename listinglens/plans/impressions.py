@@ -14,7 +14,7 @@ from listinglens import config
 from listinglens.functions.extract import element_shop_id, parse_element, parse_request
 from listinglens.functions.ids import id_less, id_sort_keys, numeric_id
 from listinglens.functions.keywords import json_string_field, keyword
-from listinglens.functions.timefmt import local_day
+from listinglens.functions.timefmt import local_day, local_time
 from listinglens.operators import dimensions, elements, graph
 from listinglens.operators.topk import top_k
 from listinglens.sources.tables import Tables
@@ -143,13 +143,21 @@ def run_top_shops_by_district(spark: SparkSession, source: str, top: int = 10) -
 
 # ---------------------------------------------------------------- exposure rate of every shop
 
-def exposure_rate_all_shops(log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
-    """Per listable shop and local day: candidate requests, how many showed it, the rate.
+def exposure_rate_all_shops(log: DataFrame, shops: DataFrame, codes: DataFrame, by: str = "day") -> DataFrame:
+    """Per listable shop and local day (``by='day'``) or local hour of day
+    (``by='hour'``): candidate requests, how many showed it, the rate.
 
-    Requests are counted per (day, district, category) cell and per
+    Requests are counted per (time, district, category) cell and per
     (cell, shown shop) before meeting the shops, so a busy cell with many shops
     never multiplies requests by shops.
     """
+    if by == "day":
+        when_col = local_day(F.col("log_date")).alias("local_day")
+    elif by == "hour":
+        when_col = F.hour(local_time(F.col("log_date"))).cast("int").alias("local_hour")
+    else:
+        raise ValueError(f"by must be 'day' or 'hour', not {by!r}")
+    time_key = "local_day" if by == "day" else "local_hour"
     body = parse_request(F.col("request"))
     hier = dimensions.region_hierarchy(codes, strict=True).select(
         F.col("small_cd").alias("small"), "middle_cd"
@@ -157,14 +165,14 @@ def exposure_rate_all_shops(log: DataFrame, shops: DataFrame, codes: DataFrame)
     reqs = (
         log.where((F.col("env") == config.RELEASE) & (F.col("logtype") == config.MAIN_LISTING_LOGTYPE))
         .select(
-            local_day(F.col("log_date")).alias("local_day"),
+            when_col,
             body.getField(config.SMALL_REGION_KEY).alias("small"),
             body.getField(config.CATEGORY_KEY).alias("category_id"),
             "resultshops",
         )
         .join(F.broadcast(hier), "small")
     )
-    cell = ["local_day", "middle_cd", "category_id"]
+    cell = [time_key, "middle_cd", "category_id"]
     # One pass over the requests: each row counts once under a null shop (its
     # cell's candidates) and once under every distinct shop its list shows.
     ids = F.array_distinct(F.filter(elements.json_shop_ids(F.col("resultshops")), lambda x: x.isNotNull()))
@@ -181,21 +189,23 @@ def exposure_rate_all_shops(log: DataFrame, shops: DataFrame, codes: DataFrame)
     )
     per_shop = listable.join(candidates, ["middle_cd", "category_id"])
     s = shown.select(
-        F.col("local_day").alias("s_day"), F.col("middle_cd").alias("s_mid"),
+        F.col(time_key).alias("s_time"), F.col("middle_cd").alias("s_mid"),
         F.col("category_id").alias("s_cat"), F.col("shop_id").alias("s_shop"), "shown",
     )
     out = per_shop.join(
         s,
-        per_shop["local_day"].eqNullSafe(s["s_day"])
+        per_shop[time_key].eqNullSafe(s["s_time"])
         & (per_shop["middle_cd"] == s["s_mid"])
         & (per_shop["category_id"] == s["s_cat"])
         & (per_shop["shop_no"] == s["s_shop"]),
         "left",
     )
     shown_cnt = F.coalesce(F.col("shown"), F.lit(0)).cast("long")
-    return out.select(
-        "shop_no", "local_day", "candidates", shown_cnt.alias("shown"),
-        (shown_cnt / F.col("candidates")).alias("rate"),
+    # A shop has one district and category, so each (shop, time) meets one cell.
+    return out.select("shop_no", time_key, "candidates", shown_cnt.alias("shown")).select(
+        "shop_no", time_key, F.col("candidates").cast("long").alias("candidates"),
+        F.col("shown").cast("long").alias("shown"),
+        (F.col("shown") / F.col("candidates")).alias("rate"),
     )
 
 
@@ -204,6 +214,14 @@ def run_exposure_rate_all_shops(spark: SparkSession, source: str) -> DataFrame:
     return exposure_rate_all_shops(t.spread_log, t.shops, t.codes)
 
 
+def run_shop_hourly_exposure_rate(spark: SparkSession, source: str) -> DataFrame:
+    """Per listable shop and local hour of day over the whole log: candidate
+    listing requests, how many showed the shop, and the rate; shows the hours
+    in which a shop drops out of its district's lists."""
+    t = Tables.at(spark, source)
+    return exposure_rate_all_shops(t.spread_log, t.shops, t.codes, by="hour")
+
+
 # ---------------------------------------------------------------- co-exposure
 
 def co_exposure_pairs(log: DataFrame, min_together: int = 10) -> DataFrame:

@@ -15,6 +15,7 @@ ORACLE_JOBS = {
     "top_shops_by_district": impressions.run_top_shops_by_district,
     "exposure_rate_all_shops": impressions.run_exposure_rate_all_shops,
     "co_exposure_pairs": impressions.run_co_exposure_pairs,
+    "shop_hourly_exposure_rate": impressions.run_shop_hourly_exposure_rate,
 }
 
 
