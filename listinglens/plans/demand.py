@@ -9,7 +9,7 @@ a small shuffle of (day, name) groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listinglens import config
@@ -213,3 +213,38 @@ def run_province_category_matrix(spark: SparkSession, source: str, as_of: str =
                                  lookback: int = defaults.SHORT_LOOKBACK) -> DataFrame:
     t = Tables.at(spark, source)
     return province_category_matrix(t.log, t.codes, as_of, lookback)
+
+
+def category_share_trend(log: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each food category's share of a province's main-service non-search requests
+    per partition day, beside its share on the same weekday a week earlier.
+
+    Counts come from the same star join as the province-category matrix over the
+    whole log; shares are windows over the small aggregated (day, province) groups.
+    """
+    prov = F.broadcast(dimensions.region_to_province(codes))
+    keyed = with_regex_keys(main_non_search(log)).join(prov, F.col("small") == prov["small_cd"]).withColumnRenamed(
+        "large_nm", "province"
+    )
+    counts = category_counts(keyed, codes, ["log_dt", "province"])
+    total = F.sum("cnt").over(Window.partitionBy("log_dt", "province"))
+    shares = counts.select("log_dt", "province", "category", "cnt", (F.col("cnt") / total).alias("share"))
+    prev = shares.select(
+        F.date_format(F.date_add(F.try_to_date(F.col("log_dt"), "yyyy-MM-dd"), 7), "yyyy-MM-dd").alias("p_dt"),
+        F.col("province").alias("p_prov"), F.col("category").alias("p_cat"), F.col("share").alias("prev_share"),
+    )
+    out = shares.join(
+        prev,
+        (shares["log_dt"] == prev["p_dt"]) & shares["province"].eqNullSafe(prev["p_prov"])
+        & (shares["category"] == prev["p_cat"]),
+        "left",
+    )
+    return out.select(
+        "log_dt", "province", "category", "cnt", "share", "prev_share",
+        (F.col("share") - F.col("prev_share")).alias("change"),
+    )
+
+
+def run_category_share_trend(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables.at(spark, source)
+    return category_share_trend(t.log, t.codes)

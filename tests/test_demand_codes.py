@@ -13,6 +13,7 @@ ORACLE_JOBS = {
     "category_trend": demand.run_category_trend,
     "province_category_trend": demand.run_province_category_trend,
     "province_category_matrix": demand.run_province_category_matrix,
+    "category_share_trend": demand.run_category_share_trend,
     "region_to_province": codes.run_region_to_province,
     "region_to_district": codes.run_region_to_district,
     "region_hierarchy": codes.run_region_hierarchy,
