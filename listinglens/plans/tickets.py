@@ -181,6 +181,77 @@ def run_exposure_audit_batch(spark: SparkSession, source: str, out_dir: str | No
     return stored.select(*AUDIT_COLUMNS)
 
 
+FRANCHISE_AUDIT_COLUMNS = ("ticket_id", "shop_nm", "shop_no", "franchise_no", "shop_category", "shop_regions",
+                           "shown", "position", "request_time", "page", "user_regions", "element", "resultshops")
+
+
+def franchise_audit_batch(tickets: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
+    """exposure_franchise rows for every valid 'franchise' ticket, tagged with ticket_id.
+
+    As with the shown audit, ticket-shop pairs (equality on the shop number, or
+    on the owner) are expanded over their days and equi-joined to the requests
+    on (day, env, type); the instant bounds, hour band and region filters follow.
+    """
+    from listinglens.plans.exposure import shop_region_map, user_region_map
+
+    offset = F.expr(f"INTERVAL {config.LOCAL_OFFSET_HOURS} HOURS")
+    t = cleaned_tickets(tickets).where(F.col("valid") & (F.col("report_kind") == "franchise")).select(
+        "ticket_id", F.col("env").alias("t_env"), F.col("logtype").alias("t_type"),
+        (F.col("range_from") - offset).alias("t_from_utc"), (F.col("range_to") - offset).alias("t_to_utc"),
+        F.hour("range_from").alias("t_h0"), F.hour("range_to").alias("t_h1"),
+        F.col("shop_owner_no").alias("t_owner"), F.col("shop_no").alias("t_shop"),
+        F.col("region_small_cd").alias("t_small_cd"), F.col("region_small_nm").alias("t_small_nm"),
+        F.col("show_all").alias("t_show_all"),
+        F.sequence(F.to_date("range_from"), F.to_date("range_to")).alias("t_days"),
+    )
+    sel = dimensions.listable_shops(shops).select(
+        "shop_no", "shop_nm", "shop_owner_no", "rgn1_cd", "rgn2_cd", "rgn3_cd", F.col("ct_cd").alias("shop_category")
+    )
+    by_shop = t.where(F.col("t_shop") != "").join(sel, F.col("t_shop") == sel["shop_no"])
+    by_owner = t.where(F.col("t_shop") == "").join(sel, F.col("t_owner") == sel["shop_owner_no"])
+    ts = by_shop.unionByName(by_owner).where(_opt(F.col("shop_owner_no"), "t_owner")).select(
+        "*", F.explode("t_days").alias("_day")
+    ).select("*", F.date_format("_day", "yyyy-MM-dd").alias("log_dt"))
+
+    body = parse_request(F.col("request"))
+    reqs = log.where(F.size("resultshops") > 0).select(
+        "log_dt", "log_hour", "log_date", "env", "logtype",
+        body.getField(config.SMALL_REGION_KEY).alias("small"),
+        body.getField(config.FRANCHISE_KEY).alias("franchise_no"),
+        body.getField(config.PAGE_KEY).alias("page"),
+        "resultshops", json_shop_ids(F.col("resultshops")).alias("_ids"),
+    )
+    regions = F.broadcast(dimensions.region_hierarchy(codes, strict=False))
+    reqs = reqs.join(regions, reqs["small"] == regions["small_cd"])
+    pairs = reqs.join(
+        ts, (reqs["log_dt"] == ts["log_dt"]) & (F.col("env") == F.col("t_env")) & (F.col("logtype") == F.col("t_type")),
+    ).where(
+        F.col("log_date").between(F.col("t_from_utc"), F.col("t_to_utc"))
+        & F.col("log_hour").between(F.col("t_h0"), F.col("t_h1"))
+        & _opt(F.col("small_cd"), "t_small_cd") & _opt(F.col("small_nm"), "t_small_nm")
+    )
+    judged = pairs.select(
+        "ticket_id", "shop_nm", "shop_no", "franchise_no", "shop_category", "rgn1_cd", "rgn2_cd", "rgn3_cd",
+        "large_cd", "large_nm", "middle_cd", "middle_nm", "small_cd", "small_nm",
+        local_time(F.col("log_date")).alias("request_time"), "page",
+        F.when(F.col("t_show_all") == "Y", F.col("resultshops")).alias("_list"),
+        *exposure.verdict_columns(F.col("_ids"), F.col("resultshops"), F.col("shop_no")),
+    )
+    grain = ["ticket_id", "shop_nm", "shop_no", "franchise_no", "shop_category", "rgn1_cd", "rgn2_cd", "rgn3_cd",
+             "large_cd", "large_nm", "middle_cd", "middle_nm", "small_cd", "small_nm", "request_time", "page", "_list"]
+    out = judged.groupBy(*grain).agg(*exposure.verdict_aggregates())
+    return out.select(
+        "ticket_id", "shop_nm", "shop_no", "franchise_no", "shop_category", shop_region_map().alias("shop_regions"),
+        "shown", "position", "request_time", "page", user_region_map().alias("user_regions"), "element",
+        F.col("_list").alias("resultshops"),
+    )
+
+
+def run_franchise_audit_batch(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables.at(spark, source)
+    return franchise_audit_batch(t.tickets, t.spread_log, t.shops, t.codes)
+
+
 def ticket_exposure_summary(tickets: DataFrame, audit_rows: DataFrame) -> DataFrame:
     """One line per valid 'shown' ticket and shop; tickets without rows get a zero line."""
     shown = F.col("shown") == config.SHOWN

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from listinglens.plans import exposure, tickets
 from listinglens.sources import schemas
-from tests.compare import spark_rows
+from tests.compare import rows_equal, spark_rows
 
 
 def _made_up_tickets(spark):
@@ -66,3 +66,22 @@ def test_summary_has_a_line_for_every_shown_ticket(spark, sf001):
     clean = tickets.cleaned_tickets(spark.read.schema(schemas.SUPPORT_TICKETS).parquet(f"{sf001}/support_tickets.parquet"))
     want = {r.ticket_id for r in clean.where("valid AND report_kind = 'shown'").collect()}
     assert {r.ticket_id for r in s.collect()} == want
+
+
+@pytest.mark.parametrize("which", ["sf01"])
+def test_franchise_batch_rows_equal_single_runs(spark, which, request):
+    source = request.getfixturevalue(which)
+    batch = tickets.run_franchise_audit_batch(spark, source)
+    clean = tickets.cleaned_tickets(spark.read.schema(schemas.SUPPORT_TICKETS).parquet(f"{source}/support_tickets.parquet"))
+    cols = list(tickets.FRANCHISE_AUDIT_COLUMNS[1:])
+    n = 0
+    for t in clean.where("valid AND report_kind = 'franchise'").collect():
+        single = exposure.run_exposure_franchise(
+            spark, source, start=t.range_start, end=t.range_end, env=t.env, logtype=t.logtype,
+            shop_no=t.shop_no, owner=t.shop_owner_no, small_cd=t.region_small_cd, small_nm=t.region_small_nm,
+            show_all=t.show_all,
+        ).select(*cols)
+        mine = batch.where(F.col("ticket_id") == t.ticket_id).select(*cols)
+        assert rows_equal(mine, single), t.ticket_id
+        n += single.count()
+    assert n > 0
