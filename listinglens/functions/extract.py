@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listinglens import config
 from listinglens.sources import schemas
@@ -35,9 +36,16 @@ def is_json_object(text: Column) -> Column:
     )
 
 
-def parse_request(request: Column) -> Column:
-    """The body's keys as a struct of text; all null unless the body is a JSON object."""
-    parsed = F.from_json(request, schemas.REQUEST_BODY)
+def parse_request(request: Column, fields: tuple[str, ...] | None = None) -> Column:
+    """The body's keys as a struct of text; all null unless the body is a JSON object.
+
+    ``fields`` limits the parse to some keys (the page object, kept as JSON
+    text, is the costly one).
+    """
+    schema = schemas.REQUEST_BODY
+    if fields is not None:
+        schema = StructType([f for f in schema.fields if f.name in fields])
+    parsed = F.from_json(request, schema)
     return F.when(is_json_object(request), parsed)
 
 
@@ -54,14 +62,17 @@ def parse_element(element: Column) -> Column:
 
 def element_shop_id(element: Column) -> Column:
     """JSON ``shopNumber`` as text, or the element itself when it is only digits."""
-    return F.when(element.rlike(r"^[0-9]+$"), element).otherwise(
-        parse_element(element).getField("shopNumber")
-    )
+    return F.when(element.rlike(r"^[0-9]+$"), element).otherwise(json_shop_number(element))
 
 
 def json_shop_number(element: Column) -> Column:
     """JSON ``shopNumber`` as text only (bare ids give null)."""
-    return parse_element(element).getField("shopNumber")
+    return F.from_json(element, schemas.ELEMENT_ID).getField("shopNumber")
+
+
+def parse_element_id_and_ad(element: Column) -> Column:
+    """Only the shop id and ad kind of an element."""
+    return F.from_json(element, schemas.ELEMENT_ID_AND_AD)
 
 
 def is_legacy_element(element: Column) -> Column:

@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listinglens.functions.extract import element_shop_id, is_legacy_element, parse_element
+from listinglens.functions.extract import (
+    element_shop_id,
+    is_legacy_element,
+    json_shop_number,
+    parse_element_id_and_ad,
+)
 
 
 def exploded(log: DataFrame, *keep: str) -> DataFrame:
@@ -24,7 +29,7 @@ def exploded(log: DataFrame, *keep: str) -> DataFrame:
 def result_elements(log: DataFrame) -> DataFrame:
     """Every displayed position with the shop id and ad kind parsed."""
     rows = exploded(log, "log_dt", "log_date", "env", "logtype")
-    parsed = parse_element(F.col("element"))
+    parsed = parse_element_id_and_ad(F.col("element"))
     return rows.select(
         "log_dt", "log_date", "env", "logtype", "position", "element",
         element_shop_id(F.col("element")).alias("shop_id"),
@@ -40,7 +45,7 @@ def shop_ids(resultshops: Column) -> Column:
 
 def json_shop_ids(resultshops: Column) -> Column:
     """The list's JSON shopNumber values only (bare ids and nulls give null)."""
-    return F.transform(resultshops, lambda e: parse_element(e).getField("shopNumber"))
+    return F.transform(resultshops, lambda e: json_shop_number(e))
 
 
 def shop_hits(log: DataFrame, *keep: str, ids: Column | None = None) -> DataFrame:

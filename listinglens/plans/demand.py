@@ -74,7 +74,7 @@ def with_regex_keys(log: DataFrame, extract: str = "regex") -> DataFrame:
     ``extract='json'`` reads the body as JSON and tolerates both.
     """
     if extract == "json":
-        body = parse_request(F.col("request"))
+        body = parse_request(F.col("request"), (config.SMALL_REGION_KEY, config.CATEGORY_KEY))
         small, cat = body.getField(config.SMALL_REGION_KEY), body.getField(config.CATEGORY_KEY)
     elif extract == "regex":
         small = regex_id(F.col("request"), config.SMALL_REGION_KEY)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listinglens import config
-from listinglens.functions.extract import element_shop_id, parse_element, parse_request
+from listinglens.functions.extract import element_shop_id, parse_element_id_and_ad, parse_request
 from listinglens.functions.ids import id_less, id_sort_keys, numeric_id
 from listinglens.functions.keywords import json_string_field, keyword
 from listinglens.functions.timefmt import local_day, local_time
@@ -69,7 +69,7 @@ def ad_kind_mix(log: DataFrame) -> DataFrame:
         production(log).select(local_day(F.col("log_date")).alias("local_day"), "logtype", "resultshops"),
         "local_day", "logtype",
     ).where(F.col("element").isNotNull() & ~F.col("element").rlike(r"^[0-9]+$"))
-    p = parse_element(F.col("element"))
+    p = parse_element_id_and_ad(F.col("element"))
     rows = items.select(
         "local_day", "logtype",
         p.getField("shopAd").getField("adKind").alias("ad_kind"),
@@ -91,7 +91,7 @@ def district_hits(log: DataFrame, codes: DataFrame) -> DataFrame:
 
     The small-region slice of the fixed code table is broadcast.
     """
-    body = parse_request(F.col("request"))
+    body = parse_request(F.col("request"), (config.SMALL_REGION_KEY, config.CATEGORY_KEY))
     rows = production_listing(log).select(
         local_day(F.col("log_date")).alias("local_day"),
         body.getField(config.SMALL_REGION_KEY).alias("small"),
@@ -158,7 +158,7 @@ def exposure_rate_all_shops(log: DataFrame, shops: DataFrame, codes: DataFrame,
     else:
         raise ValueError(f"by must be 'day' or 'hour', not {by!r}")
     time_key = "local_day" if by == "day" else "local_hour"
-    body = parse_request(F.col("request"))
+    body = parse_request(F.col("request"), (config.SMALL_REGION_KEY, config.CATEGORY_KEY))
     hier = dimensions.region_hierarchy(codes, strict=True).select(
         F.col("small_cd").alias("small"), "middle_cd"
     )

@@ -82,3 +82,11 @@ RESULT_ELEMENT = StructType([
     StructField("blocked", StringType()),
     StructField("shopOpened", StringType()),
 ])
+
+# The shop id alone: parsing only it skips re-serialising the element's nested
+# values, which the full element schema turns into JSON text.
+ELEMENT_ID = StructType([StructField("shopNumber", StringType())])
+ELEMENT_ID_AND_AD = StructType([
+    StructField("shopNumber", StringType()),
+    StructField("shopAd", StructType([StructField("adKind", StringType())])),
+])
