@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from listinglens import config
 from listinglens.functions.extract import element_shop_id, parse_element_id_and_ad, parse_request
-from listinglens.functions.ids import id_less, id_sort_keys, numeric_id
+from listinglens.functions.ids import id_sort_keys, numeric_id
 from listinglens.functions.keywords import json_string_field, keyword
 from listinglens.functions.timefmt import local_day, local_time
 from listinglens.operators import dimensions, elements, graph
@@ -232,16 +232,15 @@ def co_exposure_pairs(log: DataFrame, min_together: int = 10) -> DataFrame:
     partial count collapses hot pairs before the shuffle.
     """
     ids = F.array_distinct(F.filter(elements.shop_ids(F.col("resultshops")), lambda x: x.isNotNull()))
-    rows = production(log).select(ids.alias("ids")).where(F.size("ids") >= 2)
+    # Sort each row's ids once in id order (numbers numerically, then text), so
+    # every pair taken left to right is already (smaller, larger).
+    keyed = F.array_sort(F.transform(ids, lambda x: _id_order(x)))
+    rows = production(log).select(F.transform(keyed, lambda k: k["id"]).alias("ids")).where(F.size("ids") >= 2)
     a = rows.select("ids", F.posexplode("ids").alias("i", "shop_a"))
-    pairs = a.select(
+    ordered = a.select(
         "shop_a",
         F.explode(F.slice(F.col("ids"), F.col("i") + 2, F.size("ids"))).alias("shop_b"),
     )
-    ordered = pairs.select(
-        F.when(id_less(F.col("shop_a"), F.col("shop_b")), F.col("shop_a")).otherwise(F.col("shop_b")).alias("shop_a"),
-        F.when(id_less(F.col("shop_a"), F.col("shop_b")), F.col("shop_b")).otherwise(F.col("shop_a")).alias("shop_b"),
-    )
     return ordered.groupBy("shop_a", "shop_b").agg(F.count(F.lit(1)).alias("together")).where(
         F.col("together") >= min_together
     )
