@@ -29,3 +29,11 @@ def test_second_counts_stored_by_day(spark, sf001, out_dir):
     assert_same(df, sf001, reference_sql("second_counts"))
     import os
     assert any(d.startswith("log_dt=") for d in os.listdir(out_dir))
+
+
+def test_spread_only_widens_narrow_scans(spark, sf001):
+    from listinglens.sources.tables import spread
+    narrow = spark.read.parquet(f"{sf001}/request_log.parquet")
+    assert spread(narrow).rdd.getNumPartitions() >= min(8, spark.sparkContext.defaultParallelism)
+    wide = narrow.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide) is wide
