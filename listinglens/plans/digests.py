@@ -22,7 +22,7 @@ from listinglens.functions.timefmt import bucket, thousands
 from listinglens.operators import filters, peaks
 from listinglens.plans import defaults, demand
 from listinglens.session import output_dir
-from listinglens.sources.sinks import read_partitioned, write_partitioned
+from listinglens.sources.sinks import read_partitioned, read_replaced, write_partitioned, write_replacing
 from listinglens.sources.tables import Tables
 
 DIGEST_SCHEMA = StructType([
@@ -157,12 +157,13 @@ def nightly_reports(spark: SparkSession, source: str, day: str = defaults.DAY,
         path = f"{base}/{name}"
         if "day" in df.columns:
             df = df.withColumnRenamed("day", "report_day")
-        write_partitioned(df.withColumn("day", F.lit(day)), path, ["day"])
-        counts.append(
-            spark.read.parquet(f"{path}/day={day}").select(
-                F.lit(name).alias("report"), F.lit(day).alias("day"), F.count(F.lit(1)).alias("row_count")
-            )
-        )
+        df = df.withColumn("day", F.lit(day))
+        # The day is replaced even when the report has no rows for it now.
+        write_replacing(df, path, ["day"], spark.range(1).select(F.lit(day).alias("day")))
+        stored = read_replaced(spark, path, df.schema).where(F.col("day") == day)
+        counts.append(stored.select(
+            F.lit(name).alias("report"), F.lit(day).alias("day"), F.count(F.lit(1)).alias("row_count")
+        ))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -23,7 +23,7 @@ from listinglens.functions.timefmt import local_time
 from listinglens.operators import dimensions, exposure
 from listinglens.operators.elements import json_shop_ids
 from listinglens.session import output_dir
-from listinglens.sources.sinks import read_partitioned, write_partitioned, write_table
+from listinglens.sources.sinks import read_partitioned, read_replaced, write_replacing, write_table
 from listinglens.sources.tables import Tables
 
 _STRING_PARAMS = (
@@ -175,9 +175,10 @@ def run_exposure_audit_batch(spark: SparkSession, source: str, out_dir: str | No
     t = Tables.at(spark, source)
     path = output_dir(spark, source, "exposure_audit_batch", out_dir)
     rows = exposure_audit_batch(t.tickets, t.spread_log, t.shops, t.codes)
-    write_partitioned(rows, path, ["ticket_id"])
+    # Every audited ticket's partition is replaced, also when it now has no rows.
     ids = cleaned_tickets(t.tickets).where(F.col("valid") & (F.col("report_kind") == "shown")).select("ticket_id")
-    stored = read_partitioned(spark, path, AUDIT_SCHEMA).join(F.broadcast(ids), "ticket_id", "left_semi")
+    write_replacing(rows, path, ["ticket_id"], ids)
+    stored = read_replaced(spark, path, AUDIT_SCHEMA).join(F.broadcast(ids), "ticket_id", "left_semi")
     return stored.select(*AUDIT_COLUMNS)
 
 

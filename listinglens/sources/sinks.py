@@ -40,3 +40,31 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole unpartitioned table."""
     df.write.mode("overwrite").parquet(path)
+
+
+def write_replacing(df: DataFrame, path: str, partition_by: Sequence[str], keys: DataFrame) -> None:
+    """Like :func:`write_partitioned`, but every partition named in ``keys`` is
+    replaced even when ``df`` has no rows for it.
+
+    Each such partition also receives one marker row (data columns null,
+    ``_marker`` true), so a rerun whose result for a partition became empty
+    still replaces the old rows. Read with :func:`read_replaced`.
+    """
+    from pyspark.sql import functions as F
+
+    data_cols = [f for f in df.schema.fields if f.name not in partition_by]
+    markers = keys.select(*partition_by).distinct().select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in data_cols], *partition_by,
+        F.lit(True).alias("_marker"),
+    )
+    rows = df.select(*[f.name for f in data_cols], *partition_by, F.lit(False).alias("_marker"))
+    write_partitioned(rows.unionByName(markers), path, partition_by)
+
+
+def read_replaced(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows of a table written by :func:`write_replacing`, markers left out."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import BooleanType, StructField, StructType
+
+    full = StructType(list(schema.fields) + [StructField("_marker", BooleanType())])
+    return spark.read.schema(full).parquet(path).where(~F.col("_marker")).drop("_marker")

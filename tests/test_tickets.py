@@ -85,3 +85,14 @@ def test_franchise_batch_rows_equal_single_runs(spark, which, request):
         assert rows_equal(mine, single), t.ticket_id
         n += single.count()
     assert n > 0
+
+
+def test_rerun_replaces_a_ticket_that_now_has_no_rows(spark, sf001, out_dir):
+    from listinglens.sources.sinks import read_replaced, write_replacing
+    ids = spark.createDataFrame([(1,), (2,)], "ticket_id bigint")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "ticket_id bigint, v string")
+    write_replacing(first, out_dir, ["ticket_id"], ids)
+    second = spark.createDataFrame([(1, "c")], "ticket_id bigint, v string")
+    write_replacing(second, out_dir, ["ticket_id"], ids)
+    got = sorted(tuple(r) for r in read_replaced(spark, out_dir, second.select("v", "ticket_id").schema).collect())
+    assert got == [("c", 1)]
