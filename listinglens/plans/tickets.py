@@ -178,7 +178,7 @@ def run_exposure_audit_batch(spark: SparkSession, source: str, out_dir: str | No
     # Every audited ticket's partition is replaced, also when it now has no rows.
     ids = cleaned_tickets(t.tickets).where(F.col("valid") & (F.col("report_kind") == "shown")).select("ticket_id")
     write_replacing(rows, path, ["ticket_id"], ids)
-    stored = read_replaced(spark, path, AUDIT_SCHEMA).join(F.broadcast(ids), "ticket_id", "left_semi")
+    stored = read_replaced(spark, path, AUDIT_SCHEMA).join(ids, "ticket_id", "left_semi")
     return stored.select(*AUDIT_COLUMNS)
 
 
