@@ -1,8 +1,9 @@
 """Dimensions sliced out of the shared code table, and listable shops.
 
-The code table is small and fixed (a few thousand rows), so every dimension
-built here is a broadcast candidate; the shop table grows with the business and
-is never broadcast without a size check (see ``operators.joins``).
+The code table is small (a few thousand rows that do not grow with traffic),
+so the dimensions built from it are broadcast; :func:`broadcast_dim` checks the
+code table's size once before doing so. The shop table grows with the business
+and is never broadcast without a size check.
 """
 
 from __future__ import annotations
@@ -13,6 +14,22 @@ from pyspark.sql import functions as F
 from listinglens import config
 
 
+# A dimension of the code table is broadcast only while the table has at most
+# this many rows; beyond it the planner chooses the join.
+CODE_TABLE_BROADCAST_MAX_ROWS = 1_000_000
+
+_code_table_rows: dict[int, int] = {}
+
+
+def broadcast_dim(dim: DataFrame, codes: DataFrame) -> DataFrame:
+    """``dim`` (derived from ``codes``) marked for broadcast when the code table
+    is within the bound; the table is counted once per distinct plan."""
+    key = codes.semanticHash()
+    if key not in _code_table_rows:
+        _code_table_rows[key] = codes.count()
+    return F.broadcast(dim) if _code_table_rows[key] <= CODE_TABLE_BROADCAST_MAX_ROWS else dim
+
+
 def code_group(codes: DataFrame, main_cd: str, active: bool = True) -> DataFrame:
     df = codes.where(F.col("main_cd") == main_cd)
     return df.where(F.col("use_yn") == "Y") if active else df
@@ -92,7 +109,7 @@ def active_shops(shops: DataFrame, codes: DataFrame) -> DataFrame:
     cats = active_categories(codes)
     return (
         listable_shops(shops)
-        .join(F.broadcast(cats), F.col("ct_cd") == F.col("category_id"))
+        .join(broadcast_dim(cats, codes), F.col("ct_cd") == F.col("category_id"))
         .select(
             "shop_no", "shop_nm", "shop_owner_no", "rgn1_cd", "rgn2_cd", "rgn3_cd",
             "category_id", "category_nm",

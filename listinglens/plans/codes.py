@@ -46,14 +46,14 @@ def _problems(df: DataFrame, keys, checks) -> DataFrame:
 
 def code_integrity(codes: DataFrame) -> DataFrame:
     """Region codes (any use_yn) whose parent pointers are missing or disagree."""
-    large = F.broadcast(
+    large = dimensions.broadcast_dim(
         dimensions.code_group(codes, config.LARGE_REGION, active=False)
         .select(F.col("det_cd").alias("l_cd")).distinct()
-    )
-    middle = F.broadcast(
+    , codes)
+    middle = dimensions.broadcast_dim(
         dimensions.code_group(codes, config.MIDDLE_REGION, active=False)
         .select(F.col("det_cd").alias("m_cd"), F.col("ref_1").alias("m_ref_1")).dropDuplicates(["m_cd"])
-    )
+    , codes)
     rows = (
         codes.where(F.col("main_cd").isin(config.MIDDLE_REGION, config.SMALL_REGION))
         .join(large, F.col("ref_1") == F.col("l_cd"), "left")
@@ -70,15 +70,15 @@ def code_integrity(codes: DataFrame) -> DataFrame:
 
 def shop_region_integrity(shops: DataFrame, codes: DataFrame) -> DataFrame:
     """Shops whose region or category codes do not fit the code table."""
-    small = F.broadcast(
+    small = dimensions.broadcast_dim(
         dimensions.code_group(codes, config.SMALL_REGION, active=False).select(
             F.col("det_cd").alias("s_cd"), F.col("ref_1").alias("s_ref_1"), F.col("ref_2").alias("s_ref_2")
         ).dropDuplicates(["s_cd"])
-    )
-    cats = F.broadcast(
+    , codes)
+    cats = dimensions.broadcast_dim(
         dimensions.code_group(codes, config.CATEGORY, active=False)
         .select(F.col("det_cd").alias("c_cd")).distinct()
-    )
+    , codes)
     rows = (
         shops.join(small, F.col("rgn3_cd") == F.col("s_cd"), "left")
         .join(cats, F.col("ct_cd") == F.col("c_cd"), "left")

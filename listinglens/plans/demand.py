@@ -87,7 +87,7 @@ def with_regex_keys(log: DataFrame, extract: str = "regex") -> DataFrame:
 # ---------------------------------------------------------------- by province
 
 def province_counts(rows: DataFrame, codes: DataFrame, keys=("log_dt",), extract: str = "regex") -> DataFrame:
-    prov = F.broadcast(dimensions.region_to_province(codes))
+    prov = dimensions.broadcast_dim(dimensions.region_to_province(codes), codes)
     joined = with_regex_keys(rows, extract).join(prov, F.col("small") == prov["small_cd"])
     return joined.groupBy(F.col("large_nm").alias("province"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
 
@@ -119,7 +119,7 @@ def run_province_day(spark: SparkSession, source: str, day: str = defaults.DAY)
 
 def district_counts(rows: DataFrame, codes: DataFrame, keys=("log_dt",), extract: str = "regex") -> DataFrame:
     """Courier listing rows per district name; a null name counts 0."""
-    dist = F.broadcast(dimensions.region_to_district(codes))
+    dist = dimensions.broadcast_dim(dimensions.region_to_district(codes), codes)
     joined = with_regex_keys(rows, extract).join(dist, F.col("small") == dist["small_cd"])
     return joined.groupBy(*keys, F.col("middle_nm").alias("district")).agg(
         F.count("middle_nm").alias("cnt")
@@ -155,7 +155,7 @@ def run_district_day(spark: SparkSession, source: str, day: str = defaults.DAY)
 def category_counts(keyed: DataFrame, codes: DataFrame, keys) -> DataFrame:
     """Rows per (keys, category name) over lenient active categories; the
     null-name group is left out (its count of names is 0)."""
-    cats = F.broadcast(dimensions.active_categories(codes, lenient=True))
+    cats = dimensions.broadcast_dim(dimensions.active_categories(codes, lenient=True), codes)
     joined = keyed.join(cats, F.col("cat") == cats["category_id"])
     return (
         joined.groupBy(*keys, F.col("category_nm").alias("category"))
@@ -178,7 +178,7 @@ def province_category_trend(log: DataFrame, codes: DataFrame, as_of: str,
     prov = dimensions.region_to_province(codes).where(
         filters.name_or_code(F.col("large_nm"), F.col("large_cd"), name, code)
     )
-    keyed = with_regex_keys(rows).join(F.broadcast(prov), F.col("small") == prov["small_cd"])
+    keyed = with_regex_keys(rows).join(dimensions.broadcast_dim(prov, codes), F.col("small") == prov["small_cd"])
     return _order_trend(category_counts(keyed, codes, ["log_dt"]))
 
 
@@ -186,7 +186,7 @@ def province_category_matrix(log: DataFrame, codes: DataFrame, as_of: str,
                              lookback: int = defaults.SHORT_LOOKBACK) -> DataFrame:
     """Rows per (day, province name, category name) for every province at once."""
     rows = filters.lookback(main_non_search(log), as_of, lookback)
-    prov = F.broadcast(dimensions.region_to_province(codes))
+    prov = dimensions.broadcast_dim(dimensions.region_to_province(codes), codes)
     keyed = with_regex_keys(rows).join(prov, F.col("small") == prov["small_cd"]).withColumnRenamed(
         "large_nm", "province"
     )
@@ -222,7 +222,7 @@ def category_share_trend(log: DataFrame, codes: DataFrame) -> DataFrame:
     Counts come from the same star join as the province-category matrix over the
     whole log; shares are windows over the small aggregated (day, province) groups.
     """
-    prov = F.broadcast(dimensions.region_to_province(codes))
+    prov = dimensions.broadcast_dim(dimensions.region_to_province(codes), codes)
     keyed = with_regex_keys(main_non_search(log)).join(prov, F.col("small") == prov["small_cd"]).withColumnRenamed(
         "large_nm", "province"
     )

@@ -101,7 +101,7 @@ def district_hits(log: DataFrame, codes: DataFrame) -> DataFrame:
     small = dimensions.code_group(codes, config.SMALL_REGION, active=False).select(
         F.col("det_cd").alias("small"), F.col("ref_2").alias("middle_cd")
     )
-    keyed = rows.join(F.broadcast(small), "small")
+    keyed = rows.join(dimensions.broadcast_dim(small, codes), "small")
     return elements.shop_hits(keyed, "local_day", "middle_cd", "category_id")
 
 
@@ -170,7 +170,7 @@ def exposure_rate_all_shops(log: DataFrame, shops: DataFrame, codes: DataFrame,
             body.getField(config.CATEGORY_KEY).alias("category_id"),
             "resultshops",
         )
-        .join(F.broadcast(hier), "small")
+        .join(dimensions.broadcast_dim(hier, codes), "small")
     )
     cell = [time_key, "middle_cd", "category_id"]
     # One pass over the requests: each row counts once under a null shop (its

@@ -35,7 +35,7 @@ def hourly_province_counts(log: DataFrame, codes: DataFrame) -> DataFrame:
         regex_id(F.col("request"), config.SMALL_REGION_KEY).alias("small"),
         F.to_date(local).alias("day"), F.hour(local).alias("hour"),
     )
-    prov = F.broadcast(dimensions.region_to_province(codes).select("small_cd", "large_cd", "large_nm"))
+    prov = dimensions.broadcast_dim(dimensions.region_to_province(codes).select("small_cd", "large_cd", "large_nm"), codes)
     counts = rows.join(prov, rows["small"] == prov["small_cd"]).groupBy("large_cd", "large_nm", "day", "hour").agg(
         F.count(F.lit(1)).alias("cnt")
     )

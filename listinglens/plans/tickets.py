@@ -137,7 +137,7 @@ def exposure_audit_batch(tickets: DataFrame, log: DataFrame, shops: DataFrame, c
         body.getField(config.PAGE_KEY).alias("page"),
         "request", "resultshops", json_shop_ids(F.col("resultshops")).alias("_ids"),
     )
-    regions = F.broadcast(dimensions.region_hierarchy(codes, strict=True))
+    regions = dimensions.broadcast_dim(dimensions.region_hierarchy(codes, strict=True), codes)
     reqs = reqs.join(regions, reqs["small"] == regions["small_cd"])
     pairs = reqs.join(
         ts,
@@ -222,7 +222,7 @@ def franchise_audit_batch(tickets: DataFrame, log: DataFrame, shops: DataFrame,
         body.getField(config.PAGE_KEY).alias("page"),
         "resultshops", json_shop_ids(F.col("resultshops")).alias("_ids"),
     )
-    regions = F.broadcast(dimensions.region_hierarchy(codes, strict=False))
+    regions = dimensions.broadcast_dim(dimensions.region_hierarchy(codes, strict=False), codes)
     reqs = reqs.join(regions, reqs["small"] == regions["small_cd"])
     pairs = reqs.join(
         ts, (reqs["log_dt"] == ts["log_dt"]) & (F.col("env") == F.col("t_env")) & (F.col("logtype") == F.col("t_type")),
