@@ -177,6 +177,22 @@ def run_second_counts(spark: SparkSession, source: str, out_dir: str | None = No
     )
 
 
+def peaks_from_second_counts(counts: DataFrame, day: str, unit: str = "second") -> DataFrame:
+    """The local-day peak report computed from a stored per-second table
+    (``second_counts``) instead of the log: seconds re-bucket to minutes, and
+    service and type give the titles, so a day's peaks need only its rows."""
+    rows = counts.where(F.col("log_dt") == day)
+    b = F.col("second") if unit == "second" else bucket(F.col("second"), "minute")
+    base = rows.select(
+        b.alias("bucket"),
+        peaks.service_name(F.col("servicetype")).alias("svc"),
+        peaks.local_series(F.col("logtype")).alias("series"),
+        "cnt",
+    ).groupBy("bucket", "svc", "series").agg(F.sum("cnt").alias("cnt"))
+    out = peaks.with_empty_total(peaks.peaks(base, ()), None, ())
+    return out.orderBy(F.col("title").asc_nulls_last())
+
+
 # ---------------------------------------------------------------- matrices
 
 def hourly_traffic_matrix(log: DataFrame) -> DataFrame:

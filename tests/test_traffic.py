@@ -37,3 +37,12 @@ def test_spread_only_widens_narrow_scans(spark, sf001):
     assert spread(narrow).rdd.getNumPartitions() >= min(8, spark.sparkContext.defaultParallelism)
     wide = narrow.repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread(wide) is wide
+
+
+def test_peaks_follow_from_stored_second_counts(spark, sf001, out_dir):
+    stored = traffic.run_second_counts(spark, sf001, out_dir=out_dir)
+    for day in ("2025-06-22", "2025-06-05"):
+        for unit, job in (("second", traffic.run_peak_rps), ("minute", traffic.run_peak_rpm)):
+            want = {tuple(r) for r in job(spark, sf001, day=day).collect()}
+            got = {tuple(r) for r in traffic.peaks_from_second_counts(stored, day, unit).collect()}
+            assert got == want
