@@ -236,12 +236,16 @@ def co_exposure_pairs(log: DataFrame, min_together: int = 10) -> DataFrame:
     # every pair taken left to right is already (smaller, larger).
     keyed = F.array_sort(F.transform(ids, lambda x: _id_order(x)))
     rows = production(log).select(F.transform(keyed, lambda k: k["id"]).alias("ids")).where(F.size("ids") >= 2)
-    a = rows.select("ids", F.posexplode("ids").alias("i", "shop_a"))
+    # Many requests return the same list: count each distinct list first (a
+    # partial aggregate, so even a list held by a third of all rows is one row
+    # per task), then emit its pairs once, weighted by that count.
+    lists = rows.groupBy("ids").agg(F.count(F.lit(1)).alias("w"))
+    a = lists.select("ids", "w", F.posexplode("ids").alias("i", "shop_a"))
     ordered = a.select(
-        "shop_a",
+        "shop_a", "w",
         F.explode(F.slice(F.col("ids"), F.col("i") + 2, F.size("ids"))).alias("shop_b"),
     )
-    return ordered.groupBy("shop_a", "shop_b").agg(F.count(F.lit(1)).alias("together")).where(
+    return ordered.groupBy("shop_a", "shop_b").agg(F.sum("w").alias("together")).where(
         F.col("together") >= min_together
     )
 
