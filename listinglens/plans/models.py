@@ -185,7 +185,7 @@ def _collected(df: DataFrame) -> DataFrame:
 
 def position_model_from_features(data: DataFrame, seed: int = 7) -> DataFrame:
     kinds = [r[0] for r in data.groupBy("ad_kind").count().orderBy(F.desc("count"), "ad_kind").collect()]
-    reference, others = kinds[0], kinds[1:]
+    baseline_kind, others = kinds[0], kinds[1:]
     numeric = ["score", "baropay", "not_open", "blocked", "temp_closed"]
     cols = [f"ad_kind={k}" for k in others] + numeric
     wide = data.select(
@@ -199,7 +199,7 @@ def position_model_from_features(data: DataFrame, seed: int = 7) -> DataFrame:
     pred = model.transform(assembler.transform(test))
     rmse = RegressionEvaluator(labelCol="position", metricName="rmse").evaluate(pred)
     r2 = RegressionEvaluator(labelCol="position", metricName="r2").evaluate(pred)
-    rows = [(f"intercept (ad_kind={reference})", float(model.intercept))]
+    rows = [(f"intercept (ad_kind={baseline_kind})", float(model.intercept))]
     rows += list(zip(cols, map(float, model.coefficients)))
     out = data.sparkSession.createDataFrame(rows, "feature string, effect double")
     return out.select("feature", "effect", F.lit(rmse).alias("holdout_rmse"), F.lit(r2).alias("holdout_r2"))
