@@ -23,3 +23,22 @@ def test_stop_and_resume(spark, odd, out_dir):
     merge.daily_counts_merge(spark, odd, out_dir=out_dir, hours_per_batch=96, batches=3)
     got = merge.daily_counts_merge(spark, odd, out_dir=out_dir, hours_per_batch=96)
     assert rows_equal(got, _recount(spark, odd))
+
+
+def test_applying_a_batch_twice_changes_nothing(spark, odd, out_dir):
+    log = Tables.at(spark, odd).log
+    batches = merge.partition_batches(log, 200)
+    path = out_dir + "/counts"
+
+    def counts_of(parts):
+        cond = F.lit(False)
+        for d, h in parts:
+            cond = cond | ((F.col("log_dt") == d) & (F.col("log_hour") == h))
+        return merge.batch_counts(log.where(cond))
+
+    merge.merge_batch(spark, counts_of(batches[0]), path, 0)
+    merge.merge_batch(spark, counts_of(batches[1]), path, 1)
+    before = spark.read.schema(merge.COUNTS_SCHEMA).parquet(path).collect()
+    merge.merge_batch(spark, counts_of(batches[1]), path, 1)
+    after = spark.read.schema(merge.COUNTS_SCHEMA).parquet(path).collect()
+    assert sorted(map(str, before)) == sorted(map(str, after))
