@@ -32,10 +32,13 @@ def spread(df: DataFrame) -> DataFrame:
     a no-op there. Filters and column pruning still reach the scan, since
     Catalyst pushes them below a repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the context (remote clients) keep the scan as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_codes(spark: SparkSession, path: str) -> DataFrame:
