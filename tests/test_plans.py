@@ -82,3 +82,11 @@ def test_ticket_audit_joins_requests_on_day(spark, partitioned):
     t = Tables.at(spark, partitioned)
     plan = plan_of(tickets.exposure_audit_batch(t.tickets, t.log, t.shops, t.codes))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["exposure_district", "impression_detail", "exposure_franchise"])
+def test_investigations_broadcast_their_selected_shops(spark, partitioned, name):
+    df = DAY_JOBS[name](spark, partitioned)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
