@@ -255,7 +255,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     """(doc_id, class_id) of every row: documents joined by a chain of similar texts share a
     class, named by its smallest doc_id.
 
-    Exact copies, empty texts among them, are always one class. A null text is like no
+    Equal texts are always one class, empty ones too; texts of white space alone are alike
+    only if equal. A null text is like no
     other. Texts under five words are compared as one shingle. Rows with the same doc_id
     count as one document, and so do rows without one."""
     table = stored(sketches(documents), "order-minhash")

@@ -27,10 +27,16 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.remember = remember
-        bar = self.tokenizer.encode(BAR, add_special_tokens=False).ids
+        bar = self._ids(BAR)
         self.bar = bar[0] if len(bar) == 1 else None
+        # Where the vocabulary ignores case and parts marks from letters anyway, doing both
+        # first leaves fewer distinct words to encode and the same ids.
+        self.simplify = self._ids("Ab, Cd.\n") == self._ids("ab , cd .")
         self._forget()
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _forget(self) -> None:
         self.number: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
@@ -74,7 +80,10 @@ class WordEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text), ``end_id`` closing
         every text. A null text has only its end."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        if self.simplify:
+            texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])(\s)", r"\1 \2\3")
+        words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         which = self._numbers(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
         lengths = (self.starts[1:] - self.starts[:-1])[which]
