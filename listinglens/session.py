@@ -39,7 +39,7 @@ def _tag(source: str) -> str:
 
 # Version of the stored layouts (tables and stream state) kept under the shared
 # folder; raised when a layout changes, so old state is never resumed by new code.
-LAYOUT_VERSION = "3"
+LAYOUT_VERSION = "4"
 
 
 def output_dir(spark: SparkSession, source: str, job: str, out_dir: str | None = None) -> str:

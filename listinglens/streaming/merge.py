@@ -1,102 +1,89 @@
-"""Keeping a stored table of daily request counts current by merging batches.
-
-The log arrives as whole (log_dt, log_hour) partitions in stored order; the
-partitions are grouped into numbered batches. Each batch's counts are added to
-the stored table, keyed by (local_day, servicetype, logtype) of the request
-instant, so late rows update earlier days. Every local-day partition of the
-table records the number of the last batch merged into it; a batch is added
-only to partitions that have not seen it yet. Merging the same batch again
-changes nothing, and after a stop the run resumes with the first batch not
-yet merged, even when a stop fell between the partitions of one write.
+"""Keeping a stored table of daily request counts current as the log grows.
+
+The log arrives as whole (log_dt, log_hour) partitions. The counts of each, by the local
+day of the requests, are stored under the partition's own name, then the local days they
+touch are rebuilt from all stored counts, and last the partition is noted as merged. A run
+reads only partitions not yet noted, some at a time. Merging a partition again replaces its
+counts, so it changes nothing, and after a stop the next run goes on with the first
+partition not noted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from listinglens import config
 from listinglens.functions.timefmt import local_day
 from listinglens.session import output_dir
+from listinglens.sources.sinks import write_partitioned
 from listinglens.sources.tables import Tables
-from listinglens.streaming.sources import _exists
+from listinglens.streaming.sources import exists
 
 KEYS = ["local_day", "servicetype", "logtype"]
+ARRIVAL = ["log_dt", "log_hour"]
+PARTIALS_SCHEMA = StructType([
+    StructField("local_day", StringType()), StructField("servicetype", StringType()),
+    StructField("logtype", StringType()), StructField("cnt", LongType()),
+    StructField("log_dt", StringType()), StructField("log_hour", IntegerType()),
+])
 COUNTS_SCHEMA = StructType([
     StructField("servicetype", StringType()), StructField("logtype", StringType()),
-    StructField("cnt", LongType()), StructField("last_batch", LongType()),
-    StructField("local_day", StringType()),
+    StructField("cnt", LongType()), StructField("local_day", StringType()),
 ])
 
 
-def batch_counts(rows: DataFrame) -> DataFrame:
-    """Counts of one batch of partitions per (local_day, servicetype, logtype)."""
+def partition_counts(rows: DataFrame) -> DataFrame:
+    """Counts of log rows per arrival partition and (local_day, servicetype, logtype)."""
     return (
         rows.where((F.col("env") == config.RELEASE) & F.col("log_date").isNotNull())
-        .groupBy(local_day(F.col("log_date")).alias("local_day"), "servicetype", "logtype")
+        .groupBy(*ARRIVAL, local_day(F.col("log_date")).alias("local_day"), "servicetype", "logtype")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
 
 
-def merge_batch(spark: SparkSession, counts: DataFrame, path: str, batch_no: int) -> None:
-    """Add ``counts`` to the stored table in every day partition not yet holding batch ``batch_no``."""
-    counts = counts.checkpoint()
-    days = [r[0] for r in counts.select("local_day").distinct().collect()]
-    if not days:
-        return
-    if _exists(spark, path):
-        stored = spark.read.schema(COUNTS_SCHEMA).parquet(path).where(F.col("local_day").isin(days))
-        seen = stored.groupBy("local_day").agg(F.max("last_batch").alias("seen"))
-        fresh = counts.join(seen, "local_day", "left").where(
-            F.col("seen").isNull() | (F.col("seen") < batch_no)
-        ).drop("seen")
-        fresh_days = fresh.select("local_day").distinct()
-        base = stored.join(fresh_days, "local_day", "left_semi")
-        s = base.alias("s")
-        f = fresh.alias("f")
-        cond = None
-        for k in KEYS:
-            c = F.col(f"s.{k}").eqNullSafe(F.col(f"f.{k}"))
-            cond = c if cond is None else cond & c
-        merged = s.join(f, cond, "full_outer").select(
-            *[F.coalesce(F.col(f"s.{k}"), F.col(f"f.{k}")).alias(k) for k in KEYS],
-            (F.coalesce(F.col("s.cnt"), F.lit(0)) + F.coalesce(F.col("f.cnt"), F.lit(0))).alias("cnt"),
-        )
-    else:
-        merged = counts
-    out = merged.select(
-        "servicetype", "logtype", F.col("cnt").cast("long"), F.lit(batch_no).cast("long").alias("last_batch"),
-        "local_day",
-    ).checkpoint()
-    if out.isEmpty():
-        return
-    (
-        out.repartition("local_day").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("local_day").parquet(path)
-    )
+def merge_partitions(log: DataFrame, partitions: list[tuple[str, int]], base: str) -> None:
+    """Count ``partitions`` of the log, rebuild the local days they touch and note them as merged."""
+    spark = log.sparkSession
+    wanted = spark.createDataFrame(partitions, "log_dt string, log_hour int")
+    days = sorted({d for d, _ in partitions})
+
+    def of_these(rows):
+        return rows.where(F.col("log_dt").isin(days)).join(F.broadcast(wanted), ARRIVAL, "left_semi")
+
+    write_partitioned(partition_counts(of_these(log)), f"{base}/partials", ARRIVAL)
+    if exists(spark, f"{base}/partials"):
+        stored = spark.read.schema(PARTIALS_SCHEMA).parquet(f"{base}/partials")
+        touched = of_these(stored).select("local_day").distinct()
+        totals = stored.join(touched, "local_day", "left_semi").groupBy(*KEYS).agg(F.sum("cnt").alias("cnt"))
+        write_partitioned(totals.select("servicetype", "logtype", "cnt", "local_day"), f"{base}/counts", ["local_day"])
+    wanted.coalesce(1).write.mode("append").parquet(f"{base}/merged")
 
 
-def partition_batches(log: DataFrame, hours_per_batch: int) -> list[list[tuple[str, int]]]:
-    """The log's (log_dt, log_hour) partitions in stored order, grouped into batches."""
-    parts = [(r[0], r[1]) for r in log.select("log_dt", "log_hour").distinct().orderBy("log_dt", "log_hour").collect()]
-    return [parts[i:i + hours_per_batch] for i in range(0, len(parts), hours_per_batch)]
+def unmerged(log: DataFrame, base: str) -> list[tuple[str, int]]:
+    """The log's arrival partitions that are not merged yet, in stored order."""
+    spark = log.sparkSession
+    there = log.select(*ARRIVAL).distinct()
+    if exists(spark, f"{base}/merged"):
+        there = there.join(spark.read.parquet(f"{base}/merged").distinct(), ARRIVAL, "left_anti")
+    return [tuple(r) for r in there.orderBy(*ARRIVAL).collect()]
 
 
 def daily_counts_merge(spark: SparkSession, source: str, out_dir: str | None = None,
                        hours_per_batch: int = 168, batches: int | None = None) -> DataFrame:
-    """Merge the log's partitions batch by batch (all of them unless ``batches``
-    limits the run, as a stop would) and return the stored table."""
-    path = output_dir(spark, source, "daily_counts_merge", out_dir) + "/counts"
+    """Merge the partitions that arrived since the last run, ``hours_per_batch`` at a time
+    (``batches`` limits the run, as a stop would), and return the stored table."""
+    base = output_dir(spark, source, "daily_counts_merge", out_dir)
     log = Tables.at(spark, source).log
-    for no, parts in enumerate(partition_batches(log, hours_per_batch)):
+    new = unmerged(log, base)
+    for no, start in enumerate(range(0, len(new), hours_per_batch)):
         if batches is not None and no >= batches:
             break
-        cond = F.lit(False)
-        for d, h in parts:
-            cond = cond | ((F.col("log_dt") == d) & (F.col("log_hour") == h))
-        merge_batch(spark, batch_counts(log.where(cond)), path, no)
-    return spark.read.schema(COUNTS_SCHEMA).parquet(path).select(*KEYS, "cnt")
+        merge_partitions(log, new[start:start + hours_per_batch], base)
+    path = f"{base}/counts"
+    table = spark.read.schema(COUNTS_SCHEMA).parquet(path) if exists(spark, path) else spark.createDataFrame([], COUNTS_SCHEMA)
+    return table.select(*KEYS, "cnt")
 
 
 def run_daily_counts_merge(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:

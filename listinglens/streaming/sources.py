@@ -1,26 +1,36 @@
-"""The request log read as a stream, and idempotent upserts of changed keys."""
+"""The request log read as a stream, and tables kept current from its micro-batches."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens.session import prepare
 from listinglens.sources import schemas
+from listinglens.sources.sinks import write_partitioned
 
-# Far beyond the log's lateness (about 31 hours): evicts old state, drops nothing.
-DEFAULT_WATERMARK = "4 days"
+
+def _path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return fs.exists(p)
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """A file source path for a table given as a folder or as one Parquet file.
 
-    A file stream needs a folder or a pattern; a trailing '*' makes the path a
-    pattern that matches the table itself.
+    A folder is read as it is, which keeps its partition columns. A file stream takes no
+    single file, so that becomes a pattern matching the file alone.
     """
-    return path.rstrip("/") + "*"
+    fs, p = _path(spark, path)
+    return path.rstrip("/") + "*" if fs.exists(p) and fs.getFileStatus(p).isFile() else path
 
 
 def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,43 +38,50 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     reader = prepare(spark).readStream.schema(schemas.REQUEST_LOG).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def in_days(column: Column, days: list) -> Column:
+    """True where the day is one of ``days``, which may hold null."""
+    return F.coalesce(column.isin([d for d in days if d is not None]), F.lit(False)) | (
+        column.isNull() & F.lit(None in days)
+    )
 
 
-def upsert_partitions(
-    changed: DataFrame, path: str, keys: Sequence[str], partition: str, schema
-) -> list:
-    """Replace the rows of ``keys`` present in ``changed`` inside the partitions it
-    touches; other keys of those partitions are kept. Returns the partitions.
+def keep_current(
+    rows: DataFrame,
+    base: str,
+    day: str,
+    count: Callable[[DataFrame], DataFrame],
+    total: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Process all that the stream ``rows`` has, and bring the table ``base``/result up to date.
 
-    The merged partitions are checkpointed (reliably, to the shared checkpoint
-    folder) before being written back, so the write does not read the files it
-    replaces.
+    ``count`` turns a micro-batch into partial counts; ``total`` turns all partial counts of
+    some days into those days' rows. Both have the column ``day``, by which they are stored.
+    Partial counts are stored under their batch's number, so a batch that is repeated after
+    a stop replaces what it wrote before. The days it touched are then rebuilt from all their
+    partial counts, which also mends a day whose last rebuild was cut short. There is no
+    state to evict, hence no row is too late to count.
     """
-    spark = changed.sparkSession
-    parts = [r[0] for r in changed.select(partition).distinct().collect()]
-    if not parts:
-        return parts
-    if _exists(spark, path):
-        old = spark.read.schema(schema).parquet(path).where(F.col(partition).isin(parts))
-        cond = None
-        for k in keys:
-            c = old[k].eqNullSafe(changed[k])
-            cond = c if cond is None else cond & c
-        kept = old.join(changed, cond, "left_anti")
-        merged = kept.unionByName(changed.select(*old.columns))
-    else:
-        merged = changed
-    merged = merged.checkpoint()
-    (
-        merged.repartition(partition).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
-    )
-    return parts
+    spark = rows.sparkSession
+    partials, result = f"{base}/partials", f"{base}/result"
+
+    def merge(batch: DataFrame, number: int) -> None:
+        counts = count(batch).withColumn("batch", F.lit(number).cast("long"))
+        write_partitioned(counts, partials, [day, "batch"])
+        if not exists(batch.sparkSession, partials):
+            return
+        kept = batch.sparkSession.read.schema(counts.schema).parquet(partials)
+        days = [r[0] for r in kept.where(F.col("batch") == number).select(day).distinct().collect()]
+        if days:
+            write_partitioned(total(kept.where(in_days(F.col(day), days))), result, [day])
+
+    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", f"{base}/_checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def read_current(spark: SparkSession, base: str, schema) -> DataFrame:
+    """The table that :func:`keep_current` maintains; empty before its first row."""
+    path = f"{base}/result"
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)

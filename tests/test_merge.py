@@ -25,20 +25,25 @@ def test_stop_and_resume(spark, odd, out_dir):
     assert rows_equal(got, _recount(spark, odd))
 
 
-def test_applying_a_batch_twice_changes_nothing(spark, odd, out_dir):
+def test_applying_partitions_twice_changes_nothing(spark, odd, out_dir):
     log = Tables.at(spark, odd).log
-    batches = merge.partition_batches(log, 200)
-    path = out_dir + "/counts"
-
-    def counts_of(parts):
-        cond = F.lit(False)
-        for d, h in parts:
-            cond = cond | ((F.col("log_dt") == d) & (F.col("log_hour") == h))
-        return merge.batch_counts(log.where(cond))
-
-    merge.merge_batch(spark, counts_of(batches[0]), path, 0)
-    merge.merge_batch(spark, counts_of(batches[1]), path, 1)
-    before = spark.read.schema(merge.COUNTS_SCHEMA).parquet(path).collect()
-    merge.merge_batch(spark, counts_of(batches[1]), path, 1)
-    after = spark.read.schema(merge.COUNTS_SCHEMA).parquet(path).collect()
+    parts = merge.unmerged(log, out_dir)[:200]
+    merge.merge_partitions(log, parts, out_dir)
+    before = spark.read.schema(merge.COUNTS_SCHEMA).parquet(out_dir + "/counts").collect()
+    merge.merge_partitions(log, parts[150:], out_dir)
+    after = spark.read.schema(merge.COUNTS_SCHEMA).parquet(out_dir + "/counts").collect()
     assert sorted(map(str, before)) == sorted(map(str, after))
+
+
+def test_growing_log_is_merged_without_rereading(spark, odd, out_dir):
+    """The log grows by half a day between two runs, in the middle of a batch."""
+    source = out_dir + "/source"
+    log = Tables.at(spark, odd).log
+    cut = (F.col("log_dt") < "2025-06-20") | ((F.col("log_dt") == "2025-06-20") & (F.col("log_hour") < 12))
+    for rows in (log.where(cut), log.where(~cut)):
+        rows.repartition(4, "log_dt").write.partitionBy("log_dt", "log_hour").mode("append").parquet(source + "/request_log.parquet")
+        got = merge.daily_counts_merge(spark, source, out_dir=out_dir + "/out", hours_per_batch=100)
+        assert rows_equal(got, _recount(spark, source))
+    assert merge.unmerged(Tables.at(spark, source).log, out_dir + "/out") == []
+    noted = spark.read.parquet(out_dir + "/out/merged")
+    assert noted.count() == noted.distinct().count()
