@@ -24,15 +24,18 @@ def regex_id(request: Column, key: str) -> Column:
 
 
 def regex_page(request: Column) -> Column:
-    """Legacy page: from two characters after ``page`` to the body's last ``}``."""
+    """Legacy page: from the first ``{`` after ``page`` to the body's last ``}``."""
     match = F.regexp_substr(request, F.lit(r"page\W+\{.+\}"))
-    return F.substring(match, len("page") + 3, 1 << 30)
+    return F.regexp_substr(match, F.lit(r"(?s)\{.*"))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one well-formed JSON object, false when not, null for null."""
     return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
+        # The parser stops after the first value, so text after it only shows in a list.
         F.json_object_keys(text).isNotNull()
+        & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+        & F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
     )
 
 

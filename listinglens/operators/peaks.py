@@ -97,10 +97,13 @@ def peaks(
     """Largest per-bucket count per (keys, title).
 
     Series that share a title (several null families, or the two Search series
-    of the UTC report) merge by the larger of their peaks, not by summing.
+    of the UTC report) merge by the larger of their peaks, not by summing. Rows
+    without an instant form no busy second: their null bucket counts 0.
     """
     t = titled_counts(counts, keys, series_title)
-    return t.groupBy(*keys, "title").agg(F.max("cnt").alias("max_request_cnt"))
+    return t.groupBy(*keys, "title").agg(
+        F.max(F.when(F.col("bucket").isNotNull(), F.col("cnt")).otherwise(0)).alias("max_request_cnt")
+    )
 
 
 def with_empty_total(peaks_df: DataFrame, days: DataFrame | None, keys: Sequence[str]) -> DataFrame:

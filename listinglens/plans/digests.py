@@ -2,8 +2,8 @@
 UTC day, and the nightly run that refreshes every report for one day.
 
 The digests derive all three sections from one per-second base aggregate
-(minutes are re-bucketed from seconds, usage is summed from the same rows), so
-the log is scanned once. Results are written partitioned by day with dynamic
+(minutes are re-bucketed from seconds, usage is summed from the same rows),
+computed once and checkpointed. Results are written partitioned by day with dynamic
 overwrite: a rerun replaces only its days, and a stopped or failed write
 leaves no partly written day (files are staged until the job commits).
 """
@@ -41,6 +41,13 @@ def _value_text(v):
     return F.coalesce(thousands(v), F.lit("n/a"))
 
 
+def _asked(log: DataFrame, days: list[str] | None) -> DataFrame:
+    """The days a digest replaces: those asked for, else the log's partition days."""
+    if days is None:
+        return log.select(F.col("log_dt").alias("day")).distinct()
+    return log.sparkSession.createDataFrame([(d,) for d in days], "day string")
+
+
 def daily_traffic_digest(log: DataFrame, days: list[str] | None = None) -> DataFrame:
     """(day, section, title, value, line) for every partition day of the log."""
     if days is not None:
@@ -50,7 +57,7 @@ def daily_traffic_digest(log: DataFrame, days: list[str] | None = None) -> DataF
     base = rows.groupBy(
         F.col("log_dt").alias("day"), bucket(F.col("log_date"), "second").alias("second"),
         "servicetype", "logtype",
-    ).agg(F.count(F.lit(1)).alias("cnt"))
+    ).agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
 
     usage = (
         base.where(F.col("logtype") != config.INQUIRY_LOGTYPE)
@@ -85,8 +92,9 @@ def daily_traffic_digest(log: DataFrame, days: list[str] | None = None) -> DataF
 def run_daily_traffic_digest(spark: SparkSession, source: str, days: list[str] | None = None,
                              out_dir: str | None = None) -> DataFrame:
     path = output_dir(spark, source, "daily_traffic_digest", out_dir)
-    write_partitioned(daily_traffic_digest(Tables.at(spark, source).log, days), path, ["day"])
-    stored = read_partitioned(spark, path, DIGEST_SCHEMA)
+    log = Tables.at(spark, source).log
+    write_replacing(daily_traffic_digest(log, days), path, ["day"], _asked(log, days))
+    stored = read_replaced(spark, path, DIGEST_SCHEMA)
     if days is not None:
         stored = stored.where(F.col("day").isin(list(days)))
     return stored.select("day", "section", "title", "value", "line")
@@ -123,8 +131,9 @@ def peak_traffic_digest(log: DataFrame, days: list[str] | None = None) -> DataFr
 def run_peak_traffic_digest(spark: SparkSession, source: str, days: list[str] | None = None,
                             out_dir: str | None = None) -> DataFrame:
     path = output_dir(spark, source, "peak_traffic_digest", out_dir)
-    write_partitioned(peak_traffic_digest(Tables.at(spark, source).log, days), path, ["day"])
-    stored = read_partitioned(spark, path, PEAK_DIGEST_SCHEMA)
+    log = Tables.at(spark, source).log
+    write_replacing(peak_traffic_digest(log, days), path, ["day"], _asked(log, days))
+    stored = read_replaced(spark, path, PEAK_DIGEST_SCHEMA)
     if days is not None:
         stored = stored.where(F.col("day").isin(list(days)))
     return stored.select("day", "rps_titles", "rps_values", "rpm_titles", "rpm_values")

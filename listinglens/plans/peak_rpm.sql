@@ -9,11 +9,11 @@ WITH r AS (
   FROM request_log
   WHERE log_dt = '2025-06-22' AND log_hour BETWEEN 0 AND 23 AND env = 'RELEASE'
 ), t AS (
-  SELECT 'Total' AS title, max(c) AS m FROM (SELECT b, count(*) AS c FROM r GROUP BY b)
+  SELECT 'Total' AS title, max(c) AS m FROM (SELECT b, count(b) AS c FROM r GROUP BY b)
   UNION ALL
-  SELECT svc, max(c) FROM (SELECT b, svc, count(*) AS c FROM r GROUP BY b, svc) GROUP BY svc
+  SELECT svc, max(c) FROM (SELECT b, svc, count(b) AS c FROM r GROUP BY b, svc) GROUP BY svc
   UNION ALL
-  SELECT svc || ' ' || fam, max(c) FROM (SELECT b, svc, fam, count(*) AS c FROM r GROUP BY b, svc, fam)
+  SELECT svc || ' ' || fam, max(c) FROM (SELECT b, svc, fam, count(b) AS c FROM r GROUP BY b, svc, fam)
   GROUP BY svc || ' ' || fam
 )
 SELECT title, CAST(max(m) AS BIGINT) AS max_request_cnt FROM t GROUP BY title ORDER BY title NULLS LAST

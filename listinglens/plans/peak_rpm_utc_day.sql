@@ -8,12 +8,12 @@ WITH r AS (
   WHERE env = 'RELEASE' AND log_dt IN ('2025-06-22', '2025-06-23')
     AND CAST(log_date AS DATE) = DATE '2025-06-22'
 ), t AS (
-  SELECT 'Total' AS title, max(c) AS m FROM (SELECT b, count(*) AS c FROM r GROUP BY b)
+  SELECT 'Total' AS title, max(c) AS m FROM (SELECT b, count(b) AS c FROM r GROUP BY b)
   UNION ALL
-  SELECT svc, max(c) FROM (SELECT b, svc, count(*) AS c FROM r GROUP BY b, svc) GROUP BY svc
+  SELECT svc, max(c) FROM (SELECT b, svc, count(b) AS c FROM r GROUP BY b, svc) GROUP BY svc
   UNION ALL
   SELECT svc || CASE WHEN ser = 'L' THEN ' Listing' ELSE ' Search' END, max(c)
-  FROM (SELECT b, svc, ser, count(*) AS c FROM r GROUP BY b, svc, ser)
+  FROM (SELECT b, svc, ser, count(b) AS c FROM r GROUP BY b, svc, ser)
   GROUP BY svc || CASE WHEN ser = 'L' THEN ' Listing' ELSE ' Search' END
 )
 SELECT title, CAST(max(m) AS BIGINT) AS max_request_cnt FROM t GROUP BY title ORDER BY title DESC

@@ -42,7 +42,8 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_replacing(df: DataFrame, path: str, partition_by: Sequence[str], keys: DataFrame) -> None:
+def write_replacing(df: DataFrame, path: str, partition_by: Sequence[str], keys: DataFrame,
+                    cluster: bool = True) -> None:
     """Like :func:`write_partitioned`, but every partition named in ``keys`` is
     replaced even when ``df`` has no rows for it.
 
@@ -58,7 +59,7 @@ def write_replacing(df: DataFrame, path: str, partition_by: Sequence[str], keys:
         F.lit(True).alias("_marker"),
     )
     rows = df.select(*[f.name for f in data_cols], *partition_by, F.lit(False).alias("_marker"))
-    write_partitioned(rows.unionByName(markers), path, partition_by)
+    write_partitioned(rows.unionByName(markers.coalesce(8) if not cluster else markers), path, partition_by, cluster)
 
 
 def read_replaced(spark: SparkSession, path: str, schema) -> DataFrame:

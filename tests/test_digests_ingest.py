@@ -2,7 +2,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from listinglens.functions.extract import is_json_object
 from listinglens.plans import digests, ingest, traffic
+from listinglens.sources.sinks import read_replaced
 from tests.compare import duck_rows
 
 
@@ -62,5 +64,24 @@ def test_load_splits_every_row(spark, odd, out_dir):
     # Reloading one partition replaces it and duplicates nothing.
     one = good.select("log_dt", "log_hour").first()
     ingest.load_request_log(spark, odd, out_dir=out_dir, partitions=[(one.log_dt, one.log_hour)])
-    again = spark.read.schema(ingest.ROWS_SCHEMA).parquet(f"{out_dir}/rows").where("status = 'good'").count()
+    again = read_replaced(spark, f"{out_dir}/rows", ingest.ROWS_SCHEMA).where("status = 'good'").count()
     assert again == n_good
+
+
+def test_repaired_reload_leaves_no_old_rows(spark, odd, out_dir):
+    log = spark.read.parquet(f"{odd}/request_log.parquet").limit(40)
+    broken = log.withColumn("request", F.lit('{"a":1} junk'))  # made up for the test
+    for rows, bad in ((broken, 40), (log.withColumn("request", F.lit("{}")), None)):
+        rows.write.mode("overwrite").parquet(f"{out_dir}/in/request_log.parquet")
+        good = ingest.load_request_log(spark, f"{out_dir}/in", out_dir=f"{out_dir}/out").count()
+        left = ingest.read_quarantine_of_load(spark, f"{out_dir}/out").count()
+        assert good + left == 40 and (bad is None or left == bad)
+
+
+def test_only_one_json_object_is_a_good_body(spark):
+    # Made up for the test.
+    bodies = {'{"a":1}': True, ' {"a":{"b":[1]}} ': True, "{}": True, '{"a":1} junk': False, '{"a":1}}': False,
+              '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False, "[1]": False, "3": False, '{"a"': False, "": False}
+    table = spark.createDataFrame(list(bodies.items()), "body string, good boolean")
+    wrong = table.where(is_json_object(F.col("body")) != F.col("good")).collect()
+    assert wrong == []
