@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglens.llm.byte_features import BUCKETS, passages
+from listinglens.llm.byte_features import BUCKETS, all_passages, passages
 from listinglens.llm.common import fold, labelled_sample, read_table
 from listinglens.llm.token_ids import text_column
 
@@ -77,7 +77,7 @@ def fit(sample: pd.DataFrame, width: int = 24, rounds: int = 25, batch: int = 64
     w = {k: np.asarray(v, np.float32) for k, v in w.items()}
     if len(set(labels)) < 2:
         return AttentionModel(w)
-    x, first = passages(pa.array(sample.text, pa.string()))
+    x, first = all_passages(sample.text)
     mean, square, step = {k: 0.0 for k in w}, {k: 0.0 for k in w}, 0
     for _ in range(rounds):
         order = rng.permutation(len(labels))

@@ -31,3 +31,10 @@ def passages(texts: pa.Array, buckets: int = BUCKETS) -> tuple[np.ndarray, np.nd
     table = np.bincount((row * buckets + bucket)[whole], minlength=int(first[-1]) * buckets)
     table = table.reshape(-1, buckets).astype(np.float32)
     return np.sqrt(table / np.maximum(table.sum(1, keepdims=True), 1)), first
+
+
+def all_passages(texts, at_once: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`passages` of a longer series of texts, some at a time to spare memory."""
+    parts = [passages(pa.array(texts[i:i + at_once], pa.string())) for i in range(0, len(texts), at_once)]
+    sizes = np.concatenate([np.diff(first) for _, first in parts])
+    return np.concatenate([x for x, _ in parts]), np.concatenate([[0], np.cumsum(sizes)])

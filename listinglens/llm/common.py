@@ -39,7 +39,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int = 50_000
+    documents: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int = 20_000
 ) -> pd.DataFrame:
     """At most ``rows`` (text, label) rows for each label value 0 and 1, for fitting a model.
 

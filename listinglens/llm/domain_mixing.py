@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglens.llm.byte_features import BUCKETS, passages
+from listinglens.llm.byte_features import BUCKETS, all_passages, passages
 from listinglens.llm.common import WORD, read_table, stored
 from listinglens.llm.token_ids import text_column
 
@@ -46,7 +46,7 @@ def fit_domains(sample: pd.DataFrame, rounds: int = 200, rate: float = 20.0) ->
     weights = np.zeros((BUCKETS, len(domains)), np.float32)
     if len(domains) == 1:
         return DomainModel(domains, weights, np.zeros(1))
-    x, first = passages(pa.array(sample.text, pa.string()))
+    x, first = all_passages(sample.text)
     x = np.add.reduceat(x, first[:-1]) / np.diff(first)[:, None].astype(np.float32)
     truth = (sample.domain.to_numpy()[:, None] == np.array(domains)).astype(np.float32)
     bias = np.log(truth.mean(0))
@@ -59,7 +59,7 @@ def fit_domains(sample: pd.DataFrame, rounds: int = 200, rate: float = 20.0) ->
     return DomainModel(domains, weights, bias)
 
 
-def train_domains(documents: DataFrame, domain: str, rows: int = 3000, max_chars: int = 50_000) -> DomainModel:
+def train_domains(documents: DataFrame, domain: str, rows: int = 3000, max_chars: int = 20_000) -> DomainModel:
     """Fit the classifier on at most ``rows`` documents whose ``domain`` column is known and
     whose text has at most ``max_chars`` characters."""
     known = documents.where(F.col(domain).isNotNull() & (F.length("text") <= max_chars))

@@ -107,13 +107,16 @@ def fit(
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(BUCKETS), -4.0)
     b = bags(pa.array(sample.text, pa.string()))
-    gram, owner = subwords(b.words)
+    parts = [(*subwords(b.words[i:i + 20_000]), i) for i in range(0, len(b.words), 20_000)]
+    gram = np.concatenate([g.astype(np.int32) for g, _, _ in parts])
+    owner = np.concatenate([(o + i).astype(np.int32) for _, o, i in parts])
+    del parts
     grams = np.maximum(np.bincount(owner, minlength=len(b.words)), 1)
     count = np.diff(b.first)
     text = np.searchsorted(b.first, b.passage, "right") - 1
     texts_of = np.bincount(np.unique(text * len(b.words) + b.word) % len(b.words), minlength=len(b.words))
     known = np.bincount(gram, texts_of[owner], BUCKETS)[gram] >= least_texts
-    gram, owner = gram[known], owner[known]
+    gram, owner = gram[known].astype(np.int64), owner[known].astype(np.int64)
     balance = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())
     rng = np.random.default_rng(seed)
     vectors = np.zeros((BUCKETS, width))
@@ -149,7 +152,7 @@ def scorer(model: ToxicityModel):
     return text_column(lambda text: pa.array(model.score(text)), "double", most_bytes=8_000_000)
 
 
-def train(documents: DataFrame, labels: DataFrame, rows: int = 2000, folds: int = 5) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, rows: int = 1500, folds: int = 5) -> ToxicityModel:
     """Fit ``labels.toxic`` on at most ``rows`` documents of each label, none of fold 0."""
     known = labels.where(fold(F.col("doc_id"), folds) != 0)
     return fit(labelled_sample(documents, known, "toxic", rows))
