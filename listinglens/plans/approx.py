@@ -3,16 +3,13 @@ quantiles and the most shown shops, each in one pass with bounded memory."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens import config
 from listinglens.functions.extract import element_shop_id
 from listinglens.functions.timefmt import bucket, local_day
-from listinglens.operators import elements, sketches
-from listinglens.operators.topk import top_k
+from listinglens.operators import elements
 from listinglens.sources.tables import Tables
 
 
@@ -68,13 +65,15 @@ def run_approx_second_load_quantiles(spark: SparkSession, source: str) -> DataFr
     return approx_second_load_quantiles(Tables.at(spark, source).spread_log)
 
 
-def approx_top_shops(log: DataFrame, top: int = 20, error: float = 0.01) -> DataFrame:
-    """The ``top`` most shown shops per local day from a space-saving sketch with
-    ceil(1 / error) counters per task and day."""
-    m = math.ceil(1.0 / error)
-    est = sketches.heavy_hitters(_release_items(log), "local_day", "shop_id", m)
-    ranked = top_k(est, ["local_day"], [F.col("est").desc(), F.col("shop_id").asc()], top, ["shop_id"])
-    return ranked.select("local_day", "rank", "shop_id", "est")
+def approx_top_shops(log: DataFrame, top: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``top`` most shown shops per local day, from Spark's frequent-items sketch with
+    at most ``tracked`` shops in memory per task and day. Ties go by the smaller id."""
+    sketch = F.call_function("approx_top_k", F.col("shop_id"), F.lit(2 * top), F.lit(tracked))
+    found = _release_items(log).groupBy("local_day").agg(sketch.alias("found"))
+    ordered = F.array_sort(F.transform("found", lambda x: F.struct((-x["count"]).alias("far"), x["item"].alias("shop_id"))))
+    return found.select("local_day", F.posexplode(F.slice(ordered, 1, top)).alias("at", "shop")).select(
+        "local_day", (F.col("at") + 1).cast("int").alias("rank"), "shop.shop_id", (-F.col("shop.far")).alias("est")
+    )
 
 
 def run_approx_top_shops(spark: SparkSession, source: str) -> DataFrame:

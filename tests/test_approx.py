@@ -1,9 +1,6 @@
-import random
-
 import pytest
 from pyspark.sql import functions as F
 
-from listinglens.operators.sketches import SpaceSaving, heavy_hitters
 from listinglens.plans import approx, impressions, traffic
 from tests.compare import duck_rows
 
@@ -50,19 +47,6 @@ def test_load_quantiles_are_observed_counts_near_their_rank(spark, odd):
     assert peaks[day] <= total
 
 
-def test_space_saving_bounds_on_adversarial_order():
-    rng = random.Random(7)
-    items = [str(rng.randint(0, 300)) for _ in range(5000)] + ["hot"] * 900
-    rng.shuffle(items)
-    s = SpaceSaving(50)
-    for x in items:
-        s.add(x, 1)
-    true = {x: items.count(x) for x in set(items)}
-    for x, c in s.counts.items():
-        assert true[x] <= c <= true[x] + len(items) / 50
-    assert "hot" in s.counts
-
-
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_top_shops_meet_error_bounds(spark, which, request):
     source = request.getfixturevalue(which)
@@ -82,11 +66,3 @@ def test_top_shops_meet_error_bounds(spark, which, request):
         for shop, c in shops.items():
             if c >= twentieth + 0.01 * total:
                 assert shop in rep
-
-
-def test_heavy_hitters_on_many_partitions(spark):
-    # Made-up stream: one hot item among many light ones, spread over 16 tasks.
-    rows = [("d", "hot")] * 3000 + [("d", f"s{i % 997}") for i in range(20000)]
-    df = spark.createDataFrame(rows, "grp string, item string").repartition(16)
-    est = {r.item: r.est for r in heavy_hitters(df, "grp", "item", 100).collect()}
-    assert 3000 <= est["hot"] <= 3000 + len(rows) / 100
