@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 
 def numeric_id(shop_id: Column) -> Column:
-    """The id as a decimal number when it is only digits, else null.
+    """The id as a decimal number when it is a whole number, else null.
 
     Decimal(38,0) keeps long digit strings exact, unlike a double.
     """
-    return F.when(shop_id.rlike(r"^[0-9]{1,38}$"), shop_id.try_cast("decimal(38,0)"))
+    return F.when(shop_id.rlike(r"^-?[0-9]{1,38}$"), shop_id.try_cast("decimal(38,0)"))
 
 
 def id_sort_keys(shop_id: Column) -> list[Column]:

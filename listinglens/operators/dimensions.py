@@ -8,6 +8,8 @@ and is never broadcast without a size check.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +20,17 @@ from listinglens import config
 # this many rows; beyond it the planner chooses the join.
 CODE_TABLE_BROADCAST_MAX_ROWS = 1_000_000
 
-_code_table_rows: dict[int, int] = {}
+# Row counts of code tables in use. They are forgotten with their DataFrame, so a table
+# that grew is counted again by the next job.
+_code_table_rows: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def broadcast_dim(dim: DataFrame, codes: DataFrame) -> DataFrame:
     """``dim`` (derived from ``codes``) marked for broadcast when the code table
-    is within the bound; the table is counted once per distinct plan."""
-    key = codes.semanticHash()
-    if key not in _code_table_rows:
-        _code_table_rows[key] = codes.count()
-    return F.broadcast(dim) if _code_table_rows[key] <= CODE_TABLE_BROADCAST_MAX_ROWS else dim
+    is within the bound; the table is counted once per DataFrame."""
+    if codes not in _code_table_rows:
+        _code_table_rows[codes] = codes.count()
+    return F.broadcast(dim) if _code_table_rows[codes] <= CODE_TABLE_BROADCAST_MAX_ROWS else dim
 
 
 def code_group(codes: DataFrame, main_cd: str, active: bool = True) -> DataFrame:

@@ -59,14 +59,12 @@ def shop_hits(log: DataFrame, *keep: str, ids: Column | None = None) -> DataFram
     """
     ids = shop_ids(F.col("resultshops")) if ids is None else ids
     staged = log.select(*keep, ids.alias("_ids"))
-    items = staged.select(*keep, "_ids", F.posexplode("_ids").alias("_p", "shop_id")).where(
-        F.col("shop_id").isNotNull()
-    )
-    pos = (F.col("_p") + 1).cast("int")
+    # Positions are judged inside the row, so the list isn't copied onto each of its elements.
+    places = F.transform("_ids", lambda x, i: F.struct(
+        x.alias("shop_id"), (i + 1).alias("best"), (F.array_position(F.col("_ids"), x) == i + 1).alias("first")
+    ))
+    items = staged.select(*keep, F.inline(places)).where(F.col("shop_id").isNotNull())
     return items.select(
-        *keep, "shop_id",
-        F.lit(1).cast("long").alias("hits"),
-        pos.alias("best"),
-        pos.cast("long").alias("pos_sum"),
-        (F.array_position(F.col("_ids"), F.col("shop_id")) == pos).alias("first"),
+        *keep, "shop_id", F.lit(1).cast("long").alias("hits"), "best",
+        F.col("best").cast("long").alias("pos_sum"), "first",
     )

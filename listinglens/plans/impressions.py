@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from listinglens import config
 from listinglens.functions.extract import element_shop_id, parse_element_id_and_ad, parse_request
-from listinglens.functions.ids import id_sort_keys, numeric_id
+from listinglens.functions.ids import id_less, id_sort_keys, numeric_id
 from listinglens.functions.keywords import json_string_field, keyword
 from listinglens.functions.timefmt import local_day, local_time
 from listinglens.operators import dimensions, elements, graph
@@ -245,9 +245,15 @@ def co_exposure_pairs(log: DataFrame, min_together: int = 10) -> DataFrame:
         "shop_a", "w",
         F.explode(F.slice(F.col("ids"), F.col("i") + 2, F.size("ids"))).alias("shop_b"),
     )
-    return ordered.groupBy("shop_a", "shop_b").agg(F.sum("w").alias("together")).where(
+    pairs = ordered.groupBy("shop_a", "shop_b").agg(F.sum("w").alias("together")).where(
         F.col("together") >= min_together
     )
+    # A number and a text compare as texts, which the lists' common order can't follow.
+    a, b = F.col("shop_a"), F.col("shop_b")
+    return pairs.select(
+        F.when(id_less(a, b), a).otherwise(b).alias("shop_a"), F.when(id_less(a, b), b).otherwise(a).alias("shop_b"),
+        "together",
+    )
 
 
 def run_co_exposure_pairs(spark: SparkSession, source: str, min_together: int = 10) -> DataFrame:
@@ -281,11 +287,13 @@ def search_keywords_top(log: DataFrame, top: int = 20) -> DataFrame:
     raw = rows.select("log_dt", json_string_field(F.col("request"), "$.keyword").alias("raw")).where(
         F.col("raw").isNotNull()
     )
+    # Each spelling is counted first and normalised once a day, not once a request.
+    spellings = raw.groupBy("log_dt", "raw").agg(F.count(F.lit(1)).alias("n"))
     counts = (
-        raw.select("log_dt", keyword(F.col("raw")).alias("keyword"))
+        spellings.select("log_dt", keyword(F.col("raw")).alias("keyword"), "n")
         .where(F.col("keyword").isNotNull())
         .groupBy("log_dt", "keyword")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        .agg(F.sum("n").alias("cnt"))
     )
     ranked = top_k(counts, ["log_dt"], [F.col("cnt").desc(), F.col("keyword").asc()], top, ["keyword"])
     return ranked.select("log_dt", "rank", "keyword", "cnt")

@@ -38,7 +38,7 @@ def hourly_province_counts(log: DataFrame, codes: DataFrame) -> DataFrame:
     prov = dimensions.broadcast_dim(dimensions.region_to_province(codes).select("small_cd", "large_cd", "large_nm"), codes)
     counts = rows.join(prov, rows["small"] == prov["small_cd"]).groupBy("large_cd", "large_nm", "day", "hour").agg(
         F.count(F.lit(1)).alias("cnt")
-    )
+    ).checkpoint()  # small, and read several times: the log is scanned once
     # Every hour of every day in the province's span, so quiet hours count as 0.
     spans = counts.groupBy("large_cd", "large_nm").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
     grid = spans.select(

@@ -4,9 +4,8 @@ exposure investigation at once.
 All tickets run in one distributed job instead of one job per ticket: each
 (ticket, candidate shop) pair is expanded over the partition days of its range
 and joined to the requests on (day, env, type, category, district), which are
-equality keys; the instant bounds and the hour band then filter the pairs. The
-day key keeps a busy district from meeting every ticket's shop on every day,
-and lets Spark prune log partitions dynamically.
+equality keys; the instant bounds and the hour band then filter the pairs. Only
+partitions of days that some ticket asks for are read.
 """
 
 from __future__ import annotations
@@ -104,31 +103,58 @@ def _opt(col, param):
     return (F.col(param) == "") | (col == F.col(param))
 
 
-def exposure_audit_batch(tickets: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
-    """exposure_district rows for every valid 'shown' ticket, tagged with ticket_id."""
+def investigations(tickets: DataFrame, kind: str, logtype: str = "") -> DataFrame:
+    """The valid tickets of one kind, their parameters named ``t_...``; ``logtype`` stands
+    in for a blank request type."""
     offset = F.expr(f"INTERVAL {config.LOCAL_OFFSET_HOURS} HOURS")
-    t = cleaned_tickets(tickets).where(F.col("valid") & (F.col("report_kind") == "shown")).select(
-        "ticket_id", F.col("env").alias("t_env"), F.col("logtype").alias("t_type"),
+    return cleaned_tickets(tickets).where(F.col("valid") & (F.col("report_kind") == kind)).select(
+        "ticket_id", F.col("env").alias("t_env"),
+        F.when(F.col("logtype") == "", F.lit(logtype)).otherwise(F.col("logtype")).alias("t_type"),
         (F.col("range_from") - offset).alias("t_from_utc"), (F.col("range_to") - offset).alias("t_to_utc"),
         F.hour("range_from").alias("t_h0"), F.hour("range_to").alias("t_h1"),
         F.col("shop_owner_no").alias("t_owner"), F.col("shop_no").alias("t_shop"),
         F.col("region_small_cd").alias("t_small_cd"), F.col("region_small_nm").alias("t_small_nm"),
         F.col("category_id").alias("t_cat"), F.col("category_nm").alias("t_cat_nm"),
         F.col("show_all").alias("t_show_all"),
-        F.sequence(F.to_date("range_from"), F.to_date("range_to")).alias("t_days"),
+        F.date_format(F.to_date("range_from"), "yyyy-MM-dd").alias("t_first"),
+        F.date_format(F.to_date("range_to"), "yyyy-MM-dd").alias("t_last"),
     )
-    # Candidate shops per ticket: an equality join on the shop number, or on the
-    # owner for tickets naming only an owner; the other filters follow.
-    act = dimensions.active_shops(shops, codes)
-    by_shop = t.where(F.col("t_shop") != "").join(act, F.col("t_shop") == act["shop_no"])
-    by_owner = t.where(F.col("t_shop") == "").join(act, F.col("t_owner") == act["shop_owner_no"])
-    ts = by_shop.unionByName(by_owner).where(
-        _opt(F.col("shop_owner_no"), "t_owner") & _opt(F.col("category_id"), "t_cat")
-        & _opt(F.col("category_nm"), "t_cat_nm")
-    ).select(
-        "*", F.explode("t_days").alias("_day")
-    ).select("*", F.date_format("_day", "yyyy-MM-dd").alias("log_dt"))
 
+
+def on_log_days(tickets: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tickets with the log's partition days in their range (``t_days``), and the log cut
+    to the partitions that some ticket needs.
+
+    Only days are collected. A mistyped year costs nothing, as days without a partition
+    don't count."""
+    days = [r[0] for r in log.select("log_dt").distinct().collect()]
+    known = F.array(*map(F.lit, days)).cast("array<string>")
+    dated = tickets.select("*", F.filter(known, lambda d: d.between(F.col("t_first"), F.col("t_last"))).alias("t_days"))
+    wanted = [r[0] for r in dated.select(F.explode("t_days")).distinct().collect()]
+    return dated, log.where(F.col("log_dt").isin(wanted))
+
+
+def per_day(pairs: DataFrame) -> DataFrame:
+    """Ticket and shop pairs, one row per day, broadcast up to a checked size."""
+    return exposure.checked_broadcast(pairs.select("*", F.explode("t_days").alias("t_day")).drop("t_days"))
+
+
+def by_number_or_owner(tickets: DataFrame, shops: DataFrame) -> DataFrame:
+    """Each ticket with the shop it names, or with its owner's shops when it names none."""
+    by_shop = tickets.where(F.col("t_shop") != "").join(shops, F.col("t_shop") == shops["shop_no"])
+    by_owner = tickets.where(F.col("t_shop") == "").join(shops, F.col("t_owner") == shops["shop_owner_no"])
+    return by_shop.unionByName(by_owner).where(_opt(F.col("shop_owner_no"), "t_owner"))
+
+
+def in_range(hours: bool = True):
+    """The request lies between the ticket's bounds and, with ``hours``, in its hour band."""
+    cond = F.col("log_date").between(F.col("t_from_utc"), F.col("t_to_utc"))
+    return cond & F.col("log_hour").between(F.col("t_h0"), F.col("t_h1")) if hours else cond
+
+
+def district_verdicts(pairs: DataFrame, log: DataFrame, codes: DataFrame, *grain: str) -> DataFrame:
+    """Every ticket's shops judged on the requests of their district and category.
+    ``grain`` adds request columns that keep rows apart."""
     body = parse_request(F.col("request"))
     reqs = log.where(F.size("resultshops") > 0).select(
         "log_dt", "log_hour", "log_date", "env", "logtype",
@@ -138,27 +164,27 @@ def exposure_audit_batch(tickets: DataFrame, log: DataFrame, shops: DataFrame, c
         "request", "resultshops", json_shop_ids(F.col("resultshops")).alias("_ids"),
     )
     regions = dimensions.broadcast_dim(dimensions.region_hierarchy(codes, strict=True), codes)
-    reqs = reqs.join(regions, reqs["small"] == regions["small_cd"])
-    pairs = reqs.join(
-        ts,
-        (reqs["log_dt"] == ts["log_dt"]) & (F.col("env") == F.col("t_env")) & (F.col("logtype") == F.col("t_type"))
-        & (F.col("cat") == ts["category_id"]) & (F.col("middle_cd") == F.col("rgn2_cd")),
-    ).where(
-        F.col("log_date").between(F.col("t_from_utc"), F.col("t_to_utc"))
-        & F.col("log_hour").between(F.col("t_h0"), F.col("t_h1"))
-        & _opt(F.col("cat"), "t_cat")
-        & _opt(F.col("small_cd"), "t_small_cd") & _opt(F.col("small_nm"), "t_small_nm")
-    )
-    judged = pairs.select(
-        "ticket_id", "shop_no", "shop_nm", F.col("cat").alias("category_id"), "category_nm",
-        "large_cd", "large_nm", "middle_cd", "middle_nm", "small_cd", "small_nm",
-        local_time(F.col("log_date")).alias("request_time"), "page", "request",
+    wanted = pairs.where(_opt(F.col("category_id"), "t_cat") & _opt(F.col("category_nm"), "t_cat_nm"))
+    met = reqs.join(regions, reqs["small"] == regions["small_cd"]).join(
+        per_day(wanted),
+        (F.col("log_dt") == F.col("t_day")) & (F.col("env") == F.col("t_env")) & (F.col("logtype") == F.col("t_type"))
+        & (F.col("cat") == F.col("category_id")) & (F.col("middle_cd") == F.col("rgn2_cd")),
+    ).where(in_range() & _opt(F.col("small_cd"), "t_small_cd") & _opt(F.col("small_nm"), "t_small_nm"))
+    keys = ["ticket_id", "shop_no", "shop_nm", "category_id", "category_nm", "large_cd", "large_nm",
+            "middle_cd", "middle_nm", "small_cd", "small_nm", "page", *grain]
+    judged = met.select(
+        *keys, local_time(F.col("log_date")).alias("request_time"),
         F.when(F.col("t_show_all") == "Y", F.col("resultshops")).alias("_list"),
         *exposure.verdict_columns(F.col("_ids"), F.col("resultshops"), F.col("shop_no")),
     )
-    grain = ["ticket_id", "shop_no", "shop_nm", "category_id", "category_nm", "large_cd", "large_nm",
-             "middle_cd", "middle_nm", "small_cd", "small_nm", "request_time", "page", "request", "_list"]
-    return judged.groupBy(*grain).agg(*exposure.verdict_aggregates()).select(*AUDIT_COLUMNS)
+    return judged.groupBy(*keys, "request_time", "_list").agg(*exposure.verdict_aggregates())
+
+
+def exposure_audit_batch(tickets: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
+    """exposure_district rows for every valid 'shown' ticket, tagged with ticket_id."""
+    asked, log = on_log_days(investigations(tickets, "shown"), log)
+    pairs = by_number_or_owner(asked, dimensions.active_shops(shops, codes))
+    return district_verdicts(pairs, log, codes, "request").select(*AUDIT_COLUMNS)
 
 
 AUDIT_SCHEMA = StructType([
@@ -186,34 +212,13 @@ FRANCHISE_AUDIT_COLUMNS = ("ticket_id", "shop_nm", "shop_no", "franchise_no", "s
                            "shown", "position", "request_time", "page", "user_regions", "element", "resultshops")
 
 
-def franchise_audit_batch(tickets: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
-    """exposure_franchise rows for every valid 'franchise' ticket, tagged with ticket_id.
-
-    As with the shown audit, ticket-shop pairs (equality on the shop number, or
-    on the owner) are expanded over their days and equi-joined to the requests
-    on (day, env, type); the instant bounds, hour band and region filters follow.
-    """
+def franchise_verdicts(asked: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every ticket's shops judged on all franchise requests of its range and regions."""
     from listinglens.plans.exposure import shop_region_map, user_region_map
 
-    offset = F.expr(f"INTERVAL {config.LOCAL_OFFSET_HOURS} HOURS")
-    t = cleaned_tickets(tickets).where(F.col("valid") & (F.col("report_kind") == "franchise")).select(
-        "ticket_id", F.col("env").alias("t_env"), F.col("logtype").alias("t_type"),
-        (F.col("range_from") - offset).alias("t_from_utc"), (F.col("range_to") - offset).alias("t_to_utc"),
-        F.hour("range_from").alias("t_h0"), F.hour("range_to").alias("t_h1"),
-        F.col("shop_owner_no").alias("t_owner"), F.col("shop_no").alias("t_shop"),
-        F.col("region_small_cd").alias("t_small_cd"), F.col("region_small_nm").alias("t_small_nm"),
-        F.col("show_all").alias("t_show_all"),
-        F.sequence(F.to_date("range_from"), F.to_date("range_to")).alias("t_days"),
-    )
     sel = dimensions.listable_shops(shops).select(
         "shop_no", "shop_nm", "shop_owner_no", "rgn1_cd", "rgn2_cd", "rgn3_cd", F.col("ct_cd").alias("shop_category")
     )
-    by_shop = t.where(F.col("t_shop") != "").join(sel, F.col("t_shop") == sel["shop_no"])
-    by_owner = t.where(F.col("t_shop") == "").join(sel, F.col("t_owner") == sel["shop_owner_no"])
-    ts = by_shop.unionByName(by_owner).where(_opt(F.col("shop_owner_no"), "t_owner")).select(
-        "*", F.explode("t_days").alias("_day")
-    ).select("*", F.date_format("_day", "yyyy-MM-dd").alias("log_dt"))
-
     body = parse_request(F.col("request"))
     reqs = log.where(F.size("resultshops") > 0).select(
         "log_dt", "log_hour", "log_date", "env", "logtype",
@@ -223,31 +228,30 @@ def franchise_audit_batch(tickets: DataFrame, log: DataFrame, shops: DataFrame,
         "resultshops", json_shop_ids(F.col("resultshops")).alias("_ids"),
     )
     regions = dimensions.broadcast_dim(dimensions.region_hierarchy(codes, strict=False), codes)
-    reqs = reqs.join(regions, reqs["small"] == regions["small_cd"])
-    pairs = reqs.join(
-        ts, (reqs["log_dt"] == ts["log_dt"]) & (F.col("env") == F.col("t_env")) & (F.col("logtype") == F.col("t_type")),
-    ).where(
-        F.col("log_date").between(F.col("t_from_utc"), F.col("t_to_utc"))
-        & F.col("log_hour").between(F.col("t_h0"), F.col("t_h1"))
-        & _opt(F.col("small_cd"), "t_small_cd") & _opt(F.col("small_nm"), "t_small_nm")
-    )
-    judged = pairs.select(
-        "ticket_id", "shop_nm", "shop_no", "franchise_no", "shop_category", "rgn1_cd", "rgn2_cd", "rgn3_cd",
-        "large_cd", "large_nm", "middle_cd", "middle_nm", "small_cd", "small_nm",
-        local_time(F.col("log_date")).alias("request_time"), "page",
+    met = reqs.join(regions, reqs["small"] == regions["small_cd"]).join(
+        per_day(by_number_or_owner(asked, sel)),
+        (F.col("log_dt") == F.col("t_day")) & (F.col("env") == F.col("t_env")) & (F.col("logtype") == F.col("t_type")),
+    ).where(in_range() & _opt(F.col("small_cd"), "t_small_cd") & _opt(F.col("small_nm"), "t_small_nm"))
+    keys = ["ticket_id", "shop_nm", "shop_no", "franchise_no", "shop_category", "rgn1_cd", "rgn2_cd", "rgn3_cd",
+            "large_cd", "large_nm", "middle_cd", "middle_nm", "small_cd", "small_nm", "page"]
+    judged = met.select(
+        *keys, local_time(F.col("log_date")).alias("request_time"),
         F.when(F.col("t_show_all") == "Y", F.col("resultshops")).alias("_list"),
         *exposure.verdict_columns(F.col("_ids"), F.col("resultshops"), F.col("shop_no")),
     )
-    grain = ["ticket_id", "shop_nm", "shop_no", "franchise_no", "shop_category", "rgn1_cd", "rgn2_cd", "rgn3_cd",
-             "large_cd", "large_nm", "middle_cd", "middle_nm", "small_cd", "small_nm", "request_time", "page", "_list"]
-    out = judged.groupBy(*grain).agg(*exposure.verdict_aggregates())
+    out = judged.groupBy(*keys, "request_time", "_list").agg(*exposure.verdict_aggregates())
     return out.select(
-        "ticket_id", "shop_nm", "shop_no", "franchise_no", "shop_category", shop_region_map().alias("shop_regions"),
-        "shown", "position", "request_time", "page", user_region_map().alias("user_regions"), "element",
+        "*", shop_region_map().alias("shop_regions"), user_region_map().alias("user_regions"),
         F.col("_list").alias("resultshops"),
     )
 
 
+def franchise_audit_batch(tickets: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
+    """exposure_franchise rows for every valid 'franchise' ticket, tagged with ticket_id."""
+    asked, log = on_log_days(investigations(tickets, "franchise"), log)
+    return franchise_verdicts(asked, log, shops, codes).select(*FRANCHISE_AUDIT_COLUMNS)
+
+
 def run_franchise_audit_batch(spark: SparkSession, source: str) -> DataFrame:
     t = Tables.at(spark, source)
     return franchise_audit_batch(t.tickets, t.spread_log, t.shops, t.codes)

@@ -12,18 +12,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], cluster: bool = True) -> None:
     """Replace the partitions of ``path`` that ``df`` holds rows for.
 
-    ``cluster`` gathers each partition's rows into one task first, giving one
-    file per partition; use it for reports, whose partitions are small. Large
-    tables (the log itself) are written without it, each task writing its own
-    files, so no partition ever funnels through a single task.
+    ``cluster`` gathers each partition's rows first, giving one file per small
+    partition, while adaptive execution deals a large one out to several tasks. The
+    log itself is written without it, each task writing its own files.
     """
     if cluster:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *map(F.col, partition_by))
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -51,8 +51,6 @@ def write_replacing(df: DataFrame, path: str, partition_by: Sequence[str], keys:
     ``_marker`` true), so a rerun whose result for a partition became empty
     still replaces the old rows. Read with :func:`read_replaced`.
     """
-    from pyspark.sql import functions as F
-
     data_cols = [f for f in df.schema.fields if f.name not in partition_by]
     markers = keys.select(*partition_by).distinct().select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in data_cols], *partition_by,
@@ -64,7 +62,6 @@ def write_replacing(df: DataFrame, path: str, partition_by: Sequence[str], keys:
 
 def read_replaced(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows of a table written by :func:`write_replacing`, markers left out."""
-    from pyspark.sql import functions as F
     from pyspark.sql.types import BooleanType, StructField, StructType
 
     full = StructType(list(schema.fields) + [StructField("_marker", BooleanType())])

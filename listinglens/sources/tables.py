@@ -1,7 +1,8 @@
 """Readers of the four input tables.
 
 A source is a folder holding ``request_log``, ``codes``, ``shops`` and
-``support_tickets`` as Parquet (a file or a partitioned folder each).
+``support_tickets`` as Parquet (a file or a partitioned folder each), and
+``bulk_tickets`` for the jobs that read it.
 """
 
 from __future__ import annotations
@@ -88,3 +89,8 @@ class Tables:
     @property
     def tickets(self) -> DataFrame:
         return read_tickets(self.spark, self.path("support_tickets"))
+
+    @property
+    def bulk_tickets(self) -> DataFrame:
+        """Investigations filed in bulk, in the form of ``tickets``."""
+        return read_tickets(self.spark, self.path("bulk_tickets"))

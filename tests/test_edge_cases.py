@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from listinglens.functions.timefmt import local_day
-from listinglens.plans import demand, exposure, traffic
+from listinglens.plans import impressions, demand, exposure, traffic
 from listinglens.sources import schemas
 
 BODY = '{"subRegionId4User":1001,"categoryId":1,"page":{"from":%d}}'
@@ -133,3 +133,13 @@ def test_crossing_midnight_band_is_empty_and_continuous_is_not(tables):
     cont = exposure.exposure_district(log, shops, codes, shop_no="23", start="2025-06-11 22:00:00",
                                       end="2025-06-12 13:00:00", hours="continuous")
     assert band.count() == 0 and cont.count() == 7
+
+
+def test_pairs_of_unusual_ids_are_ordered(spark):
+    # Made-up ids: a negative number and a text beside a plain number.
+    log = spark.createDataFrame(
+        [("RELEASE", [f'{{"shopNumber":"{i}"}}' for i in ("9", "-5", "10", "1x")])],
+        "env string, resultshops array<string>",
+    )
+    got = {(r.shop_a, r.shop_b) for r in impressions.co_exposure_pairs(log, 1).collect()}
+    assert got == {("-5", "9"), ("-5", "10"), ("-5", "1x"), ("9", "10"), ("1x", "9"), ("10", "1x")}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from listinglens.plans import exposure, tickets
 from listinglens.sources import schemas
+from listinglens.sources.tables import Tables
 from tests.compare import rows_equal, spark_rows
 
 
@@ -96,3 +97,17 @@ def test_rerun_replaces_a_ticket_that_now_has_no_rows(spark, sf001, out_dir):
     write_replacing(second, out_dir, ["ticket_id"], ids)
     got = sorted(tuple(r) for r in read_replaced(spark, out_dir, second.select("v", "ticket_id").schema).collect())
     assert got == [("c", 1)]
+
+
+def test_batch_finds_the_rows_of_single_runs(spark, sf001):
+    t = Tables.at(spark, sf001)
+    # Ticket 1 of the made-up ones names a shop that many lists show; 9 has a mistyped year.
+    made = _made_up_tickets(spark)
+    late = made.where("ticket_id = 1").withColumns(
+        {"ticket_id": F.lit(9).cast("long"), "range_end": F.lit("9025-06-12 23:59:59")})
+    batch = tickets.exposure_audit_batch(made.unionByName(late), t.log, t.shops, t.codes).cache()
+    for number, end in ((1, "2025-06-12 23:59:59"), (9, "2025-07-31 23:59:59")):
+        single = exposure.exposure_district(t.log, t.shops, t.codes, start="2025-06-10 00:00:00", end=end)
+        mine = batch.where(F.col("ticket_id") == number)
+        assert not mine.isEmpty()
+        assert rows_equal(mine.drop("ticket_id"), single.select(*tickets.AUDIT_COLUMNS[1:]))
