@@ -6,8 +6,10 @@ text order; the sample is one key. Two texts share a key where they have the sam
 shingles in the same order, so keys follow edit similarity and not just shared words.
 
 Exact copies are folded first. Texts that share a key meet in a bucket, where short marks
-estimate who is close; only near pairs go on, at most a few per text and bucket. Banded
-alignment of the shingle sequences then decides, and linked texts form a class.
+estimate who is close; near pairs go on first, at most a few per text and bucket. Banded
+alignment of the shingle sequences then decides, and linked texts form a class. Where a
+bucket still holds several classes, all its texts of different classes are compared by
+their shingles, so estimates save work but part no class.
 """
 
 from __future__ import annotations
@@ -134,8 +136,8 @@ def sketches(documents: DataFrame) -> DataFrame:
 
 def close_pairs(marks: np.ndarray, least: float = 0.5, nearest: int = 4) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of a bucket whose marks agree by ``least`` or more: each row's nearest
-    few, and the edges of a maximum spanning tree. The tree holds a chain between any two
-    rows that a chain of close pairs joins, so leaving out the other pairs parts no class."""
+    few, and the edges of a maximum spanning tree. These join most classes at little cost;
+    :func:`remaining_links` finds what they leave apart."""
     n = len(marks)
     alike = np.zeros((n, n), np.float32)
     for column in marks.T:
@@ -158,12 +160,29 @@ def close_pairs(marks: np.ndarray, least: float = 0.5, nearest: int = 4) -> tupl
     return tuple(np.array(kept, np.int64).reshape(-1, 2).T)
 
 
+def _whole(batches, column: str):
+    """The rows of batches sorted by ``column`` as tables that part no value of it."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        if not table.num_rows:
+            continue
+        value = table[column].to_numpy()
+        last = int(np.searchsorted(value, value[-1]))
+        held = table.slice(last).to_batches()[0]
+        if last:
+            yield table.slice(0, last)
+    if held is not None:
+        yield pa.Table.from_batches([held])
+
+
 def candidates(unique: DataFrame) -> DataFrame:
     """Distinct pairs (a, b), a < b, of documents that a shared key and their marks call close.
 
     A bucket over ``BUCKET`` rows is dealt out at random, differently for every hash
     function, and each part gets the bucket's smallest document to tie the parts together;
-    so no task gathers a large group, and no row is left out."""
+    so no task gathers a large group. Links that the deal misses are left to
+    :func:`remaining_links`."""
     rows = unique.select("doc_id", "marks", F.posexplode("keys").alias("function", "key"))
     large = (
         rows.groupBy("key").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))
@@ -180,17 +199,8 @@ def candidates(unique: DataFrame) -> DataFrame:
     )
 
     def run(batches):
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            if not table.num_rows:
-                continue
-            bucket = table["bucket"].to_numpy()
-            last = int(np.searchsorted(bucket, bucket[-1]))
-            held = table.slice(last).to_batches()[0]
-            yield pairs(table.slice(0, last))
-        if held is not None:
-            yield pairs(pa.Table.from_batches([held]))
+        for table in _whole(batches, "bucket"):
+            yield pairs(table)
 
     def pairs(table):
         n = table.num_rows
@@ -251,6 +261,90 @@ def verified(pairs: DataFrame, unique: DataFrame, similarity: float = SIMILARITY
     return pairs.join(first, "a").join(second, "b").select("a", "b", "first", "second").mapInArrow(run, "a bigint, b bigint")
 
 
+def joining_links(texts: list[np.ndarray], classes: np.ndarray, least: float = SIMILARITY) -> list[tuple[int, int]]:
+    """Index pairs that align by ``least`` or more and join all classes that such pairs join.
+
+    Two texts can't align better than their shared shingles allow. Those are counted for all
+    pairs at once, and only pairs that can reach ``least`` are aligned."""
+    n, size = len(texts), np.array([len(t) for t in texts])
+    _, shingle, times = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    common = times[shingle] > 1
+    owner, shingle = np.repeat(np.arange(n), size)[common], (np.cumsum(times > 1) - 1)[shingle[common]]
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    distinct = int(shingle[-1]) + 1 if len(shingle) else 0
+    width = min(distinct, 1 + 4_000_000 // n)
+    shared = np.zeros((n, n), np.float32)
+    for low in range(0, distinct, width or 1):
+        here = slice(*np.searchsorted(shingle, [low, low + width]))
+        has = np.zeros((n, width), np.float32)
+        has[owner[here], shingle[here] - low] = 1
+        shared += has @ has.T
+    shared = shared.astype(np.float64)
+    close = shared / np.maximum(size[:, None] + size - shared, 1) >= least
+    close &= classes[:, None] != classes
+    classes, found = classes.copy(), []
+    for i, j in np.argwhere(np.triu(close, 1)).tolist():
+        if classes[i] != classes[j] and alignment(texts[i], texts[j], least) >= least:
+            found.append((i, j))
+            classes[classes == classes[j]] = classes[i]
+    return found
+
+
+def remaining_links(unique: DataFrame, classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (a, b) that join the given ``classes`` (node, label) wherever two texts that share
+    a key align by ``similarity`` or more.
+
+    Only buckets with several classes are searched, and only one of those with the same
+    rows. A bucket over ``BUCKET`` rows is cut into parts, its largest class apart from the
+    other rows, and every two parts meet in a task of their own, except two of the largest
+    class. So no pair of different classes is left out, and a large class with a few
+    strangers costs about as many rows as it has."""
+    label = classes.select(F.col("node").alias("doc_id"), F.col("label").alias("class"))
+    rows = unique.select("doc_id", "keys").join(label, "doc_id", "left").select(
+        "doc_id", F.coalesce("class", "doc_id").alias("class"), F.explode("keys").alias("key")
+    )
+    several = rows.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+    several = stored(several.select("key"), "mixed-keys")
+    rows = stored(rows.join(F.broadcast(several) if several.count() <= 100_000 else several, "key", "left_semi"), "mixed-buckets")
+    buckets = (
+        rows.groupBy("key", "class").agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+        .groupBy("key").agg(F.sum("rows").alias("size"), F.max(F.struct("rows", "class")).alias("main"), F.bit_xor("members").alias("members"))
+        .groupBy("members", "size").agg(F.min(F.struct("key", "main")).alias("one"))
+        .select("one.key", "size", F.col("one.main.class").alias("main"),
+                F.ceil(F.col("one.main.rows") / BUCKET).cast("int").alias("main_parts"),
+                F.ceil((F.col("size") - F.col("one.main.rows")) / BUCKET).cast("int").alias("other_parts"))
+    )
+    buckets = stored(buckets, "mixed-sizes")
+    met = rows.join(F.broadcast(buckets) if buckets.count() <= 100_000 else buckets, "key")
+    in_main = F.col("class") == F.col("main")
+    met = met.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.when(in_main, F.col("main_parts")).otherwise(F.col("other_parts"))).cast("int"))
+    others = F.sequence(F.lit(0), F.col("other_parts") - 1)
+    tasks = F.when(F.col("size") <= BUCKET, F.array(F.xxhash64("key"))).when(
+        in_main, F.transform(others, lambda i: F.xxhash64("key", i, -1 - F.col("part")))
+    ).otherwise(F.concat(
+        F.transform(F.sequence(F.lit(1), F.col("main_parts")), lambda j: F.xxhash64("key", "part", -j)),
+        F.transform(others, lambda i: F.xxhash64("key", F.least("part", i), F.greatest("part", i))),
+    ))
+
+    def run(batches):
+        for table in _whole(batches, "task"):
+            task, ids, classes = (table[name].to_numpy() for name in ("task", "doc_id", "class"))
+            cuts = np.flatnonzero(np.append(True, task[1:] != task[:-1]))
+            links = []
+            for start, end in zip(cuts.tolist(), np.append(cuts[1:], len(task)).tolist()):
+                if (classes[start:end] != classes[start]).any():
+                    texts = [np.frombuffer(x.as_py(), "<u4") for x in table["shingles"].slice(start, end - start)]
+                    links += [(start + i, start + j) for i, j in joining_links(texts, classes[start:end], similarity)]
+            a, b = ids[np.array(links, np.int64).reshape(-1, 2).T]
+            yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return (
+        met.select("doc_id", "class", F.explode(tasks).alias("task")).join(unique.select("doc_id", "shingles"), "doc_id")
+        .repartition("task").sortWithinPartitions("task").mapInArrow(run, "a bigint, b bigint")
+    )
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) of every row: documents joined by a chain of similar texts share a
     class, named by its smallest doc_id.
@@ -266,6 +360,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     pairs = stored(candidates(unique), "close-pairs")
     links = stored(verified(pairs, unique, similarity), "near-links")
     classes = connected_components(links, "a", "b", lambda c: c)
+    more = stored(remaining_links(unique, classes, similarity), "remaining-links")
+    if not more.isEmpty():
+        classes = connected_components(links.unionByName(more), "a", "b", lambda c: c)
     named = copies.join(first, "digest").join(
         classes.select(F.col("node").alias("original"), F.col("label").alias("linked")), "original", "left"
     )

@@ -54,6 +54,20 @@ def test_large_group_is_split_and_stays_whole(spark, monkeypatch):
     assert {r.class_id for r in order_minhash.near_duplicates(table).collect()} == {0}
 
 
+def test_copies_close_to_a_middle_document_only(spark, monkeypatch):
+    monkeypatch.setattr(order_minhash, "BUCKET", 20)
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(400)]
+    rows = [(150, " ".join(base))]
+    for i in [*range(150), *range(151, 300)]:  # made up: 0.84 like the original, 0.7 like each other
+        words = list(base)
+        for k in range(7):
+            words[rng.randrange(5, 50) + 55 * k] = f"new{i}-{k}"
+        rows.append((i, " ".join(words)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.class_id for r in order_minhash.near_duplicates(table).collect()} == {0}
+
+
 def test_deduplicate_keeps_one_of_each(odd_documents, no_documents):
     kept = order_minhash.deduplicate(odd_documents)
     assert kept.columns == odd_documents.columns
