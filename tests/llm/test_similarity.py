@@ -68,6 +68,20 @@ def test_copies_close_to_a_middle_document_only(spark, monkeypatch):
     assert {r.class_id for r in order_minhash.near_duplicates(table).collect()} == {0}
 
 
+def test_pages_of_one_template_join_by_any_close_pair(spark):
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(400)]
+    rows = []
+    for i in range(150):  # made up: most pairs are just under 0.8, a few over it
+        words = list(base)
+        for k in range(rng.choice([4, 5, 6])):
+            words[rng.randrange(5, 395)] = f"new{i}-{k}"
+        rows.append((i, " ".join(words)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.class_id for r in order_minhash.near_duplicates(table).collect()}
+    assert found == _classes(dict(rows))
+
+
 def test_deduplicate_keeps_one_of_each(odd_documents, no_documents):
     kept = order_minhash.deduplicate(odd_documents)
     assert kept.columns == odd_documents.columns
