@@ -82,6 +82,19 @@ def test_pages_of_one_template_join_by_any_close_pair(spark):
     assert found == _classes(dict(rows))
 
 
+def test_close_texts_whose_estimate_is_low(spark):
+    rows = []
+    for seed in (2598, 3025):  # made up: pairs of similarity 0.82 whose marks agree in fewer than half
+        rng = random.Random(seed)
+        base = [f"w{rng.randrange(10**6)}" for _ in range(404)]
+        other = list(base)
+        for k in range(8):
+            other[10 + 45 * k + rng.randrange(30)] = f"new{k}"
+        rows += [(len(rows), " ".join(base)), (len(rows) + 1, " ".join(other))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.class_id for r in order_minhash.near_duplicates(table).collect()} == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
 def test_deduplicate_keeps_one_of_each(odd_documents, no_documents):
     kept = order_minhash.deduplicate(odd_documents)
     assert kept.columns == odd_documents.columns
