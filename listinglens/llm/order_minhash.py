@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglens.llm.common import id_and_text, read_table, stored
@@ -107,6 +107,12 @@ def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     )
 
 
+def _digest() -> Column:
+    """What tells texts apart: equal texts have the same digest, and null ones that of their id."""
+    alone = F.concat(F.lit("no text "), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    return F.unhex(F.md5(F.coalesce("text", alone).cast("binary")))
+
+
 def sketches(documents: DataFrame) -> DataFrame:
     """One row per document: digest of the text, shingle sequence, keys and marks."""
 
@@ -129,9 +135,7 @@ def sketches(documents: DataFrame) -> DataFrame:
                     ["doc_id", "digest", "shingles", "keys", "marks"],
                 )
 
-    alone = F.concat(F.lit("no text "), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
-    digest = F.unhex(F.md5(F.coalesce("text", alone).cast("binary"))).alias("digest")
-    return id_and_text(documents, digest).mapInArrow(run, SKETCHES)
+    return id_and_text(documents, _digest().alias("digest")).mapInArrow(run, SKETCHES)
 
 
 def close_pairs(marks: np.ndarray, least: float = 0.5, nearest: int = 4) -> tuple[np.ndarray, np.ndarray]:
@@ -255,7 +259,7 @@ def verified(pairs: DataFrame, unique: DataFrame, similarity: float = SIMILARITY
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = unique.select("doc_id", "shingles").join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = unique.select("doc_id", "shingles").join(named, "doc_id", "left_semi")
     first = texts.select(F.col("doc_id").alias("a"), F.col("shingles").alias("first"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second"))
     return pairs.join(first, "a").join(second, "b").select("a", "b", "first", "second").mapInArrow(run, "a bigint, b bigint")
@@ -345,37 +349,51 @@ def remaining_links(unique: DataFrame, classes: DataFrame, similarity: float = S
     )
 
 
-def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, class_id) of every row: documents joined by a chain of similar texts share a
-    class, named by its smallest doc_id.
-
-    Equal texts are always one class, empty ones too; texts of white space alone are alike
-    only if equal. A null text is like no
-    other. Texts under five words are compared as one shingle. Rows with the same doc_id
-    count as one document, and so do rows without one."""
-    table = stored(sketches(documents), "order-minhash")
-    copies = table.select("doc_id", "digest")
-    first = copies.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    unique = table.join(first.select(F.col("original").alias("doc_id")).distinct(), "doc_id", "left_semi")
+def _text_classes(documents: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, digest) of every row, and (digest, doc_id, class) of every distinct text with
+    its smallest doc_id. Texts go by the number of one of their rows, as ids may repeat."""
+    table = stored(sketches(documents).withColumn("number", F.monotonically_increasing_id()), "order-minhash")
+    first = table.groupBy("digest").agg(F.min("number").alias("number"), F.min("doc_id").alias("doc_id"))
+    unique = table.join(first.select("number"), "number", "left_semi").select(
+        F.col("number").alias("doc_id"), "shingles", "keys", "marks"
+    )
     pairs = stored(candidates(unique), "close-pairs")
     links = stored(verified(pairs, unique, similarity), "near-links")
     classes = connected_components(links, "a", "b", lambda c: c)
     more = stored(remaining_links(unique, classes, similarity), "remaining-links")
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more), "a", "b", lambda c: c)
-    named = copies.join(first, "digest").join(
-        classes.select(F.col("node").alias("original"), F.col("label").alias("linked")), "original", "left"
+    texts = first.join(classes.withColumnRenamed("node", "number"), "number", "left").select(
+        "digest", "doc_id", F.coalesce("label", "number").alias("class")
     )
-    return named.select("doc_id", F.coalesce("linked", "original").alias("class_id"))
+    return table.select("doc_id", "digest"), stored(texts, "text-classes")
+
+
+def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(doc_id, class_id) of every row: documents joined by a chain of similar texts share a
+    class, named by its smallest doc_id.
+
+    Equal texts are always one class, empty ones too; texts of white space alone are alike
+    only if equal. A null text is like no
+    other. Texts under five words are compared as one shingle. Different texts with the same
+    doc_id are classed each by itself; where that id is the smallest of several classes, they
+    have the same name."""
+    copies, texts = _text_classes(documents, similarity)
+    names = texts.groupBy("class").agg(F.min("doc_id").alias("class_id"))
+    return copies.join(texts.select("digest", "class").join(names, "class"), "digest").select("doc_id", "class_id")
 
 
 def deduplicate(documents: DataFrame) -> DataFrame:
     """The document with the smallest id of every near-duplicate class, all columns kept.
-    Rows without an id can't be told apart and all stay."""
+    Different texts with the same id are different documents. Rows without an id can't be
+    told apart and all stay."""
     named = documents.where(F.col("doc_id").isNotNull())
-    classes = near_duplicates(named)
-    keep = classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    one = named.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
+    _, texts = _text_classes(named)
+    keep = texts.groupBy("class").agg(F.min(F.struct("doc_id", "digest")).alias("kept")).select(
+        F.col("kept.doc_id").alias("kept_id"), F.col("kept.digest").alias("kept_digest")
+    )
+    same = (named["doc_id"] == keep["kept_id"]) & (_digest() == keep["kept_digest"])
+    one = named.join(keep, same, "left_semi").dropDuplicates(["doc_id", "text"]).select(documents.columns)
     return one.unionByName(documents.where(F.col("doc_id").isNull()))
 
 

@@ -102,6 +102,12 @@ def test_deduplicate_keeps_one_of_each(odd_documents, no_documents):
     assert order_minhash.deduplicate(no_documents).count() == 0
 
 
+def test_texts_with_the_same_id_are_kept_apart(spark):
+    rows = [(1, "one two three four five six"), (1, "a b c d e f g"), (2, "a b c d e f g"), (3, "one two three four five six")]
+    kept = order_minhash.deduplicate(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted(rows[:2])
+
+
 def test_nearest_neighbours(spark, odd):
     vectors = srs_search.usable(read_table(spark, odd, "embeddings"), "vec_id", "embedding")
     table = vectors.dropDuplicates(["vec_id"]).toPandas()
