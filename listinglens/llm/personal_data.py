@@ -218,7 +218,9 @@ def run_personal_data(spark: SparkSession, source: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("exact", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    def count(kind):
+        return F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *counts, F.sha2(listed(F.col("exact")).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+        "doc_id", *map(count, KINDS), F.sha2(listed(F.col("exact")).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )

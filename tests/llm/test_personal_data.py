@@ -2,6 +2,7 @@
 
 All addresses and numbers in this file are made up for the tests."""
 
+import hashlib
 import random
 import re
 
@@ -102,3 +103,13 @@ def test_given_texts(spark, odd):
     for r in pd_.personal_data(documents, pd_.train(documents)).dropDuplicates(["doc_id"]).collect():
         if r.doc_id is not None:
             assert [(s.start, KINDS.index(s.kind), s.end) for s in r.exact] == _plain(text[r.doc_id])
+
+
+def test_counts_and_checksums(spark, odd):
+    rows = pd_.run_personal_data(spark, odd).collect()
+    assert len(rows) == spark.read.parquet(f"{odd}/documents.parquet").count()
+    for r in rows:
+        kinds = [s.split(":")[0] for s in r.spans.split(",") if s]
+        assert all(r[f"n_{k}"] <= kinds.count(k) for k in KINDS)
+        if len(kinds) == sum(r[f"n_{k}"] for k in KINDS):
+            assert r.base_sha256 == hashlib.sha256(r.spans.encode()).hexdigest()
