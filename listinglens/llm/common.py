@@ -16,13 +16,26 @@ from listinglens.sources.tables import table_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+BATCH_BYTES = 8 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Limit the batches that Python workers get by bytes, as a few thousand long texts
+    would not fit beside each other."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(name, str(2**31 - 1)).removesuffix("b")) > BATCH_BYTES:
+        spark.conf.set(name, BATCH_BYTES)
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    small_batches(spark)
     return prepare(spark).read.parquet(table_path(source, name))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new folder under the shared checkpoint folder and
     read back. Later steps read these files, so a lost executor costs no earlier step."""
+    small_batches(df.sparkSession)
     path = f"{checkpoint_root(df.sparkSession)}/listinglens-text/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,9 +7,10 @@ shingles in the same order, so keys follow edit similarity and not just shared w
 
 Exact copies are folded first. Texts that share a key meet in a bucket, where short marks
 estimate who is close; near pairs go on first, at most a few per text and bucket. Banded
-alignment of the shingle sequences then decides, and linked texts form a class. Where a
-bucket still holds several classes, all its texts of different classes are compared by
-their shingles, so estimates save work but part no class.
+alignment of the shingle sequences then decides, and linked texts form a class. The first few
+hash functions join most texts that way. Where a bucket of any function still holds several
+classes, all its texts of different classes are compared by their shingles, so estimates save
+work but part no class, and texts that are linked already are not linked again.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglens.llm.common import id_and_text, read_table, stored
+from listinglens.llm.common import id_and_text, ids_back, read_table, stored
 from listinglens.llm.token_ids import slices
 from listinglens.operators.graph import connected_components
 
 SHINGLE = 5
 SIMILARITY = 0.8
 FUNCTIONS = 24  # two texts of similarity 0.8 miss each other in all keys once in 10,000 times
+FIRST = 6  # as many of them find most links
 SAMPLED = 5
 BUCKET = 500
 _K = np.uint64(0x9E3779B97F4A7C15)
@@ -118,7 +120,7 @@ def sketches(documents: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, most_bytes=4_000_000):
+            for part in slices(batch, most_bytes=2_000_000):
                 hashes, counts = shingles(part.column("text"))
                 some = counts > 0
                 keys = np.zeros((len(counts), FUNCTIONS), np.uint64)
@@ -138,7 +140,7 @@ def sketches(documents: DataFrame) -> DataFrame:
     return id_and_text(documents, _digest().alias("digest")).mapInArrow(run, SKETCHES)
 
 
-def close_pairs(marks: np.ndarray, least: float = 0.5, nearest: int = 4) -> tuple[np.ndarray, np.ndarray]:
+def close_pairs(marks: np.ndarray, least: float = 0.5, nearest: int = 2) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of a bucket whose marks agree by ``least`` or more: each row's nearest
     few, and the edges of a maximum spanning tree. These join most classes at little cost;
     :func:`remaining_links` finds what they leave apart."""
@@ -181,13 +183,14 @@ def _whole(batches, column: str):
 
 
 def candidates(unique: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of documents that a shared key and their marks call close.
+    """Distinct pairs (a, b), a < b, of documents that a key shared under one of the ``FIRST``
+    functions and their marks call close.
 
     A bucket over ``BUCKET`` rows is dealt out at random, differently for every hash
     function, and each part gets the bucket's smallest document to tie the parts together;
     so no task gathers a large group. Links that the deal misses are left to
     :func:`remaining_links`."""
-    rows = unique.select("doc_id", "marks", F.posexplode("keys").alias("function", "key"))
+    rows = unique.select("doc_id", "marks", F.posexplode(F.slice("keys", 1, FIRST)).alias("function", "key"))
     large = (
         rows.groupBy("key").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))
         .where(F.col("size") > BUCKET).withColumn("parts", F.ceil(F.col("size") / BUCKET).cast("int"))
@@ -296,8 +299,8 @@ def joining_links(texts: list[np.ndarray], classes: np.ndarray, least: float = S
 
 
 def remaining_links(unique: DataFrame, classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) that join the given ``classes`` (node, label) wherever two texts that share
-    a key align by ``similarity`` or more.
+    """Pairs (a, b) of the given ``classes`` (node, label) that belong together, as two of their
+    texts share a key and align by ``similarity`` or more. A text without a class is one itself.
 
     Only buckets with several classes are searched, and only one of those with the same
     rows. A bucket over ``BUCKET`` rows is cut into parts, its largest class apart from the
@@ -333,19 +336,20 @@ def remaining_links(unique: DataFrame, classes: DataFrame, similarity: float = S
 
     def run(batches):
         for table in _whole(batches, "task"):
-            task, ids, classes = (table[name].to_numpy() for name in ("task", "doc_id", "class"))
+            task, classes = table["task"].to_numpy(), table["class"].to_numpy()
             cuts = np.flatnonzero(np.append(True, task[1:] != task[:-1]))
             links = []
             for start, end in zip(cuts.tolist(), np.append(cuts[1:], len(task)).tolist()):
                 if (classes[start:end] != classes[start]).any():
                     texts = [np.frombuffer(x.as_py(), "<u4") for x in table["shingles"].slice(start, end - start)]
                     links += [(start + i, start + j) for i, j in joining_links(texts, classes[start:end], similarity)]
-            a, b = ids[np.array(links, np.int64).reshape(-1, 2).T]
-            yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
+            a, b = classes[np.array(links, np.int64).reshape(-1, 2).T]
+            yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     return (
         met.select("doc_id", "class", F.explode(tasks).alias("task")).join(unique.select("doc_id", "shingles"), "doc_id")
-        .repartition("task").sortWithinPartitions("task").mapInArrow(run, "a bigint, b bigint")
+        .select("task", "class", "shingles").repartition("task").sortWithinPartitions("task")
+        .mapInArrow(run, "a bigint, b bigint").distinct()
     )
 
 
@@ -357,14 +361,14 @@ def _text_classes(documents: DataFrame, similarity: float = SIMILARITY) -> tuple
     unique = table.join(first.select("number"), "number", "left_semi").select(
         F.col("number").alias("doc_id"), "shingles", "keys", "marks"
     )
-    pairs = stored(candidates(unique), "close-pairs")
-    links = stored(verified(pairs, unique, similarity), "near-links")
+    links = stored(verified(candidates(unique), unique, similarity), "near-links")
     classes = connected_components(links, "a", "b", lambda c: c)
     more = stored(remaining_links(unique, classes, similarity), "remaining-links")
-    if not more.isEmpty():
-        classes = connected_components(links.unionByName(more), "a", "b", lambda c: c)
-    texts = first.join(classes.withColumnRenamed("node", "number"), "number", "left").select(
-        "digest", "doc_id", F.coalesce("label", "number").alias("class")
+    merged = connected_components(more, "a", "b", lambda c: c)
+    texts = (
+        first.join(classes.withColumnRenamed("node", "number"), "number", "left")
+        .select("digest", "doc_id", F.coalesce("label", "number").alias("node"))
+        .join(merged, "node", "left").select("digest", "doc_id", F.coalesce("label", "node").alias("class"))
     )
     return table.select("doc_id", "digest"), stored(texts, "text-classes")
 
@@ -374,13 +378,14 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     class, named by its smallest doc_id.
 
     Equal texts are always one class, empty ones too; texts of white space alone are alike
-    only if equal. A null text is like no
-    other. Texts under five words are compared as one shingle. Different texts with the same
-    doc_id are classed each by itself; where that id is the smallest of several classes, they
-    have the same name."""
+    only if equal. A null text is like no other. Texts under five words are compared as one
+    shingle, and texts of any length whole. Different texts with the same doc_id are classed each
+    by itself; where that id is the smallest of several classes, they have the same name. Rows
+    without an id take part, but give no name: a class of such rows alone has a null class_id. An
+    empty table gives no rows, and other columns are left out."""
     copies, texts = _text_classes(documents, similarity)
-    names = texts.groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    return copies.join(texts.select("digest", "class").join(names, "class"), "digest").select("doc_id", "class_id")
+    names = ids_back(texts).groupBy("class").agg(F.min("doc_id").alias("class_id"))
+    return ids_back(copies.join(texts.select("digest", "class").join(names, "class"), "digest").select("doc_id", "class_id"))
 
 
 def deduplicate(documents: DataFrame) -> DataFrame:
@@ -390,10 +395,10 @@ def deduplicate(documents: DataFrame) -> DataFrame:
     named = documents.where(F.col("doc_id").isNotNull())
     _, texts = _text_classes(named)
     keep = texts.groupBy("class").agg(F.min(F.struct("doc_id", "digest")).alias("kept")).select(
-        F.col("kept.doc_id").alias("kept_id"), F.col("kept.digest").alias("kept_digest")
+        F.col("kept.doc_id").alias("__id"), F.col("kept.digest").alias("__digest")
     )
-    same = (named["doc_id"] == keep["kept_id"]) & (_digest() == keep["kept_digest"])
-    one = named.join(keep, same, "left_semi").dropDuplicates(["doc_id", "text"]).select(documents.columns)
+    rows = named.select("*", F.col("doc_id").cast("bigint").alias("__id"), _digest().alias("__digest"))
+    one = rows.join(keep, ["__id", "__digest"], "left_semi").dropDuplicates(["__id", "__digest"]).select(documents.columns)
     return one.unionByName(documents.where(F.col("doc_id").isNull()))
 
 

@@ -149,7 +149,7 @@ def fit(
 def scorer(model: ToxicityModel):
     """A UDF of a text column: the score of every text, whole and by itself. Null and empty
     texts get one common score."""
-    return text_column(lambda text: pa.array(model.score(text)), "double", most_bytes=8_000_000)
+    return text_column(lambda text: pa.array(model.score(text)), "double", most_bytes=2_000_000)
 
 
 def train(documents: DataFrame, labels: DataFrame, rows: int = 1500, folds: int = 5) -> ToxicityModel:

@@ -104,7 +104,7 @@ def encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
-def slices(batch: pa.RecordBatch, text: str = "text", most_bytes: int = 8_000_000):
+def slices(batch: pa.RecordBatch, text: str = "text", most_bytes: int = 2_000_000):
     """The rows of ``batch`` in runs of about ``most_bytes`` of text, one row at least,
     so that memory follows the run and not the batch."""
     if not batch.num_rows:
@@ -116,7 +116,7 @@ def slices(batch: pa.RecordBatch, text: str = "text", most_bytes: int = 8_000_00
         yield batch.slice(a, b - a)
 
 
-def text_column(function, kind: str, most_bytes: int = 8_000_000):
+def text_column(function, kind: str, most_bytes: int = 2_000_000):
     """A vectorised UDF of a text column from ``function``, which takes an Arrow string array
     and gives one value a text; it is called on runs of about ``most_bytes``."""
 

@@ -41,6 +41,13 @@ def test_near_duplicate_classes(spark, odd, odd_documents):
         assert found == _classes({r.doc_id: r.text for r in documents.collect()})
 
 
+def test_rows_without_an_id(spark):
+    words = "one two three four five six"
+    rows = [(None, words), (7, words), (5, words.upper()), (None, "a b c d e"), (None, None), (None, None)]
+    found = order_minhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, found)) == {(None, 5): 1, (7, 5): 1, (5, 5): 1, (None, None): 3}
+
+
 def test_large_group_is_split_and_stays_whole(spark, monkeypatch):
     monkeypatch.setattr(order_minhash, "BUCKET", 20)
     rng = random.Random(3)
