@@ -11,10 +11,13 @@ class EliasFano:
     """A rising sequence of unsigned integers under ``top``.
 
     Values are split into lower bytes, stored as they are, and an upper part, stored as one
-    bit vector with a one for each value, set off by how far the upper part has risen."""
+    bit vector with a one for each value, set off by how far the upper part has risen. The place
+    of every ``CHUNK``-th one is kept too, so that a part can be read without what is before it."""
 
-    def __init__(self, count: int, lower: np.ndarray, upper: np.ndarray):
-        self.count, self.lower, self.upper = count, lower, upper
+    CHUNK = 1024
+
+    def __init__(self, count: int, lower: np.ndarray, upper: np.ndarray, starts: np.ndarray):
+        self.count, self.lower, self.upper, self.starts = count, lower, upper, starts
 
     @classmethod
     def of(cls, values: np.ndarray, top: int) -> "EliasFano":
@@ -25,15 +28,21 @@ class EliasFano:
         places = (values >> np.uint64(8 * width)).astype(np.int64) + np.arange(len(values))
         bits = np.zeros(int(places[-1]) + 1 if len(places) else 0, np.uint8)
         bits[places] = 1
-        return cls(len(values), lower, np.packbits(bits))
-
-    def values(self) -> np.ndarray:
-        """The whole sequence."""
+        return cls(len(values), lower, np.packbits(bits), np.append(places[:: cls.CHUNK], len(bits)))
+
+    def read(self, first: int, last: int) -> np.ndarray:
+        """The values from number ``first`` to before ``last``, whole chunks of them decoded."""
+        if first >= last:
+            return np.zeros(0, np.uint64)
+        low, high = first // self.CHUNK, -(-last // self.CHUNK)
+        start, end = int(self.starts[low]), int(self.starts[high])
+        ones = np.flatnonzero(np.unpackbits(self.upper[start // 8:-(-end // 8)])[start % 8:])
+        number = np.arange(low * self.CHUNK, min(high * self.CHUNK, self.count))
+        rise = (start + ones[: len(number)] - number)[first - number[0]:last - number[0]].astype(np.uint64)
         width = self.lower.shape[1]
-        wide = np.zeros((self.count, 8), np.uint8)
-        wide[:, :width] = self.lower
-        upper = np.flatnonzero(np.unpackbits(self.upper))[: self.count] - np.arange(self.count)
-        return wide.view("<u8").reshape(-1) | (upper.astype(np.uint64) << np.uint64(8 * width))
+        wide = np.zeros((last - first, 8), np.uint8)
+        wide[:, :width] = self.lower[first:last]
+        return wide.view("<u8").reshape(-1) | (rise << np.uint64(8 * width))
 
 
 class Trie:
@@ -71,7 +80,7 @@ class Trie:
         """One file for each array, ready for memory mapping."""
         for depth, level in enumerate(self.levels):
             for name in ("keys", "pointers"):
-                for part in ("lower", "upper"):
+                for part in ("lower", "upper", "starts"):
                     np.save(os.path.join(folder, f"{depth}-{name}-{part}.npy"), getattr(level[name], part))
                 np.save(os.path.join(folder, f"{depth}-{name}-count.npy"), level[name].count)
             np.save(os.path.join(folder, f"{depth}-codes.npy"), level["codes"])
@@ -85,25 +94,35 @@ class Trie:
             return np.load(path, mmap_mode="r" if os.path.getsize(path) > 1 << 16 else None)
 
         return cls([
-            {name: EliasFano(int(load(d, f"{name}-count")), load(d, f"{name}-lower"), load(d, f"{name}-upper"))
+            {name: EliasFano(int(load(d, f"{name}-count")), *(load(d, f"{name}-{part}") for part in ("lower", "upper", "starts")))
              for name in ("keys", "pointers")} | {"codes": load(d, "codes"), "scale": load(d, "scale")}
             for d in range(depth)
         ])
 
     def successors(self, depth: int, parent: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The node numbers of ``ids`` among the successors of ``parent``, -1 where there is
-        none or the parent is -1. Fastest for queries in rising order."""
+        none or the parent is -1.
+
+        The pointers tell where a parent's successors lie, and only chunks with successors of
+        some parent asked for are read. Fastest for queries in rising order."""
         level = self.levels[depth]
         found = np.full(len(ids), -1, np.int64)
-        if not level["keys"].count:
-            return found
         ask = np.flatnonzero(parent >= 0)
-        key = ids[ask].astype(np.uint64)
+        if not len(ask) or not level["keys"].count:
+            return found
+        key, parents = ids[ask].astype(np.uint64), np.unique(parent[ask])
         if depth:
             key |= parent[ask].astype(np.uint64) << np.uint64(32)
-        keys = level["keys"].values()
-        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-        found[ask] = np.where(keys[at] == key, at, -1)
+        base = int(parents[0])
+        pointers = level["pointers"].read(base, int(parents[-1]) + 2).astype(np.int64)
+        first, last = pointers[parents - base], pointers[parents - base + 1]
+        first, last = first[first < last], last[first < last]
+        gap = np.flatnonzero(first[1:] // EliasFano.CHUNK > (last[:-1] - 1) // EliasFano.CHUNK + 1)
+        for a, b in zip(first[np.append(0, gap + 1)] if len(first) else [], np.append(last[gap], last[-1:])):
+            keys = level["keys"].read(int(a), int(b))
+            here = slice(None) if not len(gap) else np.flatnonzero((key >= keys[0]) & (key <= keys[-1]))
+            at = np.minimum(np.searchsorted(keys, key[here]), len(keys) - 1)
+            found[ask[here]] = np.where(keys[at] == key[here], a + at, found[ask[here]])
         return found
 
     def value(self, depth: int, node: np.ndarray, column: int = 0) -> np.ndarray:

@@ -5,7 +5,8 @@ distance d the squared projected distance is d squared times a chi-square variab
 vectors are likely near in the projection too, and how likely is known exactly. Every block
 of rows holds a kd-tree over its projections. A query takes the tree's leaves in order of
 their projected distance, computes true scores there, and stops when, by the chi-square
-law, a vector better than its k-th best has too small a chance to lie beyond.
+law, a vector better than its k-th best has too small a chance to lie beyond. Queries go in
+step: each takes its own next leaves, and a leaf is multiplied with all queries that want it.
 
 The largest inner product is sought: one more coordinate brings all vectors to the same
 length, after which the nearest vector is the one with the largest product.
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from listinglens.llm.common import read_table, stored
 
 DIMENSIONS = 6
-LEAF = 32
+LEAF = 256
+STEPS = 8  # in which a query takes all leaves, if nothing stops it
 
 
 def chi_square(x: np.ndarray, degrees: int = DIMENSIONS) -> np.ndarray:
@@ -62,30 +64,53 @@ class Block:
         self.ends = np.append(self.starts[1:], len(ids))
         self.projection = projection
 
-    def search(self, query: np.ndarray, own: int, k: int, confidence: float, floor: float = -np.inf):
-        """(ids, scores) of about the k best rows but ``own``; ``floor`` is a score that the
-        caller has k better ones for already."""
-        length = np.linalg.norm(query)
-        at = query @ self.projection[:-1]
-        gap = np.maximum(np.maximum(self.low - at, at - self.high), 0)
-        far = (gap**2).sum(1)
-        leaves = np.argsort(far)
-        ids, scores, worst, step = np.zeros(0, np.int64), np.zeros(0), floor, 8
-        for i in range(0, len(leaves), step):
-            reach = length**2 + self.longest**2 - 2 * worst
-            if worst > -np.inf and (reach <= 0 or chi_square(far[leaves[i]] / reach) >= confidence):
-                break
-            rows = np.concatenate([np.arange(self.starts[x], self.ends[x]) for x in leaves[i:i + step]])
-            rows = rows[self.ids[rows] != own]
-            ids = np.concatenate([ids, self.ids[rows]])
-            scores = np.concatenate([scores, self.vectors[rows] @ query])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(scores) == k:
-                worst = max(floor, scores[-1])
+    def search(self, queries: np.ndarray, own: np.ndarray, k: int, confidence: float) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, scores), a row a query: about the ``k`` best rows but that with its ``own`` id,
+        in no order. Places without a row have the score -inf."""
+        n, leaves = len(queries), len(self.starts)
+        at, far = queries @ self.projection[:-1], np.zeros((n, leaves))
+        for low, high, x in zip(self.low.T, self.high.T, at.T[:, :, None]):
+            far += np.maximum(np.maximum(low - x, x - high), 0) ** 2
+        order, lengths = np.argsort(far, 1), (queries**2).sum(1)
+        width, step = int((self.ends - self.starts).max()), -(-leaves // STEPS)
+        ids, scores = np.full((n, k), np.iinfo(np.int64).max), np.full((n, k), -np.inf)
+        active = np.arange(n)
+        for first in range(0, leaves, step):
+            if first:
+                nearest = far[active, order[active, first]]
+                reach = lengths[active] + self.longest**2 - 2 * scores[active].min(1)
+                active = active[(reach > 0) & (chi_square(nearest / np.maximum(reach, 1e-300)) < confidence)]
+                if not len(active):
+                    break
+            wanted = order[active, first:first + step]
+            found = np.full((*wanted.shape, width), -np.inf)
+            places = np.zeros(found.shape, np.int64)
+            who = np.argsort(wanted, None, kind="stable")
+            leaf, counts = np.unique(wanted, return_counts=True)
+            for j, some in zip(leaf, np.split(who, np.cumsum(counts)[:-1])):
+                a, b = self.starts[j], self.ends[j]
+                row, slot = np.divmod(some, wanted.shape[1])
+                found[row, slot, : b - a] = queries[active[row]] @ self.vectors[a:b].T
+                places[row, slot, : b - a] = self.ids[a:b]
+            found[places == own[active, None, None]] = -np.inf
+            ids[active], scores[active] = _best(
+                np.hstack([ids[active], places.reshape(len(active), -1)]), np.hstack([scores[active], found.reshape(len(active), -1)]), k
+            )
         return ids, scores
 
 
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest scores of each row with their ids; of equal scores the smaller ids."""
+    if scores.shape[1] <= k:
+        return ids, scores
+    take = np.argpartition(-scores, k - 1, 1)[:, :k]
+    least = np.take_along_axis(scores, take, 1).min(1)
+    for row in np.flatnonzero(((scores >= least[:, None]).sum(1) > k) & (least > -np.inf)):
+        tied = np.flatnonzero(scores[row] >= least[row])
+        take[row] = tied[np.lexsort((ids[row, tied], -scores[row, tied]))[:k]]
+    return np.take_along_axis(ids, take, 1), np.take_along_axis(scores, take, 1)
+
+
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     """(vec_id, vector as doubles) of the rows that can be compared: not null, without null,
     infinite or undefined components, and not all zero."""
@@ -96,7 +121,7 @@ def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
 
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: float = 0.97, block_rows: int = 20_000,
-    query_rows: int = 500, seed: int = 11,
+    query_rows: int = 2000, seed: int = 11,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row of ``queries`` the k rows of ``vectors``
     with the largest inner product, the row of its own id left out.
@@ -127,9 +152,12 @@ def nearest(
         if rows.num_rows:
             ids, first = np.unique(rows["vec_id"].to_numpy(), return_index=True)
             block = Block(ids, matrix(rows)[first], longest, projection)
-            for own, query in zip(questions["vec_id"].to_pylist(), matrix(questions) if questions.num_rows else []):
-                found, scores = block.search(query, own, k, confidence)
-                out.append((np.full(len(found), own), found, scores))
+            for start in range(0, questions.num_rows, 128):
+                some = questions.slice(start, 128)
+                own = some["vec_id"].to_numpy()
+                found, scores = block.search(matrix(some), own, k, confidence)
+                row, place = np.nonzero(scores > -np.inf)
+                out.append((own[row], found[row, place], scores[row, place]))
         return pa.table([np.concatenate(x) for x in zip(*out)], ["query_id", "vec_id", "score"])
 
     left = part(vectors, blocks, asked, True).groupBy("own", "other")

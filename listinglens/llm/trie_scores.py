@@ -30,7 +30,8 @@ from listinglens.llm.token_ids import slices
 
 TRIGRAM, BIGRAM, SMOOTHING = 100.0, 0.5, 300.0  # A, B and C (N + V + 1)
 START, END = np.uint64(1), np.uint64(2)
-SHARD_TOKENS, TASK_TOKENS = 4_000_000, 250_000_000
+SHARD_BYTES = 3_000_000  # of text; about half a million tokens, which a task holds several times over
+TASK_SHARDS = 64
 _FIELDS = (("word", "<u8"), ("one", "<u4"), ("two", "<u4"), ("doc", "<u4"))
 
 
@@ -142,16 +143,19 @@ def score(
     ``score`` is the model's log10 probability of the whole text and ``base_score`` that of
     add-one word counts. The model learns from the rows for which ``training`` holds; none
     may. A null text is an empty one, which has only its end. Rows with the same doc_id count
-    as one document. Contexts are told apart by 32-bit hashes, words by 64 bits."""
+    as one document, those without an id too. Texts are scored whole whatever their length, an
+    empty table gives no rows, and other columns are left out. Contexts are told apart by 32-bit hashes, words by 64 bits."""
     known = stored(vocabulary(documents, training), "words")
     learnt, distinct = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total = learnt + distinct + 1
-    shards = max(32, -(-learnt // SHARD_TOKENS))
+    size, starts = documents.agg(
+        F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.when(training, 1))
+    ).first()
+    shards = max(32, -(-size // SHARD_BYTES))
     often = {
         int(np.int64(r.word).view(np.uint64)): r["count"]
         for r in known.where(F.col("count") > max(1000, learnt // (4 * shards))).collect()
     }  # fewer than 4 x shards words can be that frequent
-    starts = documents.where(training).count()
     weights = (trigram, bigram, smoothing / total)
     frequent = np.array(sorted(often), np.uint64)
 
@@ -214,7 +218,7 @@ def score(
         if held:
             yield partial(held)
 
-    tasks = max(32, -(-learnt // TASK_TOKENS))
+    tasks = max(32, -(-shards // TASK_SHARDS))
     shares = (
         _dealt(documents, training, shards, frequent)
         .repartition(tasks, "shard").sortWithinPartitions("shard")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from listinglens.llm import order_minhash, srs_search, trie_scores
 from listinglens.llm.common import fold, read_table
-from listinglens.llm.elias_fano import EliasFano
+from listinglens.llm.elias_fano import EliasFano, Trie
 
 
 def _classes(texts):
@@ -140,12 +140,40 @@ def test_unusable_vectors_take_no_part(spark):
     assert srs_search.nearest(vectors.where("false"), vectors).count() == 0
 
 
+def test_equal_vectors_come_by_id(spark):
+    """Made up: a vector held by most rows, so that more than k neighbours tie."""
+    rows = [(i, [1.0, 0.0] if i % 3 else [0.9, 0.1 + i]) for i in range(1, 400)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, vector array<double>")
+    found = srs_search.nearest(vectors, vectors.where("vec_id = 2"), 5, block_rows=10_000).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 4, 5, 7, 8]
+
+
 def test_elias_fano_round_trip():
     rng = np.random.default_rng(2)
     for top in (1, 100, 2**40, 2**64):
-        values = np.sort(rng.integers(0, top, 500, dtype=np.uint64, endpoint=False))
-        assert (EliasFano.of(values, top).values() == values).all()
-    assert len(EliasFano.of(np.zeros(0, np.uint64), 10).values()) == 0
+        values = np.sort(rng.integers(0, top, 5000, dtype=np.uint64, endpoint=False))
+        packed = EliasFano.of(values, top)
+        for a, b in [(0, 5000), (0, 0), (1023, 1025), (4999, 5000), *np.sort(rng.integers(0, 5001, (50, 2)), 1)]:
+            assert (packed.read(a, b) == values[a:b]).all()
+    assert len(EliasFano.of(np.zeros(0, np.uint64), 10).read(0, 0)) == 0
+
+
+def test_lookups_read_only_their_context(monkeypatch):
+    """A trie of 3,000 words with up to 40 successors each, against a dictionary."""
+    rng = np.random.default_rng(3)
+    pairs = np.unique(np.stack([rng.integers(0, 3000, 60_000), rng.integers(0, 2**32, 60_000) % 500], 1), axis=0)
+    words = np.arange(3000, dtype=np.uint64) * np.uint64(7)
+    trie = Trie.build([words, pairs[:, 1]], [np.zeros(3000, np.int64), pairs[:, 0]], [[np.zeros(3000)], [np.zeros(len(pairs))]])
+    number = {tuple(p): i for i, p in enumerate(pairs.tolist())}
+    read, decoded = EliasFano.read, []
+    monkeypatch.setattr(EliasFano, "read", lambda self, a, b: decoded.append(b - a) or read(self, a, b))
+    for parents in ([5], [5, 2990], list(range(3000)), [-1, 7, 7]):
+        parent, ids = np.repeat(parents, 500), np.tile(np.arange(500), len(parents))
+        decoded.clear()
+        found = trie.successors(1, parent, ids)
+        assert found.tolist() == [number.get((p, i), -1) for p, i in zip(parent.tolist(), ids.tolist())]
+        assert sum(decoded) < 60 * len(parents) + 3000
+    assert trie.successors(0, np.zeros(3, np.int64), np.array([0, 1, 7])).tolist() == [0, -1, 1]
 
 
 def test_scores_follow_the_formula(spark, odd, odd_documents):
@@ -174,3 +202,9 @@ def test_scores_follow_the_formula(spark, odd, odd_documents):
             )
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(one[w] > 0 for w in words), known)
             assert abs(r.base_score - base) < 1e-6 * abs(base) and abs(r.score - model) < 1e-3 * len(words)
+
+
+def test_scores_of_no_documents_and_rows_without_an_id(spark, no_documents):
+    assert trie_scores.score(no_documents, F.lit(True)).count() == 0
+    rows = spark.createDataFrame([(None, "a b"), (None, None), (1, "a b c")], "doc_id bigint, text string")
+    assert {r.doc_id: r.n_tokens for r in trie_scores.score(rows, F.lit(True)).collect()} == {None: 4, 1: 4}
