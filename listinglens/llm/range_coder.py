@@ -1,13 +1,13 @@
 """Adaptive range coding of token ids in independent, checksummed blocks.
 
 Three predictions compete for every id. Order 2 is the id that last followed the same
-two ids, order 1 the id that last followed the same one id, and order 0 is the block's
-own distribution of id sizes. Each context keeps how often it was right lately; that
-pair of confidences picks an adaptive distribution that mixes the events "order 2 is
-right", "order 1 is right" and "an id of k bits", and this distribution drives the
-arithmetic coder. Ids of k bits are told apart by their k - 1 lower bits.
+two ids, order 1 the id that last followed the same one id, and order 0 is how often each
+id comes in the whole message, which its head says once. The two contexts keep how often
+they were right lately; that pair of confidences picks an adaptive mixture of the events
+"order 2 is right", "order 1 is right" and "neither", and in the last case order 0 shares
+out what is left. One step of the arithmetic coder codes event and id together.
 
-Blocks start from nothing and have a checksum each, so one damaged block leaves the
+Blocks start from the head alone and have a checksum each, so one damaged block leaves the
 others readable. Being independent, they are also coded in step, one id of every block
 at a time, which turns the per-id work into array operations over all blocks.
 """
@@ -18,61 +18,67 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"IDRC1\x00\x00\x00"
+MAGIC = b"IDRC2\x00\x00\x00"
 BLOCK = 4096
-_EVENTS = 2 + 33  # order 2 right, order 1 right, ids of 0 to 32 bits
-_TOTAL = 1 << 16
+KNOWN = 1 << 15  # ids that order 0 can tell apart; rarer ones follow an escape as they are
+_SHARES = 16  # bits of an order 0 frequency
+_EVENTS = 12  # bits of an event's frequency
 _SLOTS1, _SLOTS2 = 1 << 10, 1 << 11
 _U = np.uint64
+_PART = _U(_SHARES + _EVENTS)
+
+
+def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(known ids, shares): the most frequent ids in rising order, and the share of each and of
+    an escape for all others, which add up to 2^16. Only an escape can have none."""
+    known, counts = np.unique(ids, return_counts=True)
+    if len(known) > KNOWN:
+        top = np.sort(np.argpartition(-counts, KNOWN)[:KNOWN])
+        known, counts = known[top], counts[top]
+    counts = np.append(counts, len(ids) - counts.sum())
+    free = (1 << _SHARES) - np.count_nonzero(counts)
+    shares = np.where(counts > 0, 1 + counts * free // max(len(ids), 1), 0)
+    shares[np.argmax(shares)] += (1 << _SHARES) - shares.sum()
+    return known, shares
 
 
 class _Model:
-    """The adaptive state of all blocks of a message, one row a block."""
+    """The adaptive state of all blocks of a message. Ids go by a code: their place among the
+    known ones, or 2^16 more than the id itself."""
 
-    def __init__(self, blocks: int, events: int):
+    def __init__(self, blocks: int):
         self.row = np.arange(blocks)
-        self.slot1 = self.row * _SLOTS1
-        self.slot2 = self.row * _SLOTS2
-        self.seen1 = np.zeros(blocks * _SLOTS1, np.int64)
-        self.seen2 = np.zeros(blocks * _SLOTS2, np.int64)
-        even = np.arange(events + 1) * _TOTAL // events
-        self.cdf = np.tile(even.astype(np.int32), (blocks * 16, 1))
-        # Where each event, once seen, pulls the distribution; every event keeps 1/2^12 or more.
-        k = np.arange(events + 1)
-        floor = 24
-        self.pull = np.where(
-            k[None, :] > k[:-1, None], _TOTAL - floor * (events - k[None, :]), floor * k[None, :]
-        ).astype(np.int32)
+        self.slot1, self.slot2 = self.row * _SLOTS1, self.row * _SLOTS2
+        self.seen1 = np.full(blocks * _SLOTS1, -4, np.int64)
+        self.seen2 = np.full(blocks * _SLOTS2, -4, np.int64)
+        self.right1, self.right2 = (np.full(blocks * 16, 1 << 13, np.int64) for _ in range(2))
         self.last = np.zeros(blocks, np.int64)
         self.before = np.zeros(blocks, np.int64)
 
     def predict(self, n: int) -> None:
-        """Look up both contexts for the first ``n`` blocks."""
-        last, before = self.last[:n], self.before[:n]
-        self.at1 = self.slot1[:n] + ((last * 40503 >> 4) & (_SLOTS1 - 1))
-        self.at2 = self.slot2[:n] + (((last * 40503 ^ before * 30011) >> 3) & (_SLOTS2 - 1))
-        entry1, entry2 = self.seen1[self.at1], self.seen2[self.at2]
-        self.guess1, self.sure1 = entry1 >> 2, entry1 & 3
-        self.guess2, self.sure2 = entry2 >> 2, entry2 & 3
-        self.mix = self.row[:n] * 16 + self.sure2 * 4 + self.sure1
-        self.table = self.cdf[self.mix]
-
-    def learn(self, ids: np.ndarray, event: np.ndarray) -> None:
-        """Adapt to the ids that came."""
-        n = len(ids)
-        self.cdf[self.mix] = self.table + ((self.pull[event] - self.table) >> 5)
-        for seen, at, guess, sure in (
-            (self.seen1, self.at1, self.guess1, self.sure1), (self.seen2, self.at2, self.guess2, self.sure2),
-        ):
-            right = guess == ids
-            seen[at] = ids << 2 | np.where(right, np.minimum(sure + 1, 3), 0)
+        """What both contexts of the first ``n`` blocks expect, and how likely: of 2^12 parts,
+        order 2 has ``two`` and order 1 has ``one``."""
+        last = self.last[:n] * 40503
+        self.at1 = self.slot1[:n] + (last >> 4 & _SLOTS1 - 1)
+        self.at2 = self.slot2[:n] + ((last ^ self.before[:n] * 30011) >> 3 & _SLOTS2 - 1)
+        self.entry1, self.entry2 = self.seen1[self.at1], self.seen2[self.at2]
+        self.guess1, self.guess2 = self.entry1 >> 2, self.entry2 >> 2
+        self.mix = self.row[:n] * 16 + ((self.entry2 & 3) << 2 | self.entry1 & 3)
+        self.chance1, self.chance2 = self.right1[self.mix], self.right2[self.mix]
+        self.two = 1 + (self.chance2 * 4000 >> 16)
+        self.one = 1 + ((4094 - self.two) * self.chance1 >> 16)
+        self.both = self.two + self.one
+
+    def learn(self, codes: np.ndarray, hit1: np.ndarray, hit2: np.ndarray) -> None:
+        """Adapt to the ids that came; ``hit1`` and ``hit2`` tell which guesses were right."""
+        n = len(codes)
+        self.right2[self.mix] = self.chance2 + ((hit2 << 16) - self.chance2 >> 5)
+        self.right1[self.mix] = self.chance1 + (((hit1 & ~hit2) << 16) - self.chance1 >> 5)
+        fresh = codes << 2
+        self.seen1[self.at1] = fresh | np.minimum((self.entry1 & 3) + 1, 3) * hit1
+        self.seen2[self.at2] = fresh | np.minimum((self.entry2 & 3) + 1, 3) * hit2
         self.before[:n] = self.last[:n]
-        self.last[:n] = ids
-
-
-def _bits(ids: np.ndarray) -> np.ndarray:
-    """Number of binary digits; exact, as doubles hold all 32-bit values."""
-    return np.frexp(ids.astype(np.float64))[1].astype(np.int64)
+        self.last[:n] = codes
 
 
 def _columns(ids: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,31 +95,34 @@ def _columns(ids: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
 def encode(ids: np.ndarray, block: int = BLOCK) -> bytes:
     """The coded form of unsigned 32-bit ``ids``; empty input gives a header only."""
     ids = np.ascontiguousarray(ids, "<u4")
-    events = 3 + (int(ids.max()).bit_length() if len(ids) else 0)
-    head = MAGIC + np.array([len(ids), block, events], "<u4").tobytes()
+    known, shares = _frequencies(ids) if len(ids) else (ids, np.zeros(0, np.int64))
+    head = MAGIC + np.array([len(ids), block, len(known)], "<u4").tobytes()
     if not len(ids):
         return head
-    table, width = _columns(ids, block)
+    place = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+    table, width = _columns(np.where(known[place] == ids, place, ids.astype(np.int64) + (1 << 16)), block)
+    below = np.cumsum(shares) - shares
     n = table.shape[1]
-    model = _Model(n, events)
+    model = _Model(n)
     low, span = np.zeros(n, _U), np.full(n, 2**64 - 1, _U)
     words = np.zeros((n, 2 * len(width) + 4), np.uint32)
     used = np.zeros(n, np.int64)
 
-    def narrow(start, size, shift):
+    def narrow(at, start, size, shift):
         """Take the part [start, start + size) of the current span's 2^shift parts."""
-        m = len(start)
-        part = span[:m] >> shift
-        moved = low[:m] + part * start
-        for b in np.flatnonzero(moved < low[:m]):  # a carry into words already put out
-            w = used[b] - 1
-            while words[b, w] == 0xFFFFFFFF:
-                words[b, w] = 0
-                w -= 1
-            words[b, w] += 1
-        low[:m] = moved
-        span[:m] = part * size
-        full = np.flatnonzero(span[:m] < _U(1 << 32))
+        part = span[at] >> shift
+        moved = low[at] + part * start
+        carried = moved < low[at]
+        if carried.any():  # into words already put out
+            for b in model.row[at][carried]:
+                w = used[b] - 1
+                while words[b, w] == 0xFFFFFFFF:
+                    words[b, w] = 0
+                    w -= 1
+                words[b, w] += 1
+        low[at] = moved
+        span[at] = part * size
+        full = model.row[at][span[at] < _U(1 << 32)]
         words[full, used[full]] = low[full] >> _U(32)
         used[full] += 1
         low[full] <<= _U(32)
@@ -122,68 +131,78 @@ def encode(ids: np.ndarray, block: int = BLOCK) -> bytes:
     for t, m in enumerate(width):
         now = table[t, :m]
         model.predict(m)
-        bits = _bits(now)
-        event = np.where(now == model.guess2, 0, np.where(now == model.guess1, 1, 2 + bits))
-        row = np.arange(m)
-        start = model.table[row, event]
-        narrow(start.astype(_U), (model.table[row, event + 1] - start).astype(_U), _U(16))
-        lower = np.where(event > 2, np.maximum(bits - 1, 0), 0)
-        narrow((now & ((1 << lower) - 1)).astype(_U), _U(1), lower.astype(_U))
-        model.learn(now, event)
+        hit1, hit2 = now == model.guess1, now == model.guess2
+        symbol = np.minimum(now, len(known))
+        rest = 4096 - model.both
+        start = np.where(hit2, 0, np.where(hit1, model.two << _SHARES, (model.both << _SHARES) + rest * below[symbol]))
+        size = np.where(hit2, model.two << _SHARES, np.where(hit1, model.one << _SHARES, rest * shares[symbol]))
+        narrow(slice(m), start.astype(_U), size.astype(_U), _PART)
+        if shares[-1]:
+            rare = np.flatnonzero((symbol == len(known)) & ~hit1 & ~hit2)
+            for shift in (16, 0):
+                narrow(rare, (now[rare] - (1 << 16) >> shift & 0xFFFF).astype(_U), _U(1), _U(16))
+        model.learn(now, hit1, hit2)
     for shift in (32, 0):
         words[np.arange(n), used] = (low >> _U(shift)) & _U(0xFFFFFFFF)
         used += 1
     sums = np.array([zlib.crc32(ids[i:i + block].tobytes()) for i in range(0, len(ids), block)], "<u4")
     body = words[np.arange(words.shape[1]) < used[:, None]].astype("<u4")
-    return b"".join([head, used.astype("<u4").tobytes(), sums.tobytes(), body.tobytes()])
+    return b"".join([head, *(x.astype("<u4").tobytes() for x in (known, shares, used, sums, body))])
 
 
 def decode(data: bytes) -> np.ndarray:
     """The ids that :func:`encode` was given. Raises ValueError where a checksum fails."""
     if data[:8] != MAGIC:
         raise ValueError("not a message of coded ids")
-    count, block, events = np.frombuffer(data, "<u4", 3, 8).tolist()
+    count, block, size = np.frombuffer(data, "<u4", 3, 8).tolist()
     if not count:
         return np.zeros(0, np.uint32)
     n = -(-count // block)
-    used = np.frombuffer(data, "<u4", n, 20).astype(np.int64)
-    sums = np.frombuffer(data, "<u4", n, 20 + 4 * n)
-    body = np.append(np.frombuffer(data, "<u4", offset=20 + 8 * n), np.zeros(2, np.uint32)).astype(_U)
+    known, shares, used, sums, body = np.split(np.frombuffer(data, "<u4", offset=20), np.cumsum([size, size + 1, n, n]))
+    shares, used = shares.astype(np.int64), used.astype(np.int64)
+    if shares.sum() != 1 << _SHARES or used.sum() != len(body):
+        raise ValueError("the head of the message is damaged")
+    below, symbols = np.cumsum(shares) - shares, np.repeat(np.arange(size + 1), shares)
+    body = np.append(body, np.zeros(2, np.uint32)).astype(_U)
     at = np.cumsum(used) - used
     code = body[at] << _U(32) | body[at + 1]
     at += 2
     span = np.full(n, 2**64 - 1, _U)
     table, width = _columns(np.zeros(count, np.uint8), block)
-    model = _Model(n, events)
+    model = _Model(n)
 
-    def narrow(part, start, size):
-        m = len(start)
-        code[:m] -= part * start
-        span[:m] = part * size
-        full = np.flatnonzero(span[:m] < _U(1 << 32))
+    def narrow(some, part, start, size):
+        code[some] -= part * start
+        span[some] = part * size
+        full = model.row[some][span[some] < _U(1 << 32)]
         code[full] = code[full] << _U(32) | body[np.minimum(at[full], len(body) - 1)]
         at[full] += 1
         span[full] <<= _U(32)
 
     for t, m in enumerate(width):
         model.predict(m)
-        row = np.arange(m)
-        part = span[:m] >> _U(16)
-        place = np.minimum(code[:m] // part, _U(_TOTAL - 1)).astype(np.int32)
-        event = (model.table[:, 1:] <= place[:, None]).sum(1)
-        event = np.minimum(event, events - 1)
-        start = model.table[row, event]
-        narrow(part, start.astype(_U), (model.table[row, event + 1] - start).astype(_U))
-        bits = np.maximum(event - 2, 0)
-        lower = np.maximum(bits - 1, 0)
-        part = span[:m] >> lower.astype(_U)
-        value = np.minimum(code[:m] // part, ((1 << lower) - 1).astype(_U))
-        narrow(part, value, _U(1))
-        literal = np.where(bits > 0, (1 << lower) | value.astype(np.int64), 0)
-        now = np.where(event == 0, model.guess2, np.where(event == 1, model.guess1, literal))
-        model.learn(now, event)
+        part = span[:m] >> _PART
+        place = np.minimum(code[:m] // part, _U((1 << 28) - 1)).astype(np.int64)
+        two, both, rest = model.two << _SHARES, model.both << _SHARES, 4096 - model.both
+        hit2 = place < two
+        hit1 = (place < both) & ~hit2
+        symbol = symbols[np.maximum(place - both, 0) // rest]
+        start = np.where(hit2, 0, np.where(hit1, two, both + rest * below[symbol]))
+        narrow(slice(m), part, start.astype(_U), np.where(hit2, two, np.where(hit1, both - two, rest * shares[symbol])).astype(_U))
+        now = np.where(hit2, model.guess2, np.where(hit1, model.guess1, symbol))
+        if shares[-1]:
+            rare = np.flatnonzero((symbol == size) & ~hit1 & ~hit2)
+            value = np.zeros(len(rare), np.int64)
+            for _ in range(2):
+                part = span[rare] >> _U(16)
+                digit = np.minimum(code[rare] // part, _U(0xFFFF))
+                narrow(rare, part, digit, _U(1))
+                value = value << 16 | digit.astype(np.int64)
+            now[rare] = value + (1 << 16)
+        model.learn(now, now == model.guess1, hit2)
         table[t, :m] = now
-    ids = table.T.reshape(-1)[:count].astype("<u4")
+    codes = table.T.reshape(-1)[:count]
+    ids = np.where(codes >> 16, codes - (1 << 16), known[np.clip(codes, 0, size - 1)]).astype("<u4")
     for b in range(n):
         if zlib.crc32(ids[b * block:(b + 1) * block].tobytes()) != sums[b]:
             raise ValueError(f"checksum of block {b} fails")
