@@ -19,11 +19,11 @@ import zlib
 import numpy as np
 
 MAGIC = b"IDRC2\x00\x00\x00"
-BLOCK = 4096
+BLOCK = 1024
 KNOWN = 1 << 15  # ids that order 0 can tell apart; rarer ones follow an escape as they are
 _SHARES = 16  # bits of an order 0 frequency
 _EVENTS = 12  # bits of an event's frequency
-_SLOTS1, _SLOTS2 = 1 << 10, 1 << 11
+_SLOTS1, _SLOTS2 = 1 << 8, 1 << 9
 _U = np.uint64
 _PART = _U(_SHARES + _EVENTS)
 

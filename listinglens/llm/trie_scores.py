@@ -32,6 +32,7 @@ TRIGRAM, BIGRAM, SMOOTHING = 100.0, 0.5, 300.0  # A, B and C (N + V + 1)
 START, END = np.uint64(1), np.uint64(2)
 SHARD_BYTES = 3_000_000  # of text; about half a million tokens, which a task holds several times over
 TASK_SHARDS = 64
+ADDED_ROWS = 1_000_000
 _FIELDS = (("word", "<u8"), ("one", "<u4"), ("two", "<u4"), ("doc", "<u4"))
 
 
@@ -135,6 +136,15 @@ def shard_trie(word, one, two, counts_of: dict[int, int], total: float, weights)
     return Trie.build(ids, parents, values), size[0]
 
 
+def _added(shares: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row a document, the other columns added up."""
+    docs = np.concatenate([s.column("doc_id") for s in shares])
+    order = np.argsort(docs, kind="stable")
+    first = _runs(docs[order])
+    sums = [np.add.reduceat(np.concatenate([s.column(k) for s in shares])[order], first) for k in range(1, 5)]
+    return pa.record_batch([docs[order][first], *sums], shares[0].schema.names)
+
+
 def score(
     documents: DataFrame, training: Column, trigram: float = TRIGRAM, bigram: float = BIGRAM, smoothing: float = SMOOTHING
 ) -> DataFrame:
@@ -203,6 +213,21 @@ def score(
         )
 
     def run(batches):
+        """The shares of all shards of a task, added up by document before they leave it."""
+        open_, rows = [], 0
+        for share in shares(batches):
+            open_.append(share)
+            rows += share.num_rows
+            if rows > ADDED_ROWS:
+                open_ = [_added(open_)]
+                rows = open_[0].num_rows
+                if 2 * rows > ADDED_ROWS:
+                    yield open_.pop()
+                    rows = 0
+        if open_:
+            yield _added(open_)
+
+    def shares(batches):
         shard, held = None, []
         for batch in batches:
             for i in range(batch.num_rows):
@@ -219,13 +244,13 @@ def score(
             yield partial(held)
 
     tasks = max(32, -(-shards // TASK_SHARDS))
-    shares = (
+    parts = (
         _dealt(documents, training, shards, frequent)
         .repartition(tasks, "shard").sortWithinPartitions("shard")
         .mapInArrow(run, "doc_id bigint, n_tokens bigint, n_known bigint, base double, model double")
     )
     opening = float(np.log10((trigram + bigram) * starts + smoothing))
-    return ids_back(shares).groupBy("doc_id").agg(
+    return ids_back(parts).groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(learnt).cast("bigint").alias("train_tokens"),
         (F.sum("base") - F.sum("n_tokens") * float(np.log10(total))).alias("base_score"),
         (F.sum("model") - opening).alias("score"),
