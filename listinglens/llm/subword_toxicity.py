@@ -79,6 +79,14 @@ def _means(values: np.ndarray, owner: np.ndarray, size: np.ndarray) -> np.ndarra
     return np.bincount(owner, values, len(size)) / size
 
 
+def _sums(values: np.ndarray, index: np.ndarray, owner: np.ndarray, owners: int, at_once: int = 1 << 20) -> np.ndarray:
+    """``values[index]`` added up by ``owner``, some at a time to spare memory."""
+    total = np.zeros(owners)
+    for i in range(0, len(index), at_once):
+        total += np.bincount(owner[i:i + at_once], values[index[i:i + at_once]], owners)
+    return total
+
+
 @dataclass
 class ToxicityModel:
     """What scoring needs of the trained vectors: as the softmax is linear, each n-gram's
@@ -107,24 +115,33 @@ def fit(
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(BUCKETS), -4.0)
     b = bags(pa.array(sample.text, pa.string()))
-    parts = [(*subwords(b.words[i:i + 20_000]), i) for i in range(0, len(b.words), 20_000)]
-    gram = np.concatenate([g.astype(np.int32) for g, _, _ in parts])
-    owner = np.concatenate([(o + i).astype(np.int32) for _, o, i in parts])
-    del parts
-    grams = np.maximum(np.bincount(owner, minlength=len(b.words)), 1)
     count = np.diff(b.first)
     text = np.searchsorted(b.first, b.passage, "right") - 1
     texts_of = np.bincount(np.unique(text * len(b.words) + b.word) % len(b.words), minlength=len(b.words))
-    known = np.bincount(gram, texts_of[owner], BUCKETS)[gram] >= least_texts
-    gram, owner = gram[known].astype(np.int64), owner[known].astype(np.int64)
+    del text
+
+    def parts():
+        """The n-grams of some words at a time, as those of all words are many."""
+        for i in range(0, len(b.words), 20_000):
+            gram, owner = subwords(b.words[i:i + 20_000])
+            yield gram, owner + i
+
+    grams, texts = np.zeros(len(b.words), np.int64), np.zeros(BUCKETS)
+    for gram, owner in parts():
+        grams += np.bincount(owner, minlength=len(b.words))
+        texts += np.bincount(gram, texts_of[owner], BUCKETS)
+    grams, known = np.maximum(grams, 1), texts >= least_texts
+    kept = [(gram[known[gram]].astype(np.int32), owner[known[gram]].astype(np.int32)) for gram, owner in parts()]
+    gram, owner = (np.concatenate(x) for x in zip(*kept))
+    del kept
     balance = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())
     rng = np.random.default_rng(seed)
     vectors = np.zeros((BUCKETS, width))
-    vectors[gram] = rng.normal(0, 0.1, (len(gram), width))
+    vectors[known] = rng.normal(0, 0.1, (int(known.sum()), width))
     softmax, bias = rng.normal(0, 1, (2, width)), np.array([1.0, -1.0])
     scale = [np.zeros_like(vectors), np.zeros_like(softmax), np.zeros_like(bias)]
     for step in range(rounds):
-        word = np.column_stack([_means(v[gram], owner, grams) for v in vectors.T])
+        word = np.column_stack([_sums(v, gram, owner, len(grams)) / grams for v in vectors.T])
         passage = np.column_stack([_means(v[b.word], b.passage, b.size) for v in word.T])
         margin = passage @ (softmax[1] - softmax[0]) + bias[1] - bias[0]
         sharp = 1.0 + step / 4
@@ -136,7 +153,7 @@ def fit(
         up = (by_class @ softmax) / b.size[:, None]
         words = np.column_stack([np.bincount(b.word, u[b.passage], len(b.words)) for u in up.T]) / grams[:, None]
         moves = [
-            np.column_stack([np.bincount(gram, u[owner], BUCKETS) for u in words.T]),
+            np.column_stack([_sums(u, owner, gram, BUCKETS) for u in words.T]),
             by_class.T @ passage, by_class.sum(0),
         ]
         moves[0] += shrink * vectors / BUCKETS
