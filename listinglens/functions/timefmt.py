@@ -25,9 +25,19 @@ def bucket(ts: Column, unit: str) -> Column:
     return F.date_trunc(unit, ts).cast("timestamp_ntz")
 
 
+def as_day(day: str) -> str:
+    """``day`` as 'yyyy-MM-dd'; 'today' and 'yesterday' are local days."""
+    back = {"today": 0, "yesterday": 1}.get(day)
+    if back is None:
+        return day
+    now = dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=config.LOCAL_OFFSET_HOURS)
+    return (now.date() - dt.timedelta(days=back)).isoformat()
+
+
 def shift_day(day: str, days: int) -> str:
-    """'yyyy-MM-dd' plus ``days``; computed once on the driver so partitions prune."""
-    return (dt.date.fromisoformat(day) + dt.timedelta(days=days)).isoformat()
+    """'yyyy-MM-dd' (or 'today', 'yesterday') plus ``days``; computed once on the driver so
+    partitions prune."""
+    return (dt.date.fromisoformat(as_day(day)) + dt.timedelta(days=days)).isoformat()
 
 
 def parse_local(text: str) -> dt.datetime:

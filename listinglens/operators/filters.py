@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglens import config
-from listinglens.functions.timefmt import parse_local, shift_day, ts_literal
+from listinglens.functions.timefmt import as_day, parse_local, shift_day, ts_literal
 
 
 def release(log: DataFrame, env: str = config.RELEASE) -> DataFrame:
@@ -44,7 +44,7 @@ def traffic(
 
 def partition_day(log: DataFrame, day: str, hours: bool = True) -> DataFrame:
     """One local partition day; ``hours`` also bounds log_hour to 0-23."""
-    cond = F.col("log_dt") == day
+    cond = F.col("log_dt") == as_day(day)
     if hours:
         cond = cond & F.col("log_hour").between(0, 23)
     return log.where(cond)
@@ -52,11 +52,12 @@ def partition_day(log: DataFrame, day: str, hours: bool = True) -> DataFrame:
 
 def lookback(log: DataFrame, as_of: str, days: int) -> DataFrame:
     """Partition days from ``as_of - days`` to ``as_of``, both included."""
-    return log.where(F.col("log_dt").between(shift_day(as_of, -days), as_of))
+    return log.where(F.col("log_dt").between(shift_day(as_of, -days), as_day(as_of)))
 
 
 def utc_day(log: DataFrame, day: str) -> DataFrame:
     """One UTC day: its two local partitions, narrowed by a half-open instant range."""
+    day = as_day(day)
     start = dt.datetime.fromisoformat(day)
     return log.where(
         F.col("log_dt").isin(day, shift_day(day, 1))

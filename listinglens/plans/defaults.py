@@ -2,6 +2,7 @@
 
 DAY = "2025-06-22"
 AS_OF = "2025-06-22"
+NOW = "2025-06-22 13:30:00"
 LONG_LOOKBACK = 14
 SHORT_LOOKBACK = 7
 RANGE_START = "2025-06-10 00:00:00"

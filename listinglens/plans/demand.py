@@ -86,10 +86,10 @@ def with_regex_keys(log: DataFrame, extract: str = "regex") -> DataFrame:
 
 # ---------------------------------------------------------------- by province
 
-def province_counts(rows: DataFrame, codes: DataFrame, keys=("log_dt",), extract: str = "regex") -> DataFrame:
+def province_counts(rows: DataFrame, codes: DataFrame, keys=("log_dt",), extract: str = "regex", counted="small") -> DataFrame:
     prov = dimensions.broadcast_dim(dimensions.region_to_province(codes), codes)
     joined = with_regex_keys(rows, extract).join(prov, F.col("small") == prov["small_cd"])
-    return joined.groupBy(F.col("large_nm").alias("province"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
+    return joined.groupBy(F.col("large_nm").alias("province"), *keys).agg(F.count(counted).alias("cnt"))
 
 
 def province_trend(log: DataFrame, codes: DataFrame, as_of: str,
@@ -100,8 +100,9 @@ def province_trend(log: DataFrame, codes: DataFrame, as_of: str,
 
 
 def province_day(log: DataFrame, codes: DataFrame, day: str, extract: str = "regex") -> DataFrame:
+    """One day's requests per province name; those of provinces without a name count 0."""
     rows = filters.partition_day(main_non_search(log), day, hours=False)
-    return province_counts(rows, codes, keys=(), extract=extract).orderBy(F.col("cnt").desc())
+    return province_counts(rows, codes, keys=(), extract=extract, counted="large_nm").orderBy(F.col("cnt").desc())
 
 
 def run_province_trend(spark: SparkSession, source: str, as_of: str = defaults.AS_OF,

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from listinglens import config
 from listinglens.functions.labels import relabel
-from listinglens.functions.timefmt import bucket, thousands
+from listinglens.functions.timefmt import as_day, bucket, parse_local, shift_day, thousands, ts_literal
 from listinglens.operators import filters, peaks
 from listinglens.plans import defaults, demand
 from listinglens.session import output_dir
@@ -92,6 +92,7 @@ def daily_traffic_digest(log: DataFrame, days: list[str] | None = None) -> DataF
 def run_daily_traffic_digest(spark: SparkSession, source: str, days: list[str] | None = None,
                              out_dir: str | None = None) -> DataFrame:
     path = output_dir(spark, source, "daily_traffic_digest", out_dir)
+    days = days and [*map(as_day, days)]
     log = Tables.at(spark, source).log
     write_replacing(daily_traffic_digest(log, days), path, ["day"], _asked(log, days))
     stored = read_replaced(spark, path, DIGEST_SCHEMA)
@@ -131,6 +132,7 @@ def peak_traffic_digest(log: DataFrame, days: list[str] | None = None) -> DataFr
 def run_peak_traffic_digest(spark: SparkSession, source: str, days: list[str] | None = None,
                             out_dir: str | None = None) -> DataFrame:
     path = output_dir(spark, source, "peak_traffic_digest", out_dir)
+    days = days and [*map(as_day, days)]
     log = Tables.at(spark, source).log
     write_replacing(peak_traffic_digest(log, days), path, ["day"], _asked(log, days))
     stored = read_replaced(spark, path, PEAK_DIGEST_SCHEMA)
@@ -139,6 +141,29 @@ def run_peak_traffic_digest(spark: SparkSession, source: str, days: list[str] |
     return stored.select("day", "rps_titles", "rps_values", "rpm_titles", "rpm_values")
 
 
+# ---------------------------------------------------------------- the running day
+
+def today_so_far(log: DataFrame, now: str) -> DataFrame:
+    """(section, title, today, yesterday, last_week, change): the daily digest of the day up to
+    the local time ``now``, beside the same stretch of the day before and of a week before."""
+    moment, columns = parse_local(now), {"today": 0, "yesterday": 1, "last_week": 7}
+    stretch = F.lit(False)
+    for back in columns.values():
+        end = moment - dt.timedelta(days=back)
+        before = F.col("log_date") < ts_literal(end - dt.timedelta(hours=config.LOCAL_OFFSET_HOURS))
+        stretch = stretch | ((F.col("log_dt") == end.date().isoformat()) & before)
+    digest = daily_traffic_digest(log.where(stretch))
+    day = moment.date().isoformat()
+    values = [F.max(F.when(F.col("day") == shift_day(day, -back), F.col("value"))).alias(name) for name, back in columns.items()]
+    return digest.groupBy("section", "title").agg(*values).withColumn(
+        "change", F.try_divide(F.col("today") - F.col("last_week"), F.col("last_week"))
+    )
+
+
+def run_today_so_far(spark: SparkSession, source: str, now: str = defaults.NOW) -> DataFrame:
+    return today_so_far(Tables.at(spark, source).log, now)
+
+
 # ---------------------------------------------------------------- nightly run
 
 def nightly_reports(spark: SparkSession, source: str, day: str = defaults.DAY,
@@ -151,6 +176,7 @@ def nightly_reports(spark: SparkSession, source: str, day: str = defaults.DAY,
     """
     t = Tables.at(spark, source)
     base = output_dir(spark, source, "nightly_reports", out_dir)
+    day = as_day(day)
     utc_day = (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
     reports = {
         "daily_traffic_digest": daily_traffic_digest(t.log, [day]),

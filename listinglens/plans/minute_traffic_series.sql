@@ -7,7 +7,7 @@ WITH r AS (
               WHEN regexp_matches(logtype, '.CurationLog$') THEN 'Curation'
               ELSE logtype END AS fam
   FROM request_log
-  WHERE log_dt = '2025-06-22' AND log_hour BETWEEN 0 AND 23 AND env = 'RELEASE'
+  WHERE log_dt = '2025-06-22' AND log_hour BETWEEN 0 AND 23 AND env = 'RELEASE' AND log_date IS NOT NULL
 )
 SELECT 'Total' AS title, minute, count(*) AS cnt FROM r GROUP BY minute
 UNION ALL SELECT svc, minute, count(*) FROM r GROUP BY svc, minute

@@ -56,11 +56,11 @@ def hourly_demand_forecast(log: DataFrame, codes: DataFrame, history_weeks: int
     mean, with a normal 95% band from the weekly spread.
 
     ``until`` (a local day, default the last day in the data) ends the history;
-    the forecast covers the seven days after it.
+    the forecast covers the seven days after it. Without requests there is none.
     """
     hourly = hourly_province_counts(log, codes)
     if until is None:
-        end = hourly.agg(F.max("day")).first()[0]
+        end = hourly.agg(F.max("day")).first()[0] or dt.date(1970, 1, 1)
     else:
         end = dt.date.fromisoformat(until)
     start = end - dt.timedelta(days=7 * history_weeks - 1)
@@ -146,20 +146,27 @@ def run_traffic_anomalies(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- list position model
 
 def position_features(log: DataFrame) -> DataFrame:
-    """One row per JSON element of production listings: position and element attributes."""
+    """One row per JSON element of production listings: position and element attributes.
+
+    A missing score or state counts as 0 there and as 1 in its own column."""
     items = elements.exploded(
         log.where((F.col("env") == config.RELEASE) & F.col("logtype").rlike(config.LISTING_PATTERN))
     ).where(F.col("element").isNotNull() & ~F.col("element").rlike(r"^[0-9]+$"))
     p = parse_element(F.col("element"))
+    score = p.getField("shopScore").try_cast("double")
+    states = [p.getField(name) for name in ("useBaropay", "shopOpened", "blocked")]
+    is_state = lambda x, value: F.coalesce(x == value, F.lit(False)).cast("double")
     return items.select(
         F.col("position").cast("double").alias("position"),
         F.coalesce(p.getField("shopAd").getField("adKind"), F.lit("NONE")).alias("ad_kind"),
-        p.getField("shopScore").try_cast("double").alias("score"),
-        (p.getField("useBaropay") == "true").cast("double").alias("baropay"),
-        (p.getField("shopOpened") == "false").cast("double").alias("not_open"),
-        (p.getField("blocked") == "true").cast("double").alias("blocked"),
+        F.coalesce(score, F.lit(0.0)).alias("score"),
+        is_state(states[0], "true").alias("baropay"),
+        is_state(states[1], "false").alias("not_open"),
+        is_state(states[2], "true").alias("blocked"),
         p.getField("temporaryCloseDate").isNotNull().cast("double").alias("temp_closed"),
-    ).na.drop(subset=["score", "baropay", "not_open", "blocked"])
+        score.isNull().cast("double").alias("score_missing"),
+        (states[0].isNull() | states[1].isNull() | states[2].isNull()).cast("double").alias("state_missing"),
+    )
 
 
 def exposure_position_model(log: DataFrame, seed: int = 7) -> DataFrame:
@@ -185,8 +192,10 @@ def _collected(df: DataFrame) -> DataFrame:
 
 def position_model_from_features(data: DataFrame, seed: int = 7) -> DataFrame:
     kinds = [r[0] for r in data.groupBy("ad_kind").count().orderBy(F.desc("count"), "ad_kind").collect()]
+    if not kinds:
+        return data.sparkSession.createDataFrame([], "feature string, effect double, holdout_rmse double, holdout_r2 double")
     baseline_kind, others = kinds[0], kinds[1:]
-    numeric = ["score", "baropay", "not_open", "blocked", "temp_closed"]
+    numeric = [c for c in data.columns if c not in ("position", "ad_kind")]
     cols = [f"ad_kind={k}" for k in others] + numeric
     wide = data.select(
         "position", *[(F.col("ad_kind") == k).cast("double").alias(f"ad_kind={k}") for k in others],

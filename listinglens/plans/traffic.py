@@ -116,9 +116,9 @@ def run_peak_rpm_utc_day(spark: SparkSession, source: str, day: str = defaults.D
 
 def minute_traffic_series(log: DataFrame, day: str) -> DataFrame:
     """Per-minute rows per title over one local day; the null title counts every
-    row with a null type."""
+    row with a null type. Rows without an instant belong to no minute."""
     rows = filters.partition_day(filters.release(log), day, hours=True)
-    counts = peaks.bucket_counts(rows, "minute", (), peaks.local_series)
+    counts = peaks.bucket_counts(rows.where(F.col("log_date").isNotNull()), "minute", (), peaks.local_series)
     t = peaks.titled_counts(counts, (), peaks.local_series_title)
     return (
         t.groupBy("title", F.col("bucket").alias("minute"))

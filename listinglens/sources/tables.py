@@ -2,7 +2,8 @@
 
 A source is a folder holding ``request_log``, ``codes``, ``shops`` and
 ``support_tickets`` as Parquet (a file or a partitioned folder each), and
-``bulk_tickets`` for the jobs that read it.
+``bulk_tickets`` for the jobs that read it. Or it is ``catalog:`` and the name of a database
+that holds tables of these names, ``catalog:`` alone for the current one.
 """
 
 from __future__ import annotations
@@ -10,11 +11,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from listinglens.session import prepare
 from listinglens.sources import schemas
 
 
+CATALOG = "catalog:"
+
+
 def table_path(source: str, name: str, suffix: str = ".parquet") -> str:
     return f"{source.rstrip('/')}/{name}{suffix}"
 
@@ -56,7 +61,7 @@ def read_tickets(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """Lazy access to the tables of one source folder."""
+    """Lazy access to the tables of one source."""
 
     spark: SparkSession
     source: str
@@ -68,9 +73,15 @@ class Tables:
     def path(self, name: str) -> str:
         return table_path(self.source, name)
 
+    def _read(self, name: str, reader, schema: StructType) -> DataFrame:
+        if not self.source.startswith(CATALOG):
+            return reader(self.spark, self.path(name))
+        database = self.source.removeprefix(CATALOG)
+        return self.spark.table(f"{database}.{name}" if database else name).select(schema.fieldNames())
+
     @property
     def log(self) -> DataFrame:
-        return read_log(self.spark, self.path("request_log"))
+        return self._read("request_log", read_log, schemas.REQUEST_LOG)
 
     @property
     def spread_log(self) -> DataFrame:
@@ -80,17 +91,17 @@ class Tables:
 
     @property
     def codes(self) -> DataFrame:
-        return read_codes(self.spark, self.path("codes"))
+        return self._read("codes", read_codes, schemas.CODES)
 
     @property
     def shops(self) -> DataFrame:
-        return read_shops(self.spark, self.path("shops"))
+        return self._read("shops", read_shops, schemas.SHOPS)
 
     @property
     def tickets(self) -> DataFrame:
-        return read_tickets(self.spark, self.path("support_tickets"))
+        return self._read("support_tickets", read_tickets, schemas.SUPPORT_TICKETS)
 
     @property
     def bulk_tickets(self) -> DataFrame:
         """Investigations filed in bulk, in the form of ``tickets``."""
-        return read_tickets(self.spark, self.path("bulk_tickets"))
+        return self._read("bulk_tickets", read_tickets, schemas.SUPPORT_TICKETS)

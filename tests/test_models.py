@@ -66,3 +66,18 @@ def test_position_model_recovers_made_up_effects(spark):
     assert abs(out["ad_kind=SUPER_LIST"].effect + 3.0) < 0.1
     assert abs(out["score"].effect + 0.05) < 0.005
     assert out["score"].holdout_r2 > 0.9
+
+
+def test_models_of_an_empty_log(spark, odd):
+    t = Tables.at(spark, odd)
+    assert models.hourly_demand_forecast(t.log.where("false"), t.codes).count() == 0
+    assert models.exposure_position_model(t.log.where("false")).count() == 0
+
+
+def test_elements_without_a_score_take_part(spark):
+    """Made-up list: a full element, one without a score and one with the number alone."""
+    full = '{"shopNumber":1,"shopScore":5,"useBaropay":true,"blocked":false,"shopOpened":true}'
+    shown = [full, full.replace('"shopScore":5,', ""), '{"shopNumber":2}', "77", None]
+    row = ("2025-06-10", 1, dt.datetime(2025, 6, 10), "RELEASE", "BAEMIN", "BaeminListingLog", "{}", shown)
+    rows = models.position_features(spark.createDataFrame([row], schemas.REQUEST_LOG)).orderBy("position").collect()
+    assert [(r.score, r.baropay, r.score_missing, r.state_missing) for r in rows] == [(5, 1, 0, 0), (0, 1, 1, 0), (0, 0, 1, 1)]
