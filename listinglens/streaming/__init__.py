@@ -1,10 +1,6 @@
 """Structured Streaming jobs over the request log as it arrives.
 
-Aggregations keep their running state in Spark's state store (checkpointed),
-emit changed keys each micro-batch (update mode) and upsert them into stored
-tables partitioned by day. An upsert writes absolute values, so a micro-batch
-replayed after a failure rewrites the same rows: results are exactly once.
-Event-time keys are windows with a watermark far beyond the log's lateness
-(rows arrive up to about 31 hours late), which bounds the state without
-dropping rows.
+Each micro-batch's partial counts are stored under its number, and the days it touched are
+rebuilt from all their partial counts. A repeated micro-batch replaces its own counts, so
+results are exactly once, and a row may come arbitrarily late.
 """
