@@ -125,7 +125,7 @@ def pack(
             return out
 
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most_bytes=3_000_000):
                 ids, sizes = enc.encode(part.column("text"), end_id)
                 spans = np.column_stack([part.column("doc_id").to_numpy(), np.zeros_like(sizes), sizes, sizes])
                 yield cut(np.concatenate([held, ids]), np.concatenate([pieces, spans]), False)
