@@ -21,7 +21,7 @@ BAR = "|"
 class WordEncoder:
     """Encodes Arrow string arrays; remembers the ids of up to ``remember`` words."""
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -114,6 +114,8 @@ def slices(batch: pa.RecordBatch, text: str = "text", most_bytes: int = 8_000_00
     cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
+    # Workers live on between tasks; what Arrow keeps for reuse would add up beside the JVM.
+    pa.default_memory_pool().release_unused()
 
 
 def text_column(function, kind: str, most_bytes: int = 2_000_000):
