@@ -47,3 +47,29 @@ def counts_before(counts: DataFrame, instants: DataFrame, key: Sequence[str], da
     return both.withColumn("_inside", inside).where(F.col("_n").isNull()).join(hours, [*key, day, "_hour"]).select(
         *columns, (F.coalesce("_inside", F.lit(0)) + F.coalesce("_earlier", F.lit(0))).alias("before")
     )
+
+
+def timeline(counts: DataFrame, key: Sequence[str], at: str, n: str) -> DataFrame:
+    """(key, at, n, place, through, previous, following, first): each instant's place on its key's
+    time line, from 1; how much of ``n`` there was up to it and with it; and the instants beside it.
+
+    ``counts`` has one row for each key and instant, no null among them."""
+    rows = counts.select(*key, at, n, F.date_trunc("hour", at).alias("_hour"))
+    order = Window.partitionBy(*key, "_hour").orderBy(at)
+    life = Window.partitionBy(*key).orderBy("_hour")
+    earlier = life.rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy(*key, "_hour").agg(
+        F.count(F.lit(1)).alias("_points"), F.sum(n).alias("_size"), F.min(at).alias("_from"), F.max(at).alias("_to")
+    ).select(
+        *key, "_hour", F.coalesce(F.sum("_points").over(earlier), F.lit(0)).alias("_places"),
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_sizes"), F.lag("_to").over(life).alias("_before"),
+        F.lead("_from").over(life).alias("_after"), F.min("_from").over(Window.partitionBy(*key)).alias("first"),
+    )
+    here = rows.select(
+        "*", F.row_number().over(order).alias("_place"), F.lag(at).over(order).alias("_lag"), F.lead(at).over(order).alias("_lead"),
+        F.sum(n).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_sum"),
+    )
+    return here.join(hours, [*key, "_hour"]).select(
+        *key, at, n, (F.col("_places") + F.col("_place")).alias("place"), (F.col("_sizes") + F.col("_sum")).alias("through"),
+        F.coalesce("_lag", "_before").alias("previous"), F.coalesce("_lead", "_after").alias("following"), "first",
+    )

@@ -43,23 +43,29 @@ def shop_status_history(log: DataFrame) -> DataFrame:
     )
 
 
-def exposure_at_status(log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
-    """(shop_no, local_day, status, candidates, shown, rate): listing requests that could have
-    shown a shop, by what the shop was at the time: open, closed, blocked or unknown.
-
-    Requests are counted per district, category and instant. A shop's candidates in a status are
-    the difference of that count at the status's ends, so shops and requests are never paired."""
-    cell = ["middle_cd", "category_id"]
+def district_listings(log: DataFrame, codes: DataFrame) -> DataFrame:
+    """(at, local_day, middle_cd, category_id, ids) of the production listing requests that have
+    an instant, a known district and a category; ``ids`` are the distinct shops of the list."""
     body = parse_request(F.col("request"), (config.SMALL_REGION_KEY, config.CATEGORY_KEY))
     hierarchy = dimensions.region_hierarchy(codes, strict=True).select(F.col("small_cd").alias("small"), "middle_cd")
-    listings = (
+    return (
         log.where((F.col("env") == config.RELEASE) & (F.col("logtype") == config.MAIN_LISTING_LOGTYPE) & F.col("log_date").isNotNull())
         .select(local_time(F.col("log_date")).alias("at"), local_day(F.col("log_date")).alias("local_day"),
                 body.getField(config.SMALL_REGION_KEY).alias("small"), body.getField(config.CATEGORY_KEY).alias("category_id"),
                 F.array_distinct(elements.shop_ids(F.col("resultshops"))).alias("ids"))
         .join(dimensions.broadcast_dim(hierarchy, codes), "small").where(F.col("category_id").isNotNull())
-        .select("at", "local_day", *cell, "ids").checkpoint()
+        .select("at", "local_day", "middle_cd", "category_id", "ids")
     )
+
+
+def exposure_at_status(log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
+    """(shop_no, local_day, status, candidates, shown, rate): listing requests that could have
+    shown a shop, by what the shop was at the time: open, closed, blocked or unknown.
+
+    Requests are counted per district, category and instant. A shop's candidates in a status are
+    the difference of that count at the status's ends, so shops and requests are never paired."""
+    cell = ["middle_cd", "category_id"]
+    listings = district_listings(log, codes).checkpoint()
     placed = shops.select("shop_no", F.col("rgn2_cd").alias("middle_cd"), F.col("ct_cd").alias("category_id")).dropna()
     status = F.when(F.col("blocked") == "true", "blocked").when(F.col("shop_opened") == "false", "closed").otherwise("open")
     history = shop_status_history(log).select(F.col("shop_id").alias("shop_no"), "valid_from", "valid_to", status.alias("status"))
