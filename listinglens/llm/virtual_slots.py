@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listinglens.llm.common import read_table, stored
+from listinglens.streaming.sources import exists
 
 SLOTS = 4096
 
@@ -76,6 +77,23 @@ def rebalance(placed: dict[int, int], sizes: dict[int, int], shards: int, tolera
     return {slot: shard for shard, m in enumerate(members) for slot in m}
 
 
+def next_map(spark: SparkSession, sizes: dict[int, int], shards: int, folder: str) -> tuple[int, dict[int, int]]:
+    """(version, slot -> shard): the last map stored under ``folder``, edited for the sizes and
+    shards of today and stored as the next version if that changed it. The first is planned anew.
+    Every version stays readable; a stopped write leaves no version behind."""
+    version, kept = 0, {}
+    if exists(spark, folder):
+        maps = spark.read.schema("virtual_slot int, shard int, version int").parquet(folder)
+        version = maps.agg(F.max("version")).first()[0] or 0
+        kept = {r.virtual_slot: r.shard for r in maps.where(F.col("version") == version).collect()}
+    placed = rebalance(kept, sizes, shards) if kept else plan(sizes, shards)
+    if placed != kept:
+        version += 1
+        rows = spark.createDataFrame(sorted(placed.items()), "virtual_slot int, shard int")
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{folder}/version={version}")
+    return version, placed
+
+
 def map_table(spark: SparkSession, placed: dict[int, int], counts: dict[int, int], version: int) -> DataFrame:
     """The stored map: version, slot, shard, and how many rows the shard's earlier slots hold."""
     rows, before = [], {}
@@ -101,12 +119,17 @@ def assign(rows: DataFrame, slot_map: DataFrame) -> DataFrame:
     )
 
 
-def shard_documents(documents: DataFrame, shards: int, version: int = 1) -> DataFrame:
+def shard_documents(documents: DataFrame, shards: int, version: int = 1, maps: str | None = None) -> DataFrame:
     """All documents dealt to ``shards`` shards of near equal bytes. Repeated ids share a
-    slot and so a shard; an empty table gives no rows."""
+    slot and so a shard; an empty table gives no rows. With a folder ``maps`` the deal goes on
+    from the last one stored there, so that few documents move; else it is planned anew."""
     rows = with_slots(documents)
     counted = slot_sizes(rows)
-    placed = plan({slot: size for slot, (size, _) in counted.items()}, shards)
+    sizes = {slot: size for slot, (size, _) in counted.items()}
+    if maps:
+        version, placed = next_map(documents.sparkSession, sizes, shards, maps)
+    else:
+        placed = plan(sizes, shards)
     return assign(rows, map_table(documents.sparkSession, placed, {s: n for s, (_, n) in counted.items()}, version))
 
 

@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from listinglens.llm import rule_ledger, virtual_slots
 from listinglens.llm.common import read_table
 
@@ -61,6 +63,26 @@ def test_rebalancing_moves_few_slots():
     assert virtual_slots.rebalance(before, sizes, 8) == before
 
 
+def test_the_stored_map_is_read_and_edited(spark, out_dir):
+    """Made-up texts of equal length: the same table, then half as many again, then one more shard."""
+    maps = f"{out_dir}/maps"
+
+    def deal(rows, shards):
+        documents = spark.range(rows).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a"), 50).alias("text"))
+        dealt = virtual_slots.shard_documents(documents, shards, maps=maps).collect()
+        load = Counter(r.shard for r in dealt)
+        assert len(load) == shards and max(load.values()) <= 1.03 * rows / shards
+        return {r.version for r in dealt}, {r.doc_id: r.shard for r in dealt}
+
+    first, again = deal(8000, 4), deal(8000, 4)
+    assert first == again and first[0] == {1}
+    grown = deal(12000, 4)
+    assert grown[0] == {2} and sum(grown[1][d] != s for d, s in first[1].items()) < 0.1 * 8000
+    wider = deal(12000, 5)
+    assert wider[0] == {3} and sum(wider[1][d] != s for d, s in grown[1].items()) < 0.25 * 12000
+    assert {r.version for r in spark.read.parquet(maps).select("version").distinct().collect()} == {1, 2, 3}
+
+
 def test_empty_table(no_documents):
     assert rule_ledger.ledger(no_documents).count() == 0
     assert virtual_slots.shard_documents(no_documents, 4).count() == 0
