@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def runs(points: DataFrame, key: str, at: str, value: str, weight: str) -> DataFrame:
+def runs(points: DataFrame, key: str, hour: str, at: str, value: str, weight: str) -> DataFrame:
     """(key, value, from_time, to_time, total): one row for each longest run of equal values.
 
-    ``points`` has one row for each key and instant, no null among them. ``value`` is a struct;
-    null fields are equal. ``to_time`` is the first instant of the key's next run, null for its
-    last, and ``total`` adds up the run's weights. ``points`` are read twice."""
+    ``points`` has one row for each key and instant, no null among them, with the instant's
+    ``hour``. ``value`` is a struct; null fields are equal. ``to_time`` is the first instant of
+    the key's next run, null for its last, and ``total`` adds up the run's weights. ``points`` are read twice."""
     rows = points.select(
         F.col(key), F.col(at).alias("_at"), F.col(value).alias("_value"), F.col(weight).alias("_weight"),
-        F.date_trunc("hour", at).alias("_hour"),
+        F.col(hour).alias("_hour"),
     )
-    hour = Window.partitionBy(key, "_hour").orderBy("_at")
+    within = Window.partitionBy(key, "_hour").orderBy("_at")
     life = Window.partitionBy(key).orderBy("_hour")
     hours = rows.groupBy(key, "_hour").agg(F.max_by("_value", "_at").alias("_end"), F.sum("_weight").alias("_size"))
     hours = hours.select(
@@ -30,8 +30,8 @@ def runs(points: DataFrame, key: str, at: str, value: str, weight: str) -> DataF
         F.sum("_size").over(Window.partitionBy(key)).alias("_all"),
     )
     starts = (
-        rows.withColumn("_before", F.lag("_value").over(hour))
-        .withColumn("_sum", F.sum("_weight").over(hour.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_weight"))
+        rows.withColumn("_before", F.lag("_value").over(within))
+        .withColumn("_sum", F.sum("_weight").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_weight"))
         .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.col("_value")))
         .join(hours, [key, "_hour"])
         .where(F.col("_before").isNotNull() | ~F.col("_carried").eqNullSafe(F.col("_value")))
@@ -41,7 +41,7 @@ def runs(points: DataFrame, key: str, at: str, value: str, weight: str) -> DataF
     later = starts.groupBy(key, "_hour").agg(F.min(mark).alias("_first"))
     later = later.select(key, "_hour", F.lead("_first").over(life).alias("_later"))
     following = F.coalesce("_next", "_later")
-    return starts.withColumn("_next", F.lead(mark).over(hour)).join(later, [key, "_hour"]).select(
+    return starts.withColumn("_next", F.lead(mark).over(within)).join(later, [key, "_hour"]).select(
         key, F.col("_value").alias(value), F.col("_at").alias("from_time"), following["_at"].alias("to_time"),
         (F.coalesce(following["_sum"], F.col("_all")) - F.col("_sum")).alias("total"),
     )

@@ -6,15 +6,17 @@ request, so the log holds each shop's history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from listinglens import config
-from listinglens.functions.extract import json_shop_number, parse_element, parse_request
+from listinglens.functions.extract import json_shop_number, parse_request
 from listinglens.functions.timefmt import local_day, local_time
 from listinglens.operators import dimensions, elements
 from listinglens.operators.asof import counts_before, latest
 from listinglens.operators.runs import runs
+from listinglens.sources import schemas
 from listinglens.sources.tables import Tables
 
 _FIELDS = {
@@ -23,6 +25,13 @@ _FIELDS = {
 }
 
 
+def status_of(element: Column) -> Column:
+    """The element's status under this library's names. The struct is read as a whole, as
+    fields taken one by one would each parse the element again."""
+    schema = StructType([schemas.RESULT_ELEMENT[field] for field in _FIELDS.values()])
+    return F.from_json(element, schema).cast(StructType([StructField(name, StringType()) for name in _FIELDS]))
+
+
 def shop_status_history(log: DataFrame) -> DataFrame:
     """(shop_id, valid_from, valid_to, blocked .. close_date, appearances): one row for every
     stretch of time in which a shop's elements in production lists tell the same status.
@@ -30,14 +39,15 @@ def shop_status_history(log: DataFrame) -> DataFrame:
     Times are local; ``valid_to`` is when the next status begins, null for the last. Where a shop
     comes several times at one instant, its largest element counts."""
     rows = log.where((F.col("env") == config.RELEASE) & F.col("log_date").isNotNull())
-    shown = rows.select("log_date", F.explode("resultshops").alias("element")).withColumn("shop_id", json_shop_number(F.col("element")))
-    instants = shown.where(F.col("shop_id").isNotNull()).groupBy("shop_id", "log_date").agg(
+    # Numbers are read inside the list: tested on rows of their own, each element would be parsed twice.
+    numbered = F.transform("resultshops", lambda e: F.struct(json_shop_number(e).alias("shop_id"), e.alias("element")))
+    shown = rows.select("log_date", F.date_trunc("hour", "log_date").alias("hour"), F.inline(numbered)).where(F.col("shop_id").isNotNull())
+    # A shop's hour lies together from here on, so elements are shuffled and ordered once.
+    instants = shown.repartition("shop_id", "hour").groupBy("shop_id", "hour", "log_date").agg(
         F.max("element").alias("element"), F.count(F.lit(1)).alias("appearances")
     )
-    parsed = parse_element(F.col("element"))
-    status = F.struct(*[parsed.getField(field).alias(name) for name, field in _FIELDS.items()])
-    points = instants.select("shop_id", "log_date", status.alias("status"), "appearances").checkpoint()
-    return runs(points, "shop_id", "log_date", "status", "appearances").select(
+    points = instants.select("shop_id", "hour", "log_date", status_of(F.col("element")).alias("status"), "appearances").checkpoint()
+    return runs(points, "shop_id", "hour", "log_date", "status", "appearances").select(
         "shop_id", local_time(F.col("from_time")).alias("valid_from"), local_time(F.col("to_time")).alias("valid_to"),
         *[F.col("status")[name].alias(name) for name in _FIELDS], F.col("total").alias("appearances"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listinglens.operators import dimensions
 from listinglens.plans.impressions import run_exposure_rate_all_shops
-from listinglens.plans.status import exposure_at_status, shop_status_history
+from listinglens.plans.status import exposure_at_status, shop_status_history, status_of
 from listinglens.sources import schemas
 from listinglens.sources.tables import Tables
 
@@ -65,6 +65,13 @@ def test_a_status_that_lasts_over_many_hours(spark):
     assert [r.valid_to for r in found] == [found[1].valid_from, found[2].valid_from, None]
 
 
+def test_a_status_is_read_in_one_parse(spark):
+    rows = spark.createDataFrame([('{"blocked":true,"shopOpened":"x","closeDate":null}',)], "element string")
+    found = rows.select(status_of(F.col("element")).alias("s"))
+    assert found.select("s.*").first()[:3] == ("true", "x", None)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def _plain_exposure(t):
     districts = {r.small_cd: r.middle_cd for r in dimensions.region_hierarchy(t.codes).collect()}
     rows, histories = t.log.collect(), _histories(t.log.collect())
