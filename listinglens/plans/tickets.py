@@ -31,6 +31,11 @@ _STRING_PARAMS = (
 )
 _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
+# Ticket and shop pairs, a row per day, and hashes of repeated requests are broadcast up to these
+# many rows (about 100 and 30 MB); beyond them the planner chooses the join.
+PAIRS_MAX = 200_000
+REPEATED_MAX = 1_000_000
+
 VALIDATION_COLUMNS = ("ticket_id", "report_kind", "range_from", "range_to", "shop_no", "logtype", "valid", "reason")
 
 
@@ -134,9 +139,14 @@ def on_log_days(tickets: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFram
     return dated, log.where(F.col("log_dt").isin(wanted))
 
 
+def of_asked_types(log: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The log's requests of a type that some ticket asks for, before their bodies are parsed."""
+    return log.join(F.broadcast(pairs.select(F.col("t_type").alias("logtype")).distinct()), "logtype", "left_semi")
+
+
 def per_day(pairs: DataFrame) -> DataFrame:
     """Ticket and shop pairs, one row per day, broadcast up to a checked size."""
-    return exposure.checked_broadcast(pairs.select("*", F.explode("t_days").alias("t_day")).drop("t_days"))
+    return exposure.checked_broadcast(pairs.select("*", F.explode("t_days").alias("t_day")).drop("t_days"), PAIRS_MAX)
 
 
 def by_number_or_owner(tickets: DataFrame, shops: DataFrame) -> DataFrame:
@@ -152,32 +162,56 @@ def in_range(hours: bool = True):
     return cond & F.col("log_hour").between(F.col("t_h0"), F.col("t_h1")) if hours else cond
 
 
+def mark_repeated(reqs: DataFrame, grain: list[str]) -> DataFrame:
+    """``reqs`` with ``_again``: whether another request may agree with it on ``grain``.
+
+    Few do, so only their hashes are kept. A chance hit merely sends a lone request the way of
+    the repeated ones."""
+    body = F.xxhash64(*grain).alias("_body")
+    again = reqs.groupBy(body).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_body", F.lit(True).alias("_again"))
+    known = exposure.checked_broadcast(again.checkpoint(), REPEATED_MAX)
+    return reqs.withColumn("_body", body).join(known, "_body", "left").withColumn("_again", F.coalesce("_again", F.lit(False)))
+
+
+def judge(met: DataFrame, keys: list[str], listed=None) -> DataFrame:
+    """One row per ticket, shop and request, requests that agree on all ``keys`` being one.
+
+    A request that agrees with no other is its own row, so that only the few repeated ones are
+    gathered: tickets times requests never have to be sorted or shuffled. ``listed`` is the result
+    list to return, by default the whole one where the ticket asks for it."""
+    if listed is None:
+        listed = F.when(F.col("t_show_all") == "Y", F.col("resultshops"))
+    judged = met.select(
+        *keys, "_again", local_time(F.col("log_date")).alias("request_time"), listed.alias("_list"),
+        *exposure.verdict_columns(F.col("_ids"), F.col("resultshops"), F.col("shop_no")),
+    )
+    lone = judged.where(~F.col("_again")).select(*keys, "request_time", "_list", *exposure.lone_verdict())
+    merged = judged.where("_again").groupBy(*keys, "request_time", "_list").agg(*exposure.verdict_aggregates())
+    return lone.unionByName(merged)
+
+
 def district_verdicts(pairs: DataFrame, log: DataFrame, codes: DataFrame, *grain: str) -> DataFrame:
     """Every ticket's shops judged on the requests of their district and category.
     ``grain`` adds request columns that keep rows apart."""
     body = parse_request(F.col("request"))
-    reqs = log.where(F.size("resultshops") > 0).select(
+    reqs = of_asked_types(log, pairs).where(F.size("resultshops") > 0).select(
         "log_dt", "log_hour", "log_date", "env", "logtype",
         body.getField(config.SMALL_REGION_KEY).alias("small"),
         body.getField(config.CATEGORY_KEY).alias("cat"),
-        body.getField(config.PAGE_KEY).alias("page"),
-        "request", "resultshops", json_shop_ids(F.col("resultshops")).alias("_ids"),
+        body.getField(config.PAGE_KEY).alias("page"), "request", "resultshops",
+    )
+    reqs = mark_repeated(reqs, ["log_date", "env", "logtype", "small", "cat", "page"]).withColumn(
+        "_ids", json_shop_ids(F.col("resultshops"))
     )
-    regions = dimensions.broadcast_dim(dimensions.region_hierarchy(codes, strict=True), codes)
+    regions = dimensions.broadcast_dim(dimensions.region_hierarchy(codes, strict=True).distinct(), codes)
     wanted = pairs.where(_opt(F.col("category_id"), "t_cat") & _opt(F.col("category_nm"), "t_cat_nm"))
     met = reqs.join(regions, reqs["small"] == regions["small_cd"]).join(
-        per_day(wanted),
+        per_day(wanted.distinct()),
         (F.col("log_dt") == F.col("t_day")) & (F.col("env") == F.col("t_env")) & (F.col("logtype") == F.col("t_type"))
         & (F.col("cat") == F.col("category_id")) & (F.col("middle_cd") == F.col("rgn2_cd")),
     ).where(in_range() & _opt(F.col("small_cd"), "t_small_cd") & _opt(F.col("small_nm"), "t_small_nm"))
-    keys = ["ticket_id", "shop_no", "shop_nm", "category_id", "category_nm", "large_cd", "large_nm",
-            "middle_cd", "middle_nm", "small_cd", "small_nm", "page", *grain]
-    judged = met.select(
-        *keys, local_time(F.col("log_date")).alias("request_time"),
-        F.when(F.col("t_show_all") == "Y", F.col("resultshops")).alias("_list"),
-        *exposure.verdict_columns(F.col("_ids"), F.col("resultshops"), F.col("shop_no")),
-    )
-    return judged.groupBy(*keys, "request_time", "_list").agg(*exposure.verdict_aggregates())
+    return judge(met, ["ticket_id", "shop_no", "shop_nm", "category_id", "category_nm", "large_cd", "large_nm",
+                       "middle_cd", "middle_nm", "small_cd", "small_nm", "page", *grain])
 
 
 def exposure_audit_batch(tickets: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:
@@ -220,27 +254,23 @@ def franchise_verdicts(asked: DataFrame, log: DataFrame, shops: DataFrame, codes
         "shop_no", "shop_nm", "shop_owner_no", "rgn1_cd", "rgn2_cd", "rgn3_cd", F.col("ct_cd").alias("shop_category")
     )
     body = parse_request(F.col("request"))
-    reqs = log.where(F.size("resultshops") > 0).select(
+    reqs = of_asked_types(log, asked).where(F.size("resultshops") > 0).select(
         "log_dt", "log_hour", "log_date", "env", "logtype",
         body.getField(config.SMALL_REGION_KEY).alias("small"),
         body.getField(config.FRANCHISE_KEY).alias("franchise_no"),
-        body.getField(config.PAGE_KEY).alias("page"),
-        "resultshops", json_shop_ids(F.col("resultshops")).alias("_ids"),
+        body.getField(config.PAGE_KEY).alias("page"), "resultshops",
     )
-    regions = dimensions.broadcast_dim(dimensions.region_hierarchy(codes, strict=False), codes)
+    reqs = mark_repeated(reqs, ["log_date", "env", "logtype", "small", "franchise_no", "page"]).withColumn(
+        "_ids", json_shop_ids(F.col("resultshops"))
+    )
+    regions = dimensions.broadcast_dim(dimensions.region_hierarchy(codes, strict=False).distinct(), codes)
     met = reqs.join(regions, reqs["small"] == regions["small_cd"]).join(
-        per_day(by_number_or_owner(asked, sel)),
+        per_day(by_number_or_owner(asked, sel).distinct()),
         (F.col("log_dt") == F.col("t_day")) & (F.col("env") == F.col("t_env")) & (F.col("logtype") == F.col("t_type")),
     ).where(in_range() & _opt(F.col("small_cd"), "t_small_cd") & _opt(F.col("small_nm"), "t_small_nm"))
     keys = ["ticket_id", "shop_nm", "shop_no", "franchise_no", "shop_category", "rgn1_cd", "rgn2_cd", "rgn3_cd",
             "large_cd", "large_nm", "middle_cd", "middle_nm", "small_cd", "small_nm", "page"]
-    judged = met.select(
-        *keys, local_time(F.col("log_date")).alias("request_time"),
-        F.when(F.col("t_show_all") == "Y", F.col("resultshops")).alias("_list"),
-        *exposure.verdict_columns(F.col("_ids"), F.col("resultshops"), F.col("shop_no")),
-    )
-    out = judged.groupBy(*keys, "request_time", "_list").agg(*exposure.verdict_aggregates())
-    return out.select(
+    return judge(met, keys).select(
         "*", shop_region_map().alias("shop_regions"), user_region_map().alias("user_regions"),
         F.col("_list").alias("resultshops"),
     )

@@ -111,3 +111,27 @@ def test_batch_finds_the_rows_of_single_runs(spark, sf001):
         mine = batch.where(F.col("ticket_id") == number)
         assert not mine.isEmpty()
         assert rows_equal(mine.drop("ticket_id"), single.select(*tickets.AUDIT_COLUMNS[1:]))
+
+
+def test_franchise_requests_are_judged_without_gathering_the_lone_ones(spark):
+    """Made-up log and tickets: of three requests two agree and give one row a ticket."""
+    at = dt.datetime(2025, 6, 10, 1)
+    shops = spark.createDataFrame([("7", "A", "1", "1", "2", "3", "1", "Y", "N")], schemas.SHOPS)
+    codes = spark.createDataFrame([
+        (main, det, "x", "Y", "1", "2", "Y", None) for main, det in (("B0006", "1"), ("B0007", "2"), ("B0008", "3"))
+    ], schemas.CODES)
+    body, other = '{"subRegionId4User":3,"franchiseNumber":5}', '{"subRegionId4User":3,"franchiseNumber":6}'
+    log = spark.createDataFrame([
+        ("2025-06-10", 10, at, "RELEASE", "BAEMIN", "F", b, [f'{{"shopNumber":{n}}}' for n in ids])
+        for b, ids in ((body, (8, 7)), (body, (9,)), (other, (9,)))
+    ], schemas.REQUEST_LOG)
+    asked = spark.createDataFrame([dict(
+        ticket_id=i, opened_at=at, report_kind="franchise", env="RELEASE", range_start="2025-06-10 00:00:00",
+        range_end="2025-06-10 23:59:59", logtype="F", shop_owner_no="", shop_no="7", region_small_cd="",
+        region_small_nm="", category_id="", category_nm="", show_all=s, memo=None) for i, s in ((1, "N"), (2, "Y"))
+    ], schemas.SUPPORT_TICKETS)
+    found = tickets.franchise_audit_batch(asked, log, shops, codes)
+    rows = sorted((r.ticket_id, r.franchise_no, r.shown, r.position) for r in found.collect())
+    assert rows == [(1, "5", "O", 2), (1, "6", "X", -99), (2, "5", "O", 2), (2, "5", "X", -99), (2, "6", "X", -99)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan.partition("Union")[2].partition("Join")[0]
