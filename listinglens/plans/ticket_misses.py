@@ -21,7 +21,7 @@ from listinglens.functions.timefmt import local_time
 from listinglens.operators import dimensions, exposure
 from listinglens.operators.elements import exploded
 from listinglens.plans.tickets import (
-    _opt, district_verdicts, franchise_verdicts, in_range, investigations, on_log_days, per_day,
+    _opt, district_verdicts, franchise_verdicts, in_range, investigations, judge, mark_repeated, on_log_days, per_day,
 )
 from listinglens.session import output_dir
 from listinglens.sources.sinks import read_replaced, write_replacing
@@ -145,18 +145,19 @@ def legacy_rows(tickets: DataFrame, log: DataFrame, shops: DataFrame, codes: Dat
     )
     named = matching(asked.where(F.col("t_shop") != ""), "t_shop", sel, "shop_no")
     owned = matching(asked.where(F.col("t_shop") == ""), "t_owner", sel, "shop_owner_no")
-    pairs = per_day(named.unionByName(owned).where(F.rlike("shop_owner_no", F.col("t_owner"))))
+    pairs = per_day(named.unionByName(owned).where(F.rlike("shop_owner_no", F.col("t_owner"))).distinct())
     reqs = log.where(
         (F.col("env") == config.RELEASE) & F.col("logtype").isin(list(config.LEGACY_EXPOSURE_LOGTYPES))
         & (F.size("resultshops") > 0)
     ).select(
         "log_dt", "log_date", "logtype", regex_id(F.col("request"), config.SMALL_REGION_KEY).alias("small"),
         regex_id(F.col("request"), config.CATEGORY_KEY).alias("cat"), regex_page(F.col("request")).alias("page"),
-        "resultshops",
+        "resultshops", F.col("resultshops").alias("_ids"),
     )
-    regions = dimensions.broadcast_dim(dimensions.region_to_province(codes), codes)
+    reqs = mark_repeated(reqs, ["log_date", "logtype", "small", "cat", "page"])
+    regions = dimensions.broadcast_dim(dimensions.region_to_province(codes).distinct(), codes)
     cats = dimensions.broadcast_dim(
-        dimensions.active_categories(codes).withColumnRenamed("category_id", "category_cd"), codes
+        dimensions.active_categories(codes).distinct().withColumnRenamed("category_id", "category_cd"), codes
     )
     met = reqs.join(regions, F.col("small") == F.col("small_cd")).join(cats, F.col("cat") == F.col("category_cd")).join(
         pairs,
@@ -168,12 +169,9 @@ def legacy_rows(tickets: DataFrame, log: DataFrame, shops: DataFrame, codes: Dat
         & F.rlike("category_cd", F.col("t_cat")) & F.rlike("category_nm", F.col("t_cat_nm"))
     )
     keys = ["ticket_id", "shop_nm", "shop_no", "large_nm", "large_cd", "small_nm", "small_cd", "category_nm",
-            "category_cd", "logtype", "page", "resultshops"]
-    judged = met.select(
-        *keys, local_time(F.col("log_date")).alias("request_time"),
-        *exposure.verdict_columns(F.col("resultshops"), F.col("resultshops"), F.col("shop_no")),
-    )
-    return judged.groupBy(*keys, "request_time").agg(*exposure.verdict_aggregates()).drop("element", "logtype")
+            "category_cd", "logtype", "page"]
+    judged = judge(met, keys, F.col("resultshops"))
+    return judged.withColumnRenamed("_list", "resultshops").drop("element", "logtype")
 
 
 def ticket_not_shown_batch(tickets: DataFrame, log: DataFrame, shops: DataFrame, codes: DataFrame) -> DataFrame:

@@ -80,3 +80,10 @@ def test_stored_rows_equal_single_runs(spark, odd, out_dir):
     ticket_misses.run_ticket_not_shown_batch(spark, odd, out_dir=out_dir)
     again = ticket_misses.run_ticket_not_shown_batch(spark, odd, out_dir=out_dir).cache()
     assert _compare(t, t.tickets.unionByName(t.bulk_tickets), again)
+
+
+def test_oldest_lists_are_judged_without_gathering_the_lone_ones(spark, odd):
+    t = Tables.at(spark, odd)
+    rows = ticket_misses.legacy_rows(t.tickets, t.log, t.shops, t.codes)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and "Aggregate" not in plan.partition("Union")[2].partition("Join")[0]
