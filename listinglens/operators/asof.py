@@ -1,7 +1,7 @@
 """Looking up what was valid, or how much had happened, at an instant.
 
-Both lookups order each hour of a key by itself and carry one small row from hour to hour, so
-a busy key is spread over many tasks.
+Lookups over a key's whole life order each hour of it by itself and carry one small row from
+hour to hour, so a busy key is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -31,22 +31,15 @@ def latest(points: DataFrame, marks: DataFrame, key: Sequence[str], at: str, val
     )
 
 
-def counts_before(counts: DataFrame, instants: DataFrame, key: Sequence[str], day: str, at: str, n: str) -> DataFrame:
-    """(key, day, at, before): for each of ``instants`` how much of ``n`` its key had on the same
-    day before it. ``counts`` has (key, day, at, n); no value is null."""
-    columns = [*key, day, at]
-    hour = F.date_trunc("hour", at).alias("_hour")
-    both = counts.select(*columns, hour, F.col(n).alias("_n")).unionByName(
-        instants.select(*columns, hour, F.lit(None).cast("bigint").alias("_n"))
-    )
-    order = Window.partitionBy(*key, "_hour").orderBy(at, F.col("_n").isNotNull())
-    hours = both.groupBy(*key, day, "_hour").agg(F.sum("_n").alias("_size"))
-    earlier = Window.partitionBy(*key, day).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select(*key, day, "_hour", F.sum("_size").over(earlier).alias("_earlier"))
-    inside = F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    return both.withColumn("_inside", inside).where(F.col("_n").isNull()).join(hours, [*key, day, "_hour"]).select(
-        *columns, (F.coalesce("_inside", F.lit(0)) + F.coalesce("_earlier", F.lit(0))).alias("before")
-    )
+def counts_from(counts: DataFrame, marks: DataFrame, key: Sequence[str], at: str, n: str) -> DataFrame:
+    """``marks`` with ``n``: how much of it their key had in ``counts`` at or after their instant.
+
+    ``counts`` has (key, at, n), and no value of these is null. A key's rows are ordered together, so
+    a day should be part of it."""
+    both = counts.select(*key, at, n).unionByName(marks.withColumn("_mark", F.lit(True)), allowMissingColumns=True)
+    order = Window.partitionBy(*key).orderBy(F.desc(at), F.col("_mark").isNotNull())
+    through = F.sum(n).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return both.withColumn(n, F.coalesce(through, F.lit(0))).where("_mark").drop("_mark")
 
 
 def timeline(counts: DataFrame, key: Sequence[str], at: str, n: str) -> DataFrame:

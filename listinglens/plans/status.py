@@ -6,15 +6,15 @@ request, so the log holds each shop's history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from listinglens import config
-from listinglens.functions.extract import json_shop_number, parse_request
+from listinglens.functions.extract import parse_request
 from listinglens.functions.timefmt import local_day, local_time
 from listinglens.operators import dimensions, elements
-from listinglens.operators.asof import counts_before, latest
+from listinglens.operators.asof import counts_from, latest
 from listinglens.operators.runs import runs
 from listinglens.sources import schemas
 from listinglens.sources.tables import Tables
@@ -26,30 +26,32 @@ _FIELDS = {
 
 
 def status_of(element: Column) -> Column:
-    """The element's status under this library's names. The struct is read as a whole, as
-    fields taken one by one would each parse the element again."""
-    schema = StructType([schemas.RESULT_ELEMENT[field] for field in _FIELDS.values()])
-    return F.from_json(element, schema).cast(StructType([StructField(name, StringType()) for name in _FIELDS]))
+    """The element's status and shop number as text, under their JSON names. The struct is read as
+    a whole, as fields taken one by one would each parse the element again."""
+    return F.from_json(element, StructType([schemas.RESULT_ELEMENT[field] for field in (*_FIELDS.values(), "shopNumber")]))
 
 
 def shop_status_history(log: DataFrame) -> DataFrame:
-    """(shop_id, valid_from, valid_to, blocked .. close_date, appearances): one row for every
+    """(shop_id, valid_from, valid_to, blocked .. close_date, appearances, before): one row for every
     stretch of time in which a shop's elements in production lists tell the same status.
 
-    Times are local; ``valid_to`` is when the next status begins, null for the last. Where a shop
-    comes several times at one instant, its largest element counts."""
+    Times are local; ``valid_to`` is when the next status begins, null for the last, and ``before``
+    holds the fields of the status before, null for the first. Where a shop comes several times at
+    one instant, its largest element counts."""
     rows = log.where((F.col("env") == config.RELEASE) & F.col("log_date").isNotNull())
-    # Numbers are read inside the list: tested on rows of their own, each element would be parsed twice.
-    numbered = F.transform("resultshops", lambda e: F.struct(json_shop_number(e).alias("shop_id"), e.alias("element")))
-    shown = rows.select("log_date", F.date_trunc("hour", "log_date").alias("hour"), F.inline(numbered)).where(F.col("shop_id").isNotNull())
-    # A shop's hour lies together from here on, so elements are shuffled and ordered once.
-    instants = shown.repartition("shop_id", "hour").groupBy("shop_id", "hour", "log_date").agg(
-        F.max("element").alias("element"), F.count(F.lit(1)).alias("appearances")
+    # Elements are read inside the list: on rows of their own, the test for a number would parse each again.
+    read = F.transform("resultshops", lambda e: F.struct(e.alias("element"), status_of(e).alias("status")))
+    shown = rows.select("log_date", F.date_trunc("day", "log_date").alias("day"), F.inline(read)).select(
+        F.col("status.shopNumber").alias("shop_id"), "day", "log_date", F.struct("element", "status").alias("shown")
+    ).where(F.col("shop_id").isNotNull())
+    # A shop's day lies together from here on, so elements are shuffled and ordered once.
+    points = shown.repartition("shop_id", "day").groupBy("shop_id", "day", "log_date").agg(
+        F.max("shown")["status"].alias("status"), F.count(F.lit(1)).alias("appearances")
     )
-    points = instants.select("shop_id", "hour", "log_date", status_of(F.col("element")).alias("status"), "appearances").checkpoint()
-    return runs(points, "shop_id", "hour", "log_date", "status", "appearances").select(
+    return runs(points, "shop_id", "day", "log_date", "status", "appearances").select(
         "shop_id", local_time(F.col("from_time")).alias("valid_from"), local_time(F.col("to_time")).alias("valid_to"),
-        *[F.col("status")[name].alias(name) for name in _FIELDS], F.col("total").alias("appearances"),
+        *[F.col("status")[field].alias(name) for name, field in _FIELDS.items()], F.col("total").alias("appearances"),
+        F.when(F.col("before").isNotNull(), F.struct(*[F.col("before")[field].alias(name) for name, field in _FIELDS.items()])).alias("before"),
     )
 
 
@@ -72,55 +74,49 @@ def exposure_at_status(log: DataFrame, shops: DataFrame, codes: DataFrame) -> Da
     """(shop_no, local_day, status, candidates, shown, rate): listing requests that could have
     shown a shop, by what the shop was at the time: open, closed, blocked or unknown.
 
-    Requests are counted per district, category and instant. A shop's candidates in a status are
-    the difference of that count at the status's ends, so shops and requests are never paired."""
+    Every day of a shop begins with all requests of its district and category in the status it had
+    at midnight. Each change moves those still to come to the next status, so shops and requests are
+    never paired."""
     cell = ["middle_cd", "category_id"]
     listings = district_listings(log, codes).checkpoint()
     placed = shops.select("shop_no", F.col("rgn2_cd").alias("middle_cd"), F.col("ct_cd").alias("category_id")).dropna()
-    status = F.when(F.col("blocked") == "true", "blocked").when(F.col("shop_opened") == "false", "closed").otherwise("open")
-    history = shop_status_history(log).select(F.col("shop_id").alias("shop_no"), "valid_from", "valid_to", status.alias("status"))
-    history = history.join(placed, "shop_no").checkpoint()
+    state = lambda of: F.when(F.col(f"{of}blocked") == "true", "blocked").when(F.col(f"{of}shop_opened") == "false", "closed").otherwise("open")
+    # Most changes are of other fields and leave a shop as open as it was.
+    changed = F.col("before").isNull() | (state("") != state("before."))
+    marks = shop_status_history(log).where(changed).select(
+        F.col("shop_id").alias("shop_no"), F.date_format("valid_from", "yyyy-MM-dd").alias("local_day"),
+        F.col("valid_from").alias("at"), state("").alias("status"),
+    ).join(placed, "shop_no").checkpoint()
 
-    # Candidates: every day of every status, counted between its ends where they fall on that day.
     per_day = listings.groupBy(*cell, "local_day").agg(F.count(F.lit(1)).alias("n"))
-    first = history.groupBy("shop_no").agg(F.min("valid_from").alias("valid_to"))
-    unknown = placed.join(first, "shop_no", "left").select(
-        "shop_no", F.lit(None).cast("timestamp_ntz").alias("valid_from"), "valid_to", F.lit("unknown").alias("status"), *cell
+    midnight = F.col("local_day").cast("timestamp_ntz").alias("at")
+    mornings = placed.join(per_day, cell).select("shop_no", "local_day", midnight, "n")
+    evenings = marks.groupBy("shop_no", "local_day").agg(F.max_by("status", "at").alias("status"), F.max("at").alias("at"))
+    mornings = latest(mornings, evenings, ["shop_no"], "at", "status").withColumn("status", F.coalesce("status", F.lit("unknown")))
+    changes = counts_from(listings.withColumn("n", F.lit(1).cast("bigint")), marks, [*cell, "local_day"], "at", "n").where("n > 0")
+    hits = listings.select("at", "local_day", *cell, F.explode("ids").alias("shop_no")).join(placed, ["shop_no", *cell])
+
+    columns = ["shop_no", "local_day", "at"]
+    events = (
+        mornings.select(*columns, "status", "n", F.lit(0).alias("kind"))
+        .unionByName(changes.select(*columns, "status", "n", F.lit(1).alias("kind")))
+        .unionByName(hits.select(*columns, F.lit(None).cast("string").alias("status"), F.lit(0).cast("bigint").alias("n"), F.lit(2).alias("kind")))
     )
-    spells = history.select(*unknown.columns).unionByName(unknown)
-    day = lambda c: F.date_format(c, "yyyy-MM-dd")
-    ends = history.select(*cell, day("valid_from").alias("local_day"), F.col("valid_from").alias("at")).distinct()
-    instants = listings.groupBy(*cell, "local_day", "at").agg(F.count(F.lit(1)).alias("n"))
-    before = counts_before(instants, ends, cell, "local_day", "at", "n").select(*cell, "at", "before")
-    spells = (
-        spells.join(before.select(*cell, F.col("at").alias("valid_from"), F.col("before").alias("_from")), [*cell, "valid_from"], "left")
-        .join(before.select(*cell, F.col("at").alias("valid_to"), F.col("before").alias("_to")), [*cell, "valid_to"], "left")
-    )
-    from_day, to_day = day("valid_from"), day("valid_to")
-    inside = (from_day.isNull() | (F.col("local_day") >= from_day)) & (to_day.isNull() | (F.col("local_day") <= to_day))
-    least = F.when(F.col("local_day") == from_day, F.col("_from")).otherwise(0)
-    most = F.when(F.col("local_day") == to_day, F.col("_to")).otherwise(F.col("n"))
-    candidates = (
-        spells.join(per_day, cell).where(inside)
-        .groupBy("shop_no", "local_day", "status").agg(F.sum(most - least).alias("candidates")).where("candidates > 0")
-    )
-
-    hits = (
-        listings.select("at", "local_day", *cell, F.explode("ids").alias("shop_no")).join(placed, ["shop_no", *cell])
-        .groupBy("shop_no", "at", "local_day").agg(F.count(F.lit(1)).alias("n"))
-    )
-    marks = history.select("shop_no", F.col("valid_from").alias("at"), "status")
-    shown = latest(hits, marks, ["shop_no"], "at", "status").groupBy(
-        "shop_no", "local_day", F.coalesce("status", F.lit("unknown")).alias("status")
-    ).agg(F.sum("n").alias("shown"))
-    return candidates.join(shown, ["shop_no", "local_day", "status"], "left").select(
-        "shop_no", "local_day", "status", "candidates", F.coalesce("shown", F.lit(0)).alias("shown"),
-        (F.coalesce("shown", F.lit(0)) / F.col("candidates")).alias("rate"),
+    order = Window.partitionBy("shop_no", "local_day").orderBy("at", "kind")
+    now = F.last("status", True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    before = F.last("status", True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    gains = F.struct(F.col("now").alias("status"), F.col("n").alias("candidates"), (F.col("kind") == 2).cast("bigint").alias("shown"))
+    losses = F.struct(F.col("before").alias("status"), (-F.col("n")).alias("candidates"), F.lit(0).cast("bigint").alias("shown"))
+    return (
+        events.withColumn("now", now).withColumn("before", before)
+        .select("shop_no", "local_day", F.inline(F.when(F.col("kind") == 1, F.array(gains, losses)).otherwise(F.array(gains))))
+        .groupBy("shop_no", "local_day", "status").agg(F.sum("candidates").alias("candidates"), F.sum("shown").alias("shown"))
+        .where("candidates > 0").withColumn("rate", F.col("shown") / F.col("candidates"))
     )
 
 
 def run_shop_status_history(spark: SparkSession, source: str) -> DataFrame:
-    return shop_status_history(Tables.at(spark, source).spread_log)
+    return shop_status_history(Tables.at(spark, source).spread_log).drop("before")
 
 
 def run_exposure_at_status(spark: SparkSession, source: str) -> DataFrame:

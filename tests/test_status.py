@@ -4,10 +4,13 @@ import datetime as dt
 import json
 from collections import defaultdict
 from itertools import groupby
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from listinglens import config
 from listinglens.operators import dimensions
+from listinglens.operators.asof import counts_from
 from listinglens.plans.impressions import run_exposure_rate_all_shops
 from listinglens.plans.status import exposure_at_status, shop_status_history, status_of
 from listinglens.sources import schemas
@@ -72,6 +75,14 @@ def test_a_status_is_read_in_one_parse(spark):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
+def test_the_history_parses_each_element_once(spark, odd, monkeypatch):
+    log, stored = Tables.at(spark, odd).log, []
+    monkeypatch.setattr(type(log), "checkpoint", lambda self: stored.append(self) or self)
+    shop_status_history(log)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in stored]
+    assert [p.count("from_json") for p in plans] == [1]
+
+
 def _plain_exposure(t):
     districts = {r.small_cd: r.middle_cd for r in dimensions.region_hierarchy(t.codes).collect()}
     rows, histories = t.log.collect(), _histories(t.log.collect())
@@ -108,3 +119,38 @@ def test_candidates_add_up_to_those_of_the_exposure_rates(spark, sf001):
     sums = {(r.shop_no, r.local_day): r.n for r in total.collect()}
     rates = [r for r in run_exposure_rate_all_shops(spark, sf001).collect() if r.local_day]
     assert rates and all(sums.get((r.shop_no, r.local_day)) == r.candidates for r in rates)
+
+
+def test_changes_at_midnight_and_on_days_without_requests(spark):
+    """Made-up log and shops: shop 7 changes at local midnight, between requests and on a day when
+    nobody asks for its district; shop 8 is never listed."""
+    element = lambda **status: json.dumps({"shopNumber": 7, **status}, separators=(",", ":"))
+    start = dt.datetime(2025, 6, 1, 15)  # midnight in local time
+    opened, closed, blocked = element(shopOpened=True), element(shopOpened=False), element(shopOpened=False, blocked=True)
+    listing, search = "BaeminListingLog", "BaeminSearchLog"
+    body = '{"subRegionId4User":1,"categoryId":2}'
+    events = [(1, listing, []), (24, listing, [closed]), (24, listing, ["7"]), (25, search, [opened]), (25, listing, [opened]),
+              (26, listing, []), (50, search, [blocked]), (51, search, [closed]), (73, listing, ["7"]), (73, listing, [blocked, blocked])]
+    rows = [("2025-06-02", 0, start + dt.timedelta(hours=h), "RELEASE", "S", kind, body, ids) for h, kind, ids in events]
+    place = {"rgn2_cd": "D", "ct_cd": "2"}
+    regions = [{"main_cd": config.SMALL_REGION, "det_cd": "1", "ref_1": "L", "ref_2": "D"},
+               {"main_cd": config.MIDDLE_REGION, "det_cd": "D", "ref_1": "L"}, {"main_cd": config.LARGE_REGION, "det_cd": "L", "ref_9": "Y"}]
+    t = SimpleNamespace(
+        log=spark.createDataFrame(rows, schemas.REQUEST_LOG),
+        shops=spark.createDataFrame([{"shop_no": s, **place} for s in "78"], schemas.SHOPS),
+        codes=spark.createDataFrame([{**r, "use_yn": "Y"} for r in regions], schemas.CODES),
+    )
+    found = {tuple(r)[:5] for r in exposure_at_status(t.log, t.shops, t.codes).collect()}
+    assert found == _plain_exposure(t)
+    assert {r[1:] for r in found if r[0] == "7"} == {
+        ("2025-06-02", "unknown", 1, 0), ("2025-06-03", "closed", 2, 2), ("2025-06-03", "open", 2, 1), ("2025-06-05", "blocked", 2, 2)
+    }
+
+
+def test_counts_from_an_instant_on(spark):
+    at = lambda hour: dt.datetime(2025, 6, 2, hour)
+    counts = spark.createDataFrame([("a", at(1), 2), ("a", at(3), 5), ("b", at(3), 1)], "k string, at timestamp_ntz, n bigint")
+    marks = spark.createDataFrame([("a", at(0), "x"), ("a", at(3), "y"), ("a", at(3), "z"), ("a", at(4), "u"), ("c", at(1), "v")],
+                                  "k string, at timestamp_ntz, name string")
+    found = {r.name: r.n for r in counts_from(counts, marks, ["k"], "at", "n").collect()}
+    assert found == {"x": 7, "y": 5, "z": 5, "u": 0, "v": 0}
