@@ -4,11 +4,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from listinglens.llm import packing, range_coder, token_store
 from listinglens.llm.common import tokenizer_file
+from listinglens.llm.token_ids import WordEncoder
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,44 @@ def test_coder_finds_damage():
         range_coder.decode(bytes(message))
 
 
+def test_coder_reads_messages_without_the_flag_for_small_ids():
+    ids = np.arange(3000, dtype=np.uint32) % 700
+    message = bytearray(range_coder.encode(ids, 100))
+    assert message[7] == 1
+    message[7] = 0
+    assert (range_coder.decode(bytes(message)) == ids).all()
+
+
+# Made up for the test: letters of several scripts, and words that only look like plain ones.
+ODD_WORDS = [
+    "plain", "Über", "Ünïcode", "世界", "İstanbul", "ΣΑΣ", "e\u0301a", "\u1112\u1161\u11ab", "ǅ", "ª", "ﬁn", "naïve!!", "größe,%%%",
+    "it's", "x1y", "a|b", "<|endoftext|>", "word<|endoftext|>.", "don't.", "हिन्दी", "ไทย", "#tag", "a.b.", "世界。", "世界.",
+    "İ!", "\u0958!", "я?!", "é...",
+]
+
+
+def test_words_have_the_tokenizers_own_ids_whatever_is_remembered(vocabulary):
+    tokenizer = Tokenizer.from_file(vocabulary)
+    encoder = WordEncoder(vocabulary, remember=8)
+    for shift in range(6):
+        texts = [" ".join(ODD_WORDS[shift:]), "\n".join(ODD_WORDS[::-1]), "plain " * 5 + f"only{'abcdef'[shift]}\t", ""]
+        ids, sizes = encoder.encode(pa.array(texts), 2)
+        expected = [tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+        assert ids.tolist() == [i for one in expected for i in one]
+        assert sizes.tolist() == [len(one) for one in expected]
+
+
+def test_frequent_words_are_encoded_once(vocabulary, monkeypatch):
+    encoder, coded = WordEncoder(vocabulary, remember=40), []
+    original = encoder._coded
+    monkeypatch.setattr(encoder, "_coded", lambda words: coded.extend(words) or original(words))
+    letters = "abcdefghijklmnopqrst"
+    for a in letters:
+        encoder.encode(pa.array(["frequent words " * 50 + " ".join(f"rare{a}{b}" for b in letters)]), 2)
+    assert len(coded) == 2 + len(letters) ** 2
+    assert len(encoder.number) <= 40 + 2 + len(letters)
+
+
 def test_store_returns_all_ids_in_order(odd_documents, vocabulary):
     stored = token_store.encode_documents(odd_documents, vocabulary, segment_ids=2000)
     rows = sorted(token_store.decode_documents(stored).collect(), key=lambda r: r.start)
